@@ -171,3 +171,84 @@ def load_index(spark, folder: str) -> SearchIndex:
         term_stats=spark.read.parquet(f"{folder}/term_stats"),
         corpus_stats=spark.read.parquet(f"{folder}/corpus_stats"),
     )
+
+
+def changed_notes(before: DataFrame, after: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Old and new versions of the notes that differ between two snapshots.
+
+    A path is touched when it appears on one side only or its shelf, title
+    or content differs. Returns (old rows, new rows) of touched paths only.
+    """
+    cols = ("shelf", "title", "content")
+    b = before.select("path", *[F.col(c).alias(f"b_{c}") for c in cols], F.lit(True).alias("b_in"))
+    a = after.select("path", *[F.col(c).alias(f"a_{c}") for c in cols], F.lit(True).alias("a_in"))
+    j = b.join(a, "path", "full_outer")
+    same = F.col("b_in").isNotNull() & F.col("a_in").isNotNull()
+    for c in cols:
+        same = same & F.col(f"b_{c}").eqNullSafe(F.col(f"a_{c}"))
+    touched = j.where(~same)
+    old = touched.where(F.col("b_in").isNotNull()).select("path", *[F.col(f"b_{c}").alias(c) for c in cols])
+    new = touched.where(F.col("a_in").isNotNull()).select("path", *[F.col(f"a_{c}").alias(c) for c in cols])
+    return old, new
+
+
+def term_stats_delta(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per (shelf, term): change of df_any, df_title, df_content and cf from old to new rows."""
+    def signed(df: DataFrame, sign: int) -> DataFrame:
+        nt = note_terms(df)
+        return nt.select(
+            "shelf",
+            "term",
+            F.lit(sign).alias("d_any"),
+            F.when(F.col("tf_title") > 0, F.lit(sign)).otherwise(F.lit(0)).alias("d_title"),
+            F.when(F.col("tf_content") > 0, F.lit(sign)).otherwise(F.lit(0)).alias("d_content"),
+            (F.lit(sign) * (F.col("tf_title") + F.col("tf_content"))).alias("d_cf"),
+        )
+
+    both = signed(old, -1).unionByName(signed(new, 1))
+    return both.groupBy("shelf", "term").agg(
+        *[F.sum(c).cast("long").alias(c) for c in ("d_any", "d_title", "d_content", "d_cf")]
+    )
+
+
+def apply_term_stats_delta(stats: DataFrame, delta: DataFrame) -> DataFrame:
+    """Term statistics after a delta; terms no note holds any more disappear."""
+    j = stats.join(delta, ["shelf", "term"], "full_outer")
+    z = F.lit(0)
+    out = j.select(
+        "shelf",
+        "term",
+        (F.coalesce("df_any", z) + F.coalesce("d_any", z)).cast("long").alias("df_any"),
+        (F.coalesce("df_title", z) + F.coalesce("d_title", z)).cast("long").alias("df_title"),
+        (F.coalesce("df_content", z) + F.coalesce("d_content", z)).cast("long").alias("df_content"),
+        (F.coalesce("cf", z) + F.coalesce("d_cf", z)).cast("long").alias("cf"),
+    )
+    return out.where(F.col("df_any") > 0)
+
+
+def apply_delta(index: SearchIndex, old: DataFrame, new: DataFrame) -> SearchIndex:
+    """The index after replacing the touched notes ``old`` by ``new``.
+
+    Postings and note lengths of touched paths are dropped and rebuilt from
+    the new rows; term and shelf statistics move by the delta only. Equal to
+    :func:`build_index` on the new snapshot.
+    """
+    touched = old.select("path").unionByName(new.select("path")).distinct()
+    postings_out = index.postings.join(touched, "path", "left_anti").unionByName(
+        postings(new).select(*index.postings.columns)
+    )
+    ds_out = index.doc_stats.join(touched, "path", "left_anti").unionByName(doc_stats(new))
+    ts_out = apply_term_stats_delta(index.term_stats, term_stats_delta(old, new))
+    shelf_delta = (
+        doc_stats(old).select("shelf", F.lit(-1).alias("dn"), (-F.col("dl")).alias("dt"))
+        .unionByName(doc_stats(new).select("shelf", F.lit(1).alias("dn"), F.col("dl").alias("dt")))
+        .groupBy("shelf")
+        .agg(F.sum("dn").alias("dn"), F.sum("dt").alias("dt"))
+    )
+    cs = index.corpus_stats.join(shelf_delta, "shelf", "full_outer").select(
+        "shelf",
+        (F.coalesce("n", F.lit(0)) + F.coalesce("dn", F.lit(0))).cast("long").alias("n"),
+        (F.coalesce("total_tokens", F.lit(0)) + F.coalesce("dt", F.lit(0))).cast("long").alias("total_tokens"),
+    )
+    cs = cs.where(F.col("n") > 0).withColumn("avgdl", F.col("total_tokens") / F.col("n"))
+    return SearchIndex(postings=postings_out, doc_stats=ds_out, term_stats=ts_out, corpus_stats=cs)
