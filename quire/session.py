@@ -64,3 +64,16 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def ship_package_code() -> None:
+    """Serialize this package's functions by value in Python tasks.
+
+    Grouped pandas steps then run on executors that do not have the package
+    installed: their code travels with the task instead of being imported.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules["quire"])
