@@ -133,22 +133,28 @@ class SearchIndex:
     def write(self, folder: str, buckets: int = DEFAULT_TERM_BUCKETS) -> None:
         """Persist the index under ``folder``.
 
-        Postings are range-partitioned on (term_bucket, term, path), so a
-        hot term is split over several tasks, each task writes few bucket
-        folders, and files are sorted by term for row-group skipping;
-        lookups by term prune to one ``term_bucket`` folder.
+        Postings are partitioned into ``term_bucket`` folders and sorted by
+        term inside each file, so a lookup by term prunes to one folder and
+        skips row groups by min/max. The shuffle uses a rebalance on the
+        bucket: adaptive execution splits a bucket holding a stop-word-like
+        term into several tasks and merges small ones, and no sampling pass
+        over the data is needed.
         """
-        p = self.postings.withColumn("term_bucket", term_bucket("term", buckets))
-        (
-            p.repartitionByRange("term_bucket", "term", "path")
-            .sortWithinPartitions("term_bucket", "term", "path")
-            .write.mode("overwrite")
-            .partitionBy("term_bucket")
-            .parquet(f"{folder}/postings")
-        )
+        write_postings(self.postings, f"{folder}/postings", buckets)
         self.doc_stats.write.mode("overwrite").parquet(f"{folder}/doc_stats")
-        self.term_stats.write.mode("overwrite").parquet(f"{folder}/term_stats")
         self.corpus_stats.write.mode("overwrite").parquet(f"{folder}/corpus_stats")
+        self.term_stats.write.mode("overwrite").parquet(f"{folder}/term_stats")
+
+
+def write_postings(postings_df: DataFrame, folder: str, buckets: int = DEFAULT_TERM_BUCKETS) -> None:
+    p = postings_df.withColumn("term_bucket", term_bucket("term", buckets))
+    (
+        p.hint("rebalance", "term_bucket")
+        .sortWithinPartitions("term_bucket", "term", "path")
+        .write.mode("overwrite")
+        .partitionBy("term_bucket")
+        .parquet(folder)
+    )
 
 
 def build_index(notes: DataFrame) -> SearchIndex:
@@ -226,6 +232,46 @@ def apply_term_stats_delta(stats: DataFrame, delta: DataFrame) -> DataFrame:
     return out.where(F.col("df_any") > 0)
 
 
+@dataclass
+class IndexDelta:
+    """What changes in an index when the touched notes ``old`` become ``new``.
+
+    Written on its own (a few rows per touched note), it is applied by
+    readers or folded in by :func:`apply_delta`; it never requires
+    rewriting the untouched postings.
+    """
+
+    touched: DataFrame       # path of every note that changed, appeared or vanished
+    postings: DataFrame      # postings of the new versions
+    doc_stats: DataFrame     # lengths of the new versions
+    term_stats: DataFrame    # per (shelf, term): d_any, d_title, d_content, d_cf
+    corpus_stats: DataFrame  # per shelf: dn, dt (note count and token total changes)
+
+    def write(self, folder: str, buckets: int = DEFAULT_TERM_BUCKETS) -> None:
+        self.touched.write.mode("overwrite").parquet(f"{folder}/touched")
+        write_postings(self.postings, f"{folder}/postings", buckets)
+        self.doc_stats.write.mode("overwrite").parquet(f"{folder}/doc_stats")
+        self.term_stats.write.mode("overwrite").parquet(f"{folder}/term_stats_delta")
+        self.corpus_stats.write.mode("overwrite").parquet(f"{folder}/corpus_stats_delta")
+
+
+def index_delta(old: DataFrame, new: DataFrame) -> IndexDelta:
+    """The delta between the old and new versions of the touched notes."""
+    shelf_delta = (
+        doc_stats(old).select("shelf", F.lit(-1).alias("dn"), (-F.col("dl")).alias("dt"))
+        .unionByName(doc_stats(new).select("shelf", F.lit(1).alias("dn"), F.col("dl").alias("dt")))
+        .groupBy("shelf")
+        .agg(F.sum("dn").cast("long").alias("dn"), F.sum("dt").cast("long").alias("dt"))
+    )
+    return IndexDelta(
+        touched=old.select("path").unionByName(new.select("path")).distinct(),
+        postings=postings(new),
+        doc_stats=doc_stats(new),
+        term_stats=term_stats_delta(old, new),
+        corpus_stats=shelf_delta,
+    )
+
+
 def apply_delta(index: SearchIndex, old: DataFrame, new: DataFrame) -> SearchIndex:
     """The index after replacing the touched notes ``old`` by ``new``.
 
@@ -233,19 +279,13 @@ def apply_delta(index: SearchIndex, old: DataFrame, new: DataFrame) -> SearchInd
     the new rows; term and shelf statistics move by the delta only. Equal to
     :func:`build_index` on the new snapshot.
     """
-    touched = old.select("path").unionByName(new.select("path")).distinct()
-    postings_out = index.postings.join(touched, "path", "left_anti").unionByName(
-        postings(new).select(*index.postings.columns)
-    )
-    ds_out = index.doc_stats.join(touched, "path", "left_anti").unionByName(doc_stats(new))
-    ts_out = apply_term_stats_delta(index.term_stats, term_stats_delta(old, new))
-    shelf_delta = (
-        doc_stats(old).select("shelf", F.lit(-1).alias("dn"), (-F.col("dl")).alias("dt"))
-        .unionByName(doc_stats(new).select("shelf", F.lit(1).alias("dn"), F.col("dl").alias("dt")))
-        .groupBy("shelf")
-        .agg(F.sum("dn").alias("dn"), F.sum("dt").alias("dt"))
+    d = index_delta(old, new)
+    postings_out = index.postings.join(d.touched, "path", "left_anti").unionByName(
+        d.postings.select(*index.postings.columns)
     )
-    cs = index.corpus_stats.join(shelf_delta, "shelf", "full_outer").select(
+    ds_out = index.doc_stats.join(d.touched, "path", "left_anti").unionByName(d.doc_stats)
+    ts_out = apply_term_stats_delta(index.term_stats, d.term_stats)
+    cs = index.corpus_stats.join(d.corpus_stats, "shelf", "full_outer").select(
         "shelf",
         (F.coalesce("n", F.lit(0)) + F.coalesce("dn", F.lit(0))).cast("long").alias("n"),
         (F.coalesce("total_tokens", F.lit(0)) + F.coalesce("dt", F.lit(0))).cast("long").alias("total_tokens"),

@@ -74,16 +74,24 @@ def distinct_signature_terms(sigs: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- postings
 
 
-def note_terms_for(notes: DataFrame, needed: DataFrame) -> DataFrame:
-    """Per (shelf, path, term) frequencies and positions, only for ``needed`` (shelf, term)."""
+def note_terms_for(notes: DataFrame, needed: DataFrame, positions: bool = False) -> DataFrame:
+    """Per (shelf, path, term) frequencies, only for ``needed`` (shelf, term).
+
+    Token positions (ascending, per column) are collected only when asked:
+    without them the aggregation is a plain hash aggregate.
+    """
     occ = token_occurrences(notes).join(needed, ["shelf", "term"], "left_semi")
     is_title = F.col("col") == "title"
-    return occ.groupBy("shelf", "path", "term").agg(
+    aggs = [
         F.count_if(is_title).cast("int").alias("tf_title"),
         F.count_if(~is_title).cast("int").alias("tf_content"),
-        F.array_sort(F.collect_list(F.when(is_title, F.col("pos")))).alias("pos_title"),
-        F.array_sort(F.collect_list(F.when(~is_title, F.col("pos")))).alias("pos_content"),
-    )
+    ]
+    if positions:
+        aggs += [
+            F.array_sort(F.collect_list(F.when(is_title, F.col("pos")))).alias("pos_title"),
+            F.array_sort(F.collect_list(F.when(~is_title, F.col("pos")))).alias("pos_content"),
+        ]
+    return occ.groupBy("shelf", "path", "term").agg(*aggs)
 
 
 def scoped_tf(scope: Column) -> Column:
@@ -99,22 +107,25 @@ def _masked_positions(scope: Column, col: str) -> Column:
     return F.when(scope.isNull() | (scope == col), pos).otherwise(F.array().cast("array<int>"))
 
 
-def term_hits(sig_terms: DataFrame, notes: DataFrame, nt: DataFrame | None = None) -> DataFrame:
+def term_hits(
+    sig_terms: DataFrame, notes: DataFrame, nt: DataFrame | None = None, positions: bool = False
+) -> DataFrame:
     """Join request terms with the postings of their shelf.
 
     One row per (sig, term row, path) where the term occurs in the scoped
-    columns, with ``tf`` in scope and the scoped positions per column.
+    columns, with ``tf`` in scope (and, with ``positions``, the scoped
+    positions per column as ``pt``/``pc``).
     """
     if nt is None:
-        nt = note_terms_for(notes, sig_terms.select("shelf", "term").distinct())
+        nt = note_terms_for(notes, sig_terms.select("shelf", "term").distinct(), positions)
     hits = sig_terms.join(nt, ["shelf", "term"])
     scope = F.col("scope")
-    return (
-        hits.withColumn("tf", scoped_tf(scope))
-        .where(F.col("tf") > 0)
-        .withColumn("pt", _masked_positions(scope, "title"))
-        .withColumn("pc", _masked_positions(scope, "content"))
-    )
+    hits = hits.withColumn("tf", scoped_tf(scope)).where(F.col("tf") > 0)
+    if positions:
+        hits = hits.withColumn("pt", _masked_positions(scope, "title")).withColumn(
+            "pc", _masked_positions(scope, "content")
+        )
+    return hits
 
 
 # ---------------------------------------------------------------- matching
@@ -157,13 +168,13 @@ def match_first_not_others(sigs: DataFrame, notes: DataFrame) -> DataFrame:
 def match_initial(sigs: DataFrame, notes: DataFrame) -> DataFrame:
     """First query token is the token at position 0 of a scoped column."""
     first = sigs.select("sig", "shelf", "scope", F.col("qtokens")[0].alias("term"))
-    hits = term_hits(first, notes)
+    hits = term_hits(first, notes, positions=True)
     return hits.where(F.array_contains("pt", 0) | F.array_contains("pc", 0)).select("sig", "path")
 
 
 def _per_column_groups(sigs: DataFrame, notes: DataFrame) -> DataFrame:
     """Per (sig, path): all distinct query terms' scoped positions, one array per column."""
-    hits = term_hits(distinct_signature_terms(sigs), notes)
+    hits = term_hits(distinct_signature_terms(sigs), notes, positions=True)
     return hits.groupBy("sig", "path", "m", "qtokens").agg(
         F.collect_list(F.struct("term", F.col("pt").alias("pos"))).alias("title_terms"),
         F.collect_list(F.struct("term", F.col("pc").alias("pos"))).alias("content_terms"),
@@ -171,21 +182,20 @@ def _per_column_groups(sigs: DataFrame, notes: DataFrame) -> DataFrame:
 
 
 def _phrase_in(col_terms: Column, qtokens: Column) -> Column:
-    """True when the query tokens occur at consecutive positions, in order."""
+    """True when the query tokens occur at consecutive positions, in order.
+
+    Positions of the i-th query token are shifted back by i; a phrase
+    starts wherever all shifted lists meet (hash intersections, linear in
+    the number of positions).
+    """
     present = F.filter(col_terms, lambda e: F.size(e["pos"]) > 0)
     by_term = F.map_from_entries(F.transform(present, lambda e: F.struct(e["term"], e["pos"])))
-    n = F.size(qtokens)
-    starts = F.coalesce(F.element_at(by_term, qtokens[0]), F.array().cast("array<int>"))
-    return F.exists(
-        starts,
-        lambda p: F.forall(
-            F.sequence(F.lit(0), n - 1),
-            lambda i: F.coalesce(
-                F.array_contains(F.coalesce(F.element_at(by_term, F.element_at(qtokens, i + 1)), F.array().cast("array<int>")), p + i),
-                F.lit(False),
-            ),
-        ),
+    empty = F.array().cast("array<int>")
+    shifted = F.transform(
+        qtokens, lambda t, i: F.transform(F.coalesce(F.element_at(by_term, t), empty), lambda p: p - i)
     )
+    starts = F.aggregate(F.slice(shifted, 2, 1 << 20), shifted[0], lambda acc, x: F.array_intersect(acc, x))
+    return F.size(F.coalesce(starts, empty)) > 0
 
 
 def match_phrase(sigs: DataFrame, notes: DataFrame) -> DataFrame:

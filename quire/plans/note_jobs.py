@@ -202,7 +202,7 @@ def reconcile_notes_with_files(
     """Start-up reconciliation: new notes added, changed refreshed, vanished dropped.
 
     Writes the removals (indexed paths with no note file), the new notes
-    table, and the index parts updated for the touched paths only.
+    table, and the index delta of the touched paths only.
     """
     out = out_dir or new_work_dir(spark, "reconcile")
     before = _notes(spark, data_dir)
@@ -212,5 +212,5 @@ def reconcile_notes_with_files(
     )
     notes = _write_notes(spark, reconcile(before, files, _as_of(as_of)), "reconcile", out)
     old, new = I.changed_notes(before, notes)
-    I.apply_delta(I.build_index(before), old, new).write(f"{out}/index")
+    I.index_delta(old, new).write(f"{out}/index_delta")
     return notes
