@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -129,6 +130,7 @@ class SearchIndex:
     doc_stats: DataFrame
     term_stats: DataFrame
     corpus_stats: DataFrame
+    note_terms: DataFrame | None = None  # the per-(note, term) aggregate both derive from
 
     def write(self, folder: str, buckets: int = DEFAULT_TERM_BUCKETS) -> None:
         """Persist the index under ``folder``.
@@ -139,11 +141,26 @@ class SearchIndex:
         bucket: adaptive execution splits a bucket holding a stop-word-like
         term into several tasks and merges small ones, and no sampling pass
         over the data is needed.
+
+        When the index was just built, the per-(note, term) aggregate is
+        kept (memory, spilling to disk) for the duration of this call, so
+        postings and term statistics tokenise the notes once; shelf totals
+        are summed from the written note lengths.
         """
-        write_postings(self.postings, f"{folder}/postings", buckets)
+        nt = self.note_terms
+        if nt is not None:
+            nt = nt.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            p = self.postings if nt is None else postings_from_note_terms(nt)
+            ts = self.term_stats if nt is None else term_stats_from_note_terms(nt)
+            write_postings(p, f"{folder}/postings", buckets)
+            ts.write.mode("overwrite").parquet(f"{folder}/term_stats")
+        finally:
+            if nt is not None:
+                nt.unpersist()
         self.doc_stats.write.mode("overwrite").parquet(f"{folder}/doc_stats")
-        self.corpus_stats.write.mode("overwrite").parquet(f"{folder}/corpus_stats")
-        self.term_stats.write.mode("overwrite").parquet(f"{folder}/term_stats")
+        written = self.doc_stats.sparkSession.read.parquet(f"{folder}/doc_stats")
+        corpus_stats_from_doc_stats(written).write.mode("overwrite").parquet(f"{folder}/corpus_stats")
 
 
 def write_postings(postings_df: DataFrame, folder: str, buckets: int = DEFAULT_TERM_BUCKETS) -> None:
@@ -166,6 +183,7 @@ def build_index(notes: DataFrame) -> SearchIndex:
         doc_stats=ds,
         term_stats=term_stats_from_note_terms(nt),
         corpus_stats=corpus_stats_from_doc_stats(ds),
+        note_terms=nt,
     )
 
 
@@ -272,6 +290,30 @@ def index_delta(old: DataFrame, new: DataFrame) -> IndexDelta:
     )
 
 
+def write_index_delta(before: DataFrame, after: DataFrame, folder: str,
+                      buckets: int = DEFAULT_TERM_BUCKETS) -> IndexDelta:
+    """Compare two notes snapshots and persist the index delta under ``folder``.
+
+    The touched notes (old and new versions) are written first; every delta
+    part is derived from that small table, so the snapshots are compared
+    once. Returns the delta as read back from ``folder``.
+    """
+    spark = before.sparkSession
+    old, new = changed_notes(before, after)
+    old.write.mode("overwrite").parquet(f"{folder}/old_notes")
+    new.write.mode("overwrite").parquet(f"{folder}/new_notes")
+    index_delta(spark.read.parquet(f"{folder}/old_notes"), spark.read.parquet(f"{folder}/new_notes")).write(
+        folder, buckets
+    )
+    return IndexDelta(
+        touched=spark.read.parquet(f"{folder}/touched"),
+        postings=spark.read.parquet(f"{folder}/postings"),
+        doc_stats=spark.read.parquet(f"{folder}/doc_stats"),
+        term_stats=spark.read.parquet(f"{folder}/term_stats_delta"),
+        corpus_stats=spark.read.parquet(f"{folder}/corpus_stats_delta"),
+    )
+
+
 def apply_delta(index: SearchIndex, old: DataFrame, new: DataFrame) -> SearchIndex:
     """The index after replacing the touched notes ``old`` by ``new``.
 

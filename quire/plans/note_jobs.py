@@ -211,6 +211,5 @@ def reconcile_notes_with_files(
         f"{out}/removed"
     )
     notes = _write_notes(spark, reconcile(before, files, _as_of(as_of)), "reconcile", out)
-    old, new = I.changed_notes(before, notes)
-    I.index_delta(old, new).write(f"{out}/index_delta")
+    I.write_index_delta(before, notes, f"{out}/index_delta")
     return notes
