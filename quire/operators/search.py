@@ -131,9 +131,9 @@ def term_hits(
 # ---------------------------------------------------------------- matching
 
 
-def match_all(sigs: DataFrame, notes: DataFrame) -> DataFrame:
+def match_all(sigs: DataFrame, notes: DataFrame, nt: DataFrame | None = None) -> DataFrame:
     """(sig, path) where every distinct query token occurs in the scope."""
-    hits = term_hits(distinct_signature_terms(sigs), notes)
+    hits = term_hits(distinct_signature_terms(sigs), notes, nt)
     return (
         hits.groupBy("sig", "path", "m")
         .agg(F.count("*").alias("found"))
@@ -142,16 +142,16 @@ def match_all(sigs: DataFrame, notes: DataFrame) -> DataFrame:
     )
 
 
-def match_any(sigs: DataFrame, notes: DataFrame) -> DataFrame:
+def match_any(sigs: DataFrame, notes: DataFrame, nt: DataFrame | None = None) -> DataFrame:
     """(sig, path) where at least one query token occurs in the scope."""
-    hits = term_hits(distinct_signature_terms(sigs), notes)
+    hits = term_hits(distinct_signature_terms(sigs), notes, nt)
     return hits.select("sig", "path").distinct()
 
 
-def match_first(sigs: DataFrame, notes: DataFrame) -> DataFrame:
+def match_first(sigs: DataFrame, notes: DataFrame, nt: DataFrame | None = None) -> DataFrame:
     """(sig, path) where the first query token occurs in the scope."""
     first = sigs.select("sig", "shelf", "scope", F.col("qtokens")[0].alias("term"))
-    return term_hits(first, notes).select("sig", "path")
+    return term_hits(first, notes, nt).select("sig", "path")
 
 
 def match_first_not_others(sigs: DataFrame, notes: DataFrame) -> DataFrame:
@@ -165,16 +165,16 @@ def match_first_not_others(sigs: DataFrame, notes: DataFrame) -> DataFrame:
     return first.join(bad, ["sig", "path"], "left_anti")
 
 
-def match_initial(sigs: DataFrame, notes: DataFrame) -> DataFrame:
+def match_initial(sigs: DataFrame, notes: DataFrame, nt: DataFrame | None = None) -> DataFrame:
     """First query token is the token at position 0 of a scoped column."""
     first = sigs.select("sig", "shelf", "scope", F.col("qtokens")[0].alias("term"))
-    hits = term_hits(first, notes, positions=True)
+    hits = term_hits(first, notes, nt, positions=True)
     return hits.where(F.array_contains("pt", 0) | F.array_contains("pc", 0)).select("sig", "path")
 
 
-def _per_column_groups(sigs: DataFrame, notes: DataFrame) -> DataFrame:
+def _per_column_groups(sigs: DataFrame, notes: DataFrame, nt: DataFrame | None = None) -> DataFrame:
     """Per (sig, path): all distinct query terms' scoped positions, one array per column."""
-    hits = term_hits(distinct_signature_terms(sigs), notes, positions=True)
+    hits = term_hits(distinct_signature_terms(sigs), notes, nt, positions=True)
     return hits.groupBy("sig", "path", "m", "qtokens").agg(
         F.collect_list(F.struct("term", F.col("pt").alias("pos"))).alias("title_terms"),
         F.collect_list(F.struct("term", F.col("pc").alias("pos"))).alias("content_terms"),
@@ -198,14 +198,14 @@ def _phrase_in(col_terms: Column, qtokens: Column) -> Column:
     return F.size(F.coalesce(starts, empty)) > 0
 
 
-def match_phrase(sigs: DataFrame, notes: DataFrame) -> DataFrame:
+def match_phrase(sigs: DataFrame, notes: DataFrame, nt: DataFrame | None = None) -> DataFrame:
     """Query tokens adjacent and in order inside one scoped column."""
-    g = _per_column_groups(sigs, notes)
+    g = _per_column_groups(sigs, notes, nt)
     ok = _phrase_in(F.col("title_terms"), F.col("qtokens")) | _phrase_in(F.col("content_terms"), F.col("qtokens"))
     return g.where(ok).select("sig", "path")
 
 
-def _near_in(col_terms: Column, m: Column, distance: int) -> Column:
+def _near_in(col_terms: Column, m: Column, distance: int | Column) -> Column:
     """All m distinct tokens within one window with at most ``distance`` others between.
 
     The window must hold an occurrence of the rarest token, so only its
@@ -213,7 +213,8 @@ def _near_in(col_terms: Column, m: Column, distance: int) -> Column:
     positions can matter, so each check runs on a short list.
     """
     present = F.filter(col_terms, lambda e: F.size(e["pos"]) > 0)
-    width = m + F.lit(distance - 1)  # max(p) - min(p) may be at most this
+    dist = F.lit(distance) if isinstance(distance, int) else distance
+    width = m + dist - 1  # max(p) - min(p) may be at most this
     rarest = F.array_min(F.transform(present, lambda e: F.struct(F.size(e["pos"]).alias("n"), e["pos"].alias("pos"))))
 
     def covered(anchor: Column) -> Column:
@@ -277,7 +278,7 @@ def bm25_term(idf: Column, tf: Column, dl: Column, avgdl: Column) -> Column:
     return idf * tf * F.lit(K1 + 1) / (tf + F.lit(K1) * (F.lit(1 - B) + F.lit(B) * dl / avgdl))
 
 
-def relevance(sigs: DataFrame, notes: DataFrame) -> DataFrame:
+def relevance(sigs: DataFrame, notes: DataFrame, require_all: bool = True) -> DataFrame:
     """(sig, path, rank) for every note of the shelf matching all tokens.
 
     rank = −Σ over query tokens (repeats count) idf·tf·(k1+1)/(tf+k1·(1−b+b·dl/avgdl)),
@@ -319,9 +320,11 @@ def relevance(sigs: DataFrame, notes: DataFrame) -> DataFrame:
     )
     # sum in query order, repeated tokens counted at each occurrence
     rank = -F.aggregate(
-        F.col("qtokens"), F.lit(0.0), lambda acc, t: acc + F.element_at(F.col("by_term"), t)
+        F.col("qtokens"), F.lit(0.0), lambda acc, t: acc + F.coalesce(F.element_at(F.col("by_term"), t), F.lit(0.0))
     )
-    return grouped.where(F.col("found") == F.col("m")).select("sig", "path", rank.alias("rank"))
+    if require_all:
+        grouped = grouped.where(F.col("found") == F.col("m"))
+    return grouped.select("sig", "path", rank.alias("rank"))
 
 
 def top_k(scored: DataFrame, group: str, k: Column, order: list[Column], salt_by: str = "path") -> DataFrame:
@@ -356,8 +359,11 @@ def ranked_pages(req: DataFrame, notes: DataFrame) -> DataFrame:
     requests with that signature.
     """
     req = req.where(F.size("qtokens") > 0)
-    sigs = signatures(req)
-    scored = relevance(sigs, notes)
+    return paged(req, relevance(signatures(req), notes))
+
+
+def paged(req: DataFrame, scored: DataFrame) -> DataFrame:
+    """Page scored matches (sig, path, rank) for each request (query_id, sig, limit, offset)."""
     want = req.groupBy("sig").agg(
         F.max(effective_offset(F.col("result_offset")) + effective_limit(F.col("result_limit"))).alias("k")
     )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions.query_text import query_tokens
+from quire.operators import query_language
 from quire.operators import search as S
 from quire.operators.highlight import highlight_titles as mark_titles
 from quire.operators.highlight import content_snippets
@@ -171,3 +172,11 @@ def search_snippets(spark: SparkSession, data_dir: str) -> DataFrame:
     req = _requests(spark, data_dir)
     pages = S.ranked_pages(req, notes)
     return content_snippets(pages, req, notes)
+
+
+def advanced_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged searches read in the full query language, ranked and paged, with titles."""
+    notes = _notes(spark, data_dir)
+    log = read_table(spark, data_dir, "search_log").where(F.col("kind") == "search")
+    pages = query_language.advanced_search(log, notes)
+    return pages.join(notes.select("path", "title"), "path").select("query_id", "place", "path", "title", "rank")

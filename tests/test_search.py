@@ -127,3 +127,31 @@ def test_suggest(spark):
 def test_snippet(spark, text, query, n, expected):
     df = spark.createDataFrame([(text, query, n)], "t string, q array<string>, n int")
     assert df.select(snippet(F.col("t"), F.col("q"), F.col("n"))).first()[0] == expected
+
+
+@pytest.mark.parametrize(
+    "query,expected",
+    [
+        ("title:rust AND (programming OR tutorial) NOT beginner", ["d2"]),
+        ("rust NOT beginner", ["d2", "d3"]),
+        ('"rust programming"', ["d1"]),
+        ("cooking OR tutorial", ["d2", "d3"]),
+        ("prog*", ["d1", "d2"]),
+        ("^crème", ["d4"]),
+        ("NEAR(rust beginner, 3)", ["d1"]),
+        ("NEAR(rust beginner, 2)", []),
+        ("content:rust title:cooking", ["d3"]),
+        ("rust programming OR cafe", ["d1", "d2", "d4"]),
+        ('"unbalanced', []),
+        ("", []),
+    ],
+)
+def test_query_language(spark, notes, query, expected):
+    from quire.operators.query_language import advanced_search
+
+    rows = [(1, SHELF, query, None, None, None)]
+    req = spark.createDataFrame(rows, "query_id long, shelf string, query string, scope string, result_limit int, result_offset int")
+    got = advanced_search(req, notes).collect()
+    assert sorted(r.path for r in got) == expected
+    ranks = [r.rank for r in sorted(got, key=lambda r: r.place)]
+    assert ranks == sorted(ranks)
