@@ -37,6 +37,7 @@ from quire.functions.text import (
     title_from_path,
 )
 
+from quire.operators.ordering import number_in_order, running_count
 from quire.session import ship_package_code
 
 ship_package_code()
@@ -209,13 +210,25 @@ def apply_requests(
         "root", "name", "path", readable.alias("readable"),
         F.when(F.col("need_text") & readable, decode_utf8("content")).alias("text"),
     )
-    keys = ["root"]
-    if by_family:
-        req = req.withColumn("fam", family(normalize_title("title")))
-        state = state.withColumn("fam", family(F.col("name")))
-        keys = ["root", "fam"]
-    req = req.select(*keys, "seq", "op", "shelf", "title", "new_title", "content")
-    state = state.select(*keys, "path", "readable", "text")
+    if not by_family:
+        req = req.select("root", "seq", "op", "shelf", "title", "new_title", "content")
+        state = state.select("root", "path", "readable", "text")
+        return _replay(state, req, ["root"], delete_checks_text)
+    req = req.withColumn("tnorm", normalize_title("title")).withColumn("fam", family(F.col("tnorm")))
+    state = state.withColumn("fam", family(F.col("name")))
+    kinds = req.groupBy("root", "fam").agg(
+        ((F.min("tnorm") == F.max("tnorm")) & (F.min("tnorm") == F.col("fam"))).alias("simple")
+    )
+    req = req.join(kinds, ["root", "fam"])
+    simple = req.where(F.col("simple"))
+    mixed = req.where(~F.col("simple")).select("root", "fam", "seq", "op", "shelf", "title", "new_title", "content")
+    mixed_state = state.join(mixed.select("root", "fam").distinct(), ["root", "fam"], "left_semi")
+    simple_state = state.join(simple.select("root", "fam").distinct(), ["root", "fam"], "left_semi")
+    return _replay(mixed_state.select("root", "fam", "path", "readable", "text"), mixed, ["root", "fam"],
+                   delete_checks_text).unionByName(_first_free(simple_state, simple))
+
+
+def _replay(state: DataFrame, req: DataFrame, keys: list[str], delete_checks_text: bool) -> DataFrame:
     return (
         state.groupBy(*keys)
         .cogroup(req.groupBy(*keys))
@@ -223,6 +236,54 @@ def apply_requests(
     )
 
 
+def _first_free(state: DataFrame, req: DataFrame) -> DataFrame:
+    """Creates of families whose requests all ask for the family's own title T.
+
+    The j-th request (in seq order, from 0) gets the j-th free index of the
+    sequence T, 'T 1', 'T 2', …: with the occupied indices sorted as
+    o_1 < o_2 < …, it is j + #{i : o_i − (i − 1) ≤ j}. Both the request
+    order and the count are computed by range-partitioned numbering, so a
+    family with millions of requests is spread over many tasks.
+    """
+    g = F.to_json(F.struct("root", "fam"))
+    suffix = F.expr("substring(name, length(fam) + 2)")
+    idx = (
+        F.when(F.col("name") == F.col("fam"), F.lit(0).cast("long"))
+        .when(
+            F.col("name").startswith(F.concat(F.col("fam"), F.lit(" "))) & suffix.rlike("^[1-9][0-9]{0,17}$"),
+            F.expr("try_cast(substring(name, length(fam) + 2) AS BIGINT)"),
+        )
+    )
+    occupied = state.select(g.alias("g"), idx.alias("o")).where(F.col("o").isNotNull()).distinct()
+    keys = number_in_order(occupied, "g", ["o"]).select("g", (F.col("o") - F.col("place") + 1).alias("v"))
+    reqs = number_in_order(req.select(g.alias("g"), "root", "fam", "seq", "tnorm"), "g", ["seq"])
+    reqs = reqs.withColumn("v", (F.col("place") - 1).cast("long"))
+    both = keys.select("g", "v", F.lit(0).alias("side"), F.lit(True).alias("is_key"),
+                       F.lit(None).cast("string").alias("root"), F.lit(None).cast("string").alias("fam"),
+                       F.lit(None).cast("long").alias("seq"), F.lit(None).cast("string").alias("tnorm")).unionByName(
+        reqs.select("g", "v", F.lit(1).alias("side"), F.lit(False).alias("is_key"), "root", "fam", "seq", "tnorm")
+    )
+    counted = running_count(both, "g", ["v", "side", "seq"], "is_key").where(~F.col("is_key"))
+    x = F.col("v") + F.col("running")
+    name = F.when(x == 0, F.col("fam")).otherwise(F.concat(F.col("fam"), F.lit(" "), x.cast("string")))
+    named = counted.select("seq", "root", "tnorm", name.alias("name")).withColumn(
+        "path", F.concat(F.col("root"), F.lit("/"), F.col("name"), F.lit(".md"))
+    )
+    res = named.select(
+        F.lit("result").alias("rtype"), "seq", F.lit("ok").alias("status"), "path",
+        F.lit(None).cast("string").alias("old_path"), F.col("tnorm").alias("requested_title"), "name",
+        F.lit(None).cast("string").alias("ref_path"), F.lit(None).cast("long").alias("ref_seq"),
+        F.lit(None).cast("boolean").alias("readable"), F.lit(None).cast("boolean").alias("present"),
+    )
+    st = named.select(
+        F.lit("state").alias("rtype"), F.lit(None).cast("long").alias("seq"), F.lit(None).cast("string").alias("status"),
+        "path", F.lit(None).cast("string").alias("old_path"), F.lit(None).cast("string").alias("requested_title"),
+        F.lit(None).cast("string").alias("name"), F.lit(None).cast("string").alias("ref_path"),
+        F.col("seq").alias("ref_seq"), F.lit(True).alias("readable"), F.lit(True).alias("present"),
+    )
+    return res.unionByName(st)
+
+
 def results(out: DataFrame) -> DataFrame:
     return out.where(F.col("rtype") == "result").drop("rtype", "ref_path", "ref_seq", "readable", "present")
 

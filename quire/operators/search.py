@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from quire.functions.query_text import query_tokens
 from quire.operators.index import doc_stats, token_occurrences
+from quire.operators.ordering import number_in_order
 
 K1 = 1.2
 B = 0.75
@@ -384,30 +385,3 @@ def all_places(req: DataFrame, notes: DataFrame) -> DataFrame:
     sigs = signatures(req)
     placed = number_in_order(relevance(sigs, notes), "sig", ["rank", "path"])
     return req.select("query_id", "sig").join(placed, "sig").select("query_id", "path", "place", "rank")
-
-
-def number_in_order(df: DataFrame, group: str, order: list[str]) -> DataFrame:
-    """Add ``place`` = 1, 2, … within each group by ``order``, without a per-group task.
-
-    Rows are range-partitioned on (group, order), so a group with millions
-    of rows spans many partitions; rows are numbered inside each partition,
-    and each (partition, group) piece is shifted by the row count of the
-    same group in earlier partitions (a small table of piece sizes).
-    """
-    parts = df.repartitionByRange(group, *order).withColumn("_pid", F.spark_partition_id())
-    local = parts.withColumn(
-        "_r", F.row_number().over(Window.partitionBy("_pid", group).orderBy(*order))
-    )
-    sizes = local.groupBy("_pid", group).agg(F.count("*").alias("_n"))
-    offsets = sizes.withColumn(
-        "_off",
-        F.coalesce(
-            F.sum("_n").over(Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select("_pid", group, "_off")
-    return (
-        local.join(offsets, ["_pid", group])
-        .withColumn("place", (F.col("_off") + F.col("_r")).cast("int"))
-        .drop("_pid", "_r", "_off")
-    )

@@ -216,3 +216,27 @@ def test_shelf_renames_chain_and_collide(spark):
     assert got[6] == ("ok", "d", 0, 2)
     assert got[7][0] == "created"
     assert got[8][0] == "invalid_input"
+
+
+def test_large_single_title_family_matches_model(spark):
+    # made-up files and requests: one family takes most requests, with gaps and odd suffixes
+    existing = ["Untitled", "Untitled 2", "Untitled 5", "Untitled 05", "Untitled 1 1", "Other"]
+    titles = ["  ", "Untitled", "", "Untitled "] * 30
+    want_model = note_model(
+        pd.DataFrame({"path": [f"{BASE}/s/{n}.md" for n in existing], "content": [b"x"] * len(existing)}),
+        pd.DataFrame({"seq": range(1, len(titles) + 1), "op": "create", "shelf": "s", "title": titles,
+                      "new_title": None, "content": None}),
+    )
+    got = run_names(spark, existing, titles)
+    assert [f"{BASE}/s/{n}.md" for n in got] == [want_model[i + 1][1] for i in range(len(titles))]
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_create_batch_matches_sequential_model(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    files = pd.read_parquet(f"{data_dir}/note_files.parquet")
+    reqs = pd.read_parquet(f"{data_dir}/note_requests.parquet")
+    reqs = reqs.astype(object).where(reqs.notna(), None)
+    want = note_model(files, reqs[reqs.op == "create"])
+    got = {r.seq: ("ok", r.path) for r in mutation_jobs.create_notes(spark, data_dir).collect()}
+    assert got == want
