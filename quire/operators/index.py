@@ -26,6 +26,22 @@ from quire.functions.text import tokens
 
 COLUMNS = ("title", "content")
 DEFAULT_TERM_BUCKETS = 64
+MIN_TERM_BUCKETS, MAX_TERM_BUCKETS = 8, 8192
+BYTES_PER_BUCKET = 256 << 20
+
+
+def choose_buckets(notes: DataFrame, bytes_per_bucket: int = BYTES_PER_BUCKET) -> int:
+    """Term buckets for an index of ``notes``: about one per 256 MB of note text.
+
+    Uses the optimizer's size estimate of the notes plan (no job runs);
+    rounded up to a power of two, between 8 and 8192.
+    """
+    try:
+        size = int(str(notes._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return DEFAULT_TERM_BUCKETS
+    want = max(MIN_TERM_BUCKETS, min(MAX_TERM_BUCKETS, -(-size // bytes_per_bucket)))
+    return 1 << (want - 1).bit_length()
 
 
 def term_bucket(term: str | Column, buckets: int = DEFAULT_TERM_BUCKETS) -> Column:
@@ -131,8 +147,9 @@ class SearchIndex:
     term_stats: DataFrame
     corpus_stats: DataFrame
     note_terms: DataFrame | None = None  # the per-(note, term) aggregate both derive from
+    buckets: int = DEFAULT_TERM_BUCKETS
 
-    def write(self, folder: str, buckets: int = DEFAULT_TERM_BUCKETS) -> None:
+    def write(self, folder: str, buckets: int | None = None) -> None:
         """Persist the index under ``folder``.
 
         Postings are partitioned into ``term_bucket`` folders and sorted by
@@ -147,6 +164,9 @@ class SearchIndex:
         postings and term statistics tokenise the notes once; shelf totals
         are summed from the written note lengths.
         """
+        buckets = buckets or self.buckets
+        spark = self.doc_stats.sparkSession
+        spark.createDataFrame([(buckets,)], "term_buckets int").write.mode("overwrite").parquet(f"{folder}/meta")
         nt = self.note_terms
         if nt is not None:
             nt = nt.persist(StorageLevel.MEMORY_AND_DISK)
@@ -159,7 +179,7 @@ class SearchIndex:
             if nt is not None:
                 nt.unpersist()
         self.doc_stats.write.mode("overwrite").parquet(f"{folder}/doc_stats")
-        written = self.doc_stats.sparkSession.read.parquet(f"{folder}/doc_stats")
+        written = spark.read.parquet(f"{folder}/doc_stats")
         corpus_stats_from_doc_stats(written).write.mode("overwrite").parquet(f"{folder}/corpus_stats")
 
 
@@ -184,6 +204,7 @@ def build_index(notes: DataFrame) -> SearchIndex:
         term_stats=term_stats_from_note_terms(nt),
         corpus_stats=corpus_stats_from_doc_stats(ds),
         note_terms=nt,
+        buckets=choose_buckets(notes),
     )
 
 
@@ -194,9 +215,21 @@ def load_index(spark, folder: str) -> SearchIndex:
         doc_stats=spark.read.parquet(f"{folder}/doc_stats"),
         term_stats=spark.read.parquet(f"{folder}/term_stats"),
         corpus_stats=spark.read.parquet(f"{folder}/corpus_stats"),
+        buckets=spark.read.parquet(f"{folder}/meta").first()[0],
     )
 
 
+def postings_for_terms(index: SearchIndex, terms: list[str]) -> DataFrame:
+    """Postings of a few literal terms: the filter on ``term_bucket`` prunes folders."""
+    b = sorted({int(v) for v in _bucket_values(index.postings.sparkSession, terms, index.buckets)})
+    return index.postings.where(F.col("term_bucket").isin(b) & F.col("term").isin(terms))
+
+
+def _bucket_values(spark, terms: list[str], buckets: int) -> list[int]:
+    df = spark.createDataFrame([(t,) for t in terms], "term string")
+    return [r[0] for r in df.select(term_bucket("term", buckets)).collect()]
+
+
 def changed_notes(before: DataFrame, after: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Old and new versions of the notes that differ between two snapshots.
 
@@ -266,6 +299,9 @@ class IndexDelta:
     corpus_stats: DataFrame  # per shelf: dn, dt (note count and token total changes)
 
     def write(self, folder: str, buckets: int = DEFAULT_TERM_BUCKETS) -> None:
+        self.touched.sparkSession.createDataFrame([(buckets,)], "term_buckets int").write.mode(
+            "overwrite"
+        ).parquet(f"{folder}/meta")
         self.touched.write.mode("overwrite").parquet(f"{folder}/touched")
         write_postings(self.postings, f"{folder}/postings", buckets)
         self.doc_stats.write.mode("overwrite").parquet(f"{folder}/doc_stats")
@@ -291,7 +327,7 @@ def index_delta(old: DataFrame, new: DataFrame) -> IndexDelta:
 
 
 def write_index_delta(before: DataFrame, after: DataFrame, folder: str,
-                      buckets: int = DEFAULT_TERM_BUCKETS) -> IndexDelta:
+                      buckets: int | None = None) -> IndexDelta:
     """Compare two notes snapshots and persist the index delta under ``folder``.
 
     The touched notes (old and new versions) are written first; every delta
@@ -299,6 +335,7 @@ def write_index_delta(before: DataFrame, after: DataFrame, folder: str,
     once. Returns the delta as read back from ``folder``.
     """
     spark = before.sparkSession
+    buckets = buckets or choose_buckets(before)
     old, new = changed_notes(before, after)
     old.write.mode("overwrite").parquet(f"{folder}/old_notes")
     new.write.mode("overwrite").parquet(f"{folder}/new_notes")
