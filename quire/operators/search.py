@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.functions.query_text import query_tokens
-from quire.operators.index import doc_stats, token_occurrences
+from quire.operators.index import SearchIndex, doc_stats, term_bucket, token_occurrences
 from quire.operators.ordering import number_in_order
 
 K1 = 1.2
@@ -75,12 +75,17 @@ def distinct_signature_terms(sigs: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- postings
 
 
-def note_terms_for(notes: DataFrame, needed: DataFrame, positions: bool = False) -> DataFrame:
+def note_terms_for(notes, needed: DataFrame, positions: bool = False) -> DataFrame:
     """Per (shelf, path, term) frequencies, only for ``needed`` (shelf, term).
 
-    Token positions (ascending, per column) are collected only when asked:
-    without them the aggregation is a plain hash aggregate.
+    ``notes`` is a notes DataFrame (tokenised here) or a stored
+    :class:`SearchIndex` (postings read back, pruned to the needed terms'
+    ``term_bucket`` folders by the join). Token positions (ascending, per
+    column) are collected only when asked: without them the aggregation is
+    a plain hash aggregate.
     """
+    if isinstance(notes, SearchIndex):
+        return _index_terms_for(notes, needed, positions)
     occ = token_occurrences(notes).join(needed, ["shelf", "term"], "left_semi")
     is_title = F.col("col") == "title"
     aggs = [
@@ -95,6 +100,37 @@ def note_terms_for(notes: DataFrame, needed: DataFrame, positions: bool = False)
     return occ.groupBy("shelf", "path", "term").agg(*aggs)
 
 
+def _index_terms_for(index: SearchIndex, needed: DataFrame, positions: bool) -> DataFrame:
+    keys = needed.withColumn("term_bucket", term_bucket("term", index.buckets))
+    p = index.postings.join(keys, ["term_bucket", "shelf", "term"], "left_semi")
+    is_title = F.col("col") == "title"
+    aggs = [
+        F.sum(F.when(is_title, F.col("tf")).otherwise(0)).cast("int").alias("tf_title"),
+        F.sum(F.when(~is_title, F.col("tf")).otherwise(0)).cast("int").alias("tf_content"),
+    ]
+    if positions:
+        empty = F.array().cast("array<int>")
+        aggs += [
+            F.coalesce(F.first(F.when(is_title, F.col("positions")), ignorenulls=True), empty).alias("pos_title"),
+            F.coalesce(F.first(F.when(~is_title, F.col("positions")), ignorenulls=True), empty).alias("pos_content"),
+        ]
+    return p.groupBy("shelf", "path", "term").agg(*aggs)
+
+
+def note_lengths(notes) -> DataFrame:
+    """(shelf, path, dl) of every note, from the notes or a stored index."""
+    if isinstance(notes, SearchIndex):
+        return notes.doc_stats.select("shelf", "path", "dl")
+    return doc_stats(notes).select("shelf", "path", "dl")
+
+
+def vocabulary(notes) -> DataFrame:
+    """Distinct (shelf, term) pairs."""
+    if isinstance(notes, SearchIndex):
+        return notes.term_stats.select("shelf", "term")
+    return token_occurrences(notes).select("shelf", "term").distinct()
+
+
 def scoped_tf(scope: Column) -> Column:
     return (
         F.when(scope == "title", F.col("tf_title"))
@@ -262,7 +298,7 @@ def match_prefix(sigs: DataFrame, notes: DataFrame) -> DataFrame:
         "plen", F.length("prefix")
     )
     lengths = first.select("shelf", "plen").distinct()
-    vocab = token_occurrences(notes).select("shelf", "term").join(lengths.select("shelf"), "shelf", "left_semi").distinct()
+    vocab = vocabulary(notes).join(lengths.select("shelf").distinct(), "shelf", "left_semi")
     cut = (
         vocab.join(lengths, "shelf")
         .where(F.length("term") >= F.col("plen"))
@@ -296,7 +332,7 @@ def relevance(sigs: DataFrame, notes: DataFrame, require_all: bool = True) -> Da
         F.count_if(F.col("tf_title") > 0).alias("df_title"),
         F.count_if(F.col("tf_content") > 0).alias("df_content"),
     )
-    ds = doc_stats(notes)
+    ds = note_lengths(notes)
     shelves = sigs.select("shelf").distinct()
     corpus = ds.join(shelves, "shelf", "left_semi").groupBy("shelf").agg(
         F.count("*").alias("N"), F.avg("dl").alias("avgdl")

@@ -17,6 +17,8 @@ from quire.operators import search as S
 from quire.operators.highlight import highlight_titles as mark_titles
 from quire.operators.highlight import content_snippets
 from quire.operators.suggest import suggest as suggest_titles_op
+from quire.operators.index import build_index, load_index
+from quire.session import new_work_dir
 from quire.sources.notes import latest_notes
 from quire.sources.tables import read_table
 
@@ -180,3 +182,34 @@ def advanced_search(spark: SparkSession, data_dir: str) -> DataFrame:
     log = read_table(spark, data_dir, "search_log").where(F.col("kind") == "search")
     pages = query_language.advanced_search(log, notes)
     return pages.join(notes.select("path", "title"), "path").select("query_id", "place", "path", "title", "rank")
+
+
+def search_batch_on_index(spark: SparkSession, data_dir: str, index_dir: str) -> DataFrame:
+    """search_batch answered from a stored index instead of the notes' text.
+
+    Only the postings of the requested terms are read (their term_bucket
+    folders, pruned through the join); titles of the returned notes come
+    from the notes table.
+    """
+    index = load_index(spark, index_dir)
+    pages = S.ranked_pages(_requests(spark, data_dir), index)
+    return pages.join(_notes(spark, data_dir).select("path", "title"), "path").select(
+        "query_id", "place", "path", "title", "rank"
+    )
+
+
+def search_batch_indexed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the index of the notes once, then answer every logged search from it."""
+    folder = out_dir or new_work_dir(spark, "search_index")
+    build_index(_notes(spark, data_dir)).write(folder)
+    return search_batch_on_index(spark, data_dir, folder)
+
+
+def search_one_on_index(spark: SparkSession, data_dir: str, index_dir: str, query_id: int) -> DataFrame:
+    """One search request answered from a stored index, text included."""
+    index = load_index(spark, index_dir)
+    req = _requests(spark, data_dir).where(F.col("query_id") == F.lit(query_id))
+    pages = S.ranked_pages(req, index)
+    return pages.join(_notes(spark, data_dir).select("path", "title", "content"), "path").select(
+        "place", "path", "title", "content", "rank"
+    )
