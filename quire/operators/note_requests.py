@@ -37,8 +37,8 @@ from quire.functions.text import (
     title_from_path,
 )
 
-from quire.operators.ordering import number_in_order, running_count
-from quire.session import ship_package_code
+from quire.operators.ordering import connected_labels, number_in_order, running_count
+from quire.session import checkpoint_root, ship_package_code
 
 ship_package_code()
 
@@ -211,9 +211,7 @@ def apply_requests(
         F.when(F.col("need_text") & readable, decode_utf8("content")).alias("text"),
     )
     if not by_family:
-        req = req.select("root", "seq", "op", "shelf", "title", "new_title", "content")
-        state = state.select("root", "path", "readable", "text")
-        return _replay(state, req, ["root"], delete_checks_text)
+        return _replay_linked_families(state, req, delete_checks_text)
     req = req.withColumn("tnorm", normalize_title("title")).withColumn("fam", family(F.col("tnorm")))
     state = state.withColumn("fam", family(F.col("name")))
     kinds = req.groupBy("root", "fam").agg(
@@ -228,6 +226,36 @@ def apply_requests(
                    delete_checks_text).unionByName(_first_free(simple_state, simple))
 
 
+def _replay_linked_families(state: DataFrame, req: DataFrame, delete_checks_text: bool) -> DataFrame:
+    """Mixed batches: replay per set of name families linked by renames.
+
+    A create touches the family of its normalised title, an update or
+    delete the family of its target's name, a rename also the family of the
+    normalised new title. Families of one shelf linked by renames form one
+    unit; all others are independent, so a large shelf is split by family.
+    """
+    fam_own = F.when(F.col("op") == "create", family(normalize_title("title"))).otherwise(family(F.col("title")))
+    fam_new = F.when((F.col("op") == "update") & F.col("new_title").isNotNull(), family(normalize_title("new_title")))
+    def key(fam):
+        return F.to_json(F.struct(F.col("root"), fam))
+
+    checkpoint_root(req.sparkSession)
+    req = req.withColumn("k1", key(fam_own)).withColumn("k2", F.when(fam_new.isNotNull(), key(fam_new)))
+    nodes = req.select(F.col("k1").alias("key")).unionByName(req.where(F.col("k2").isNotNull()).select(F.col("k2").alias("key")))
+    edges = req.where(F.col("k2").isNotNull() & (F.col("k1") != F.col("k2"))).select(F.col("k1").alias("a"), F.col("k2").alias("b"))
+    labels = connected_labels(nodes, edges)
+    req = req.join(labels.select(F.col("key").alias("k1"), F.col("label").alias("unit")), "k1")
+    state = state.withColumn("k1", key(family(F.col("name")))).join(
+        labels.select(F.col("key").alias("k1"), F.col("label").alias("unit")), "k1"
+    )
+    return _replay(
+        state.select("unit", "path", "readable", "text"),
+        req.select("unit", "root", "seq", "op", "shelf", "title", "new_title", "content"),
+        ["unit"],
+        delete_checks_text,
+    )
+
+
 def _replay(state: DataFrame, req: DataFrame, keys: list[str], delete_checks_text: bool) -> DataFrame:
     return (
         state.groupBy(*keys)

@@ -47,3 +47,34 @@ def running_count(df: DataFrame, group: str, order: list[str], flag: str) -> Dat
         .withColumn("running", (F.col("_off") + F.col("_c")).cast("long"))
         .drop("_pid", "_c", "_off")
     )
+
+
+def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """(key, label): each node key labelled with the smallest key connected to it.
+
+    ``nodes``: column ``key``; ``edges``: columns ``a``, ``b`` (undirected).
+    Min-label propagation, one join and aggregation per round, lineage cut
+    by a reliable checkpoint each round; rounds are bounded by the longest
+    chain of links, not by the data size.
+    """
+    edges = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+    labels = nodes.select("key").distinct().withColumn("label", F.col("key")).checkpoint()
+    for _ in range(max_rounds):
+        pushed = edges.join(labels.select(F.col("key").alias("a"), F.col("label").alias("la")), "a").select(
+            F.col("b").alias("key"), F.col("la").alias("cand")
+        )
+        step = (
+            labels.join(pushed, "key", "left")
+            .groupBy("key")
+            .agg(F.first("label").alias("old"), F.min("cand").alias("cand"))
+            .select(
+                "key",
+                F.least("old", "cand").alias("label"),
+                F.coalesce(F.col("cand") < F.col("old"), F.lit(False)).alias("moved"),
+            )
+            .checkpoint()
+        )
+        labels = step.select("key", "label")
+        if step.where("moved").limit(1).count() == 0:
+            break
+    return labels

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.text import WHITE_SPACE_CHARS, shelf_of_path, unicode_trim
+from quire.operators.ordering import connected_labels
 from quire.session import ship_package_code
 
 ship_package_code()
@@ -42,34 +43,14 @@ def _key_columns(req: DataFrame) -> DataFrame:
     return req.withColumn("k1", own).withColumn("k2", target)
 
 
-def components(req: DataFrame, max_rounds: int = 64) -> DataFrame:
+def components(req: DataFrame) -> DataFrame:
     """(key, label): each name key with the smallest key connected to it by renames."""
     keyed = _key_columns(req)
     edges = keyed.where(F.col("k2").isNotNull()).select(F.col("k1").alias("a"), F.col("k2").alias("b"))
-    edges = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     nodes = keyed.select(F.col("k1").alias("key")).unionByName(keyed.select(F.col("k2").alias("key"))).where(
         F.col("key").isNotNull()
-    ).distinct()
-    labels = nodes.withColumn("label", F.col("key")).checkpoint()
-    for _ in range(max_rounds):
-        pushed = edges.join(labels.select(F.col("key").alias("a"), F.col("label").alias("la")), "a").select(
-            F.col("b").alias("key"), F.col("la").alias("cand")
-        )
-        step = (
-            labels.join(pushed, "key", "left")
-            .groupBy("key")
-            .agg(F.first("label").alias("old"), F.min("cand").alias("cand"))
-            .select(
-                "key",
-                F.least("old", "cand").alias("label"),
-                F.coalesce(F.col("cand") < F.col("old"), F.lit(False)).alias("moved"),
-            )
-            .checkpoint()
-        )
-        labels = step.select("key", "label")
-        if step.where("moved").limit(1).count() == 0:
-            break
-    return labels
+    )
+    return connected_labels(nodes, edges)
 
 
 def _replay(key, shelves: pd.DataFrame, reqs: pd.DataFrame) -> pd.DataFrame:
