@@ -5,7 +5,8 @@ group holding a third of all rows would then be one task's work. These
 helpers range-partition on (group, order) instead, so a large group spans
 many partitions, compute per-partition results, and shift them by totals of
 the same group in earlier partitions (a table with one row per partition
-and group).
+and group). The partition-numbered rows are checkpointed before they are
+read twice, so both reads see one numbering.
 """
 
 from __future__ import annotations
@@ -13,11 +14,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quire.session import checkpoint_root
+
 
 def _ranged(df: DataFrame, group: str, order: list[str]) -> DataFrame:
     return df.repartitionByRange(group, *order).withColumn("_pid", F.spark_partition_id())
 
 
+def _fixed(df: DataFrame) -> DataFrame:
+    """Materialise partition-numbered rows once (reliable checkpoint).
+
+    Partition numbers are only meaningful if the rows and the per-partition
+    totals read the same numbering; re-planning or re-running the range
+    shuffle could renumber them, so both read this copy.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def _earlier(sizes: DataFrame, group: str, value: str) -> DataFrame:
     before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     return sizes.withColumn("_off", F.coalesce(F.sum(value).over(before), F.lit(0))).select("_pid", group, "_off")
@@ -26,7 +40,7 @@ def _earlier(sizes: DataFrame, group: str, value: str) -> DataFrame:
 def number_in_order(df: DataFrame, group: str, order: list[str]) -> DataFrame:
     """Add ``place`` = 1, 2, … within each group by ``order``."""
     parts = _ranged(df, group, order)
-    local = parts.withColumn("_r", F.row_number().over(Window.partitionBy("_pid", group).orderBy(*order)))
+    local = _fixed(parts.withColumn("_r", F.row_number().over(Window.partitionBy("_pid", group).orderBy(*order))))
     sizes = local.groupBy("_pid", group).agg(F.count("*").alias("_n"))
     return (
         local.join(_earlier(sizes, group, "_n"), ["_pid", group])
@@ -40,7 +54,7 @@ def running_count(df: DataFrame, group: str, order: list[str], flag: str) -> Dat
     parts = _ranged(df, group, order)
     w = Window.partitionBy("_pid", group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     ind = F.when(F.col(flag), F.lit(1)).otherwise(F.lit(0))
-    local = parts.withColumn("_c", F.sum(ind).over(w))
+    local = _fixed(parts.withColumn("_c", F.sum(ind).over(w)))
     sizes = local.groupBy("_pid", group).agg(F.sum(ind).alias("_n"))
     return (
         local.join(_earlier(sizes, group, "_n"), ["_pid", group])

@@ -97,3 +97,37 @@ def test_count_equals_unlimited_search(spark, small_dir):
     places = S.all_places(req, latest_notes(read_table(spark, small_dir, "indexed_notes")))
     n = {r.query_id: r.n for r in places.groupBy("query_id").agg(F.count("*").alias("n")).collect()}
     assert all(counts[q] == n.get(q, 0) for q in counts)
+
+
+def test_debounce_with_hot_path_equals_session_windows(spark):
+    # made-up events: one path gets a third of them, chains cross partition boundaries
+    start = dt.datetime(2026, 1, 1)
+    ev = spark.range(0, 30000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot.md"))
+        .otherwise(F.concat(F.lit("p"), (F.col("id") % 97).cast("string"), F.lit(".md"))).alias("path"),
+        F.lit("modify").alias("kind"),
+        (F.lit(start).cast("timestamp") + F.make_interval(secs=(F.col("id") * 0.037) % 900)).alias("ts"),
+        F.col("id").alias("seq"),
+        F.col("id").cast("string").alias("content"),
+    )
+    got = debounce(ev, 100)
+    want = ev.groupBy("path", F.session_window("ts", "100 milliseconds")).agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("events"),
+        F.max_by("seq", F.struct("ts", "seq")).alias("last_seq"),
+    )
+    cols = ["path", "first_ts", "last_ts", "events", "last_seq"]
+    assert spark_rows(got, cols) == spark_rows(want, cols)
+
+
+def test_number_in_order_with_hot_group(spark):
+    from pyspark.sql import Window
+
+    from quire.operators.ordering import number_in_order
+
+    df = spark.range(0, 20000).select(
+        F.when(F.col("id") % 2 == 0, F.lit(0)).otherwise(F.col("id") % 7).alias("g"),
+        (F.col("id") * 7919 % 1000).alias("r"), F.col("id").alias("k"),
+    )
+    want = df.withColumn("place", F.row_number().over(Window.partitionBy("g").orderBy("r", "k")).cast("int"))
+    cols = ["g", "r", "k", "place"]
+    assert spark_rows(number_in_order(df, "g", ["r", "k"]), cols) == spark_rows(want, cols)

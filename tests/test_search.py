@@ -155,3 +155,21 @@ def test_query_language(spark, notes, query, expected):
     assert sorted(r.path for r in got) == expected
     ranks = [r.rank for r in sorted(got, key=lambda r: r.place)]
     assert ranks == sorted(ranks)
+
+
+@pytest.mark.parametrize(
+    "title,query,expected",
+    [
+        ("Rust Basics", ["rust"], "<mark>Rust</mark> Basics"),
+        ("Café: café, CAFE!", ["cafe"], "<mark>Café</mark>: <mark>café</mark>, <mark>CAFE</mark>!"),
+        ("snake_case rust", ["snake", "case"], "<mark>snake</mark>_<mark>case</mark> rust"),
+        ("nothing here", ["rust"], "nothing here"),
+        ("", ["rust"], ""),
+        (None, ["rust"], None),
+    ],
+)
+def test_mark_tokens(spark, title, query, expected):
+    from quire.operators.highlight import mark_tokens
+
+    df = spark.createDataFrame([(title, query)], "t string, q array<string>")
+    assert df.select(mark_tokens(F.col("t"), F.col("q"))).first()[0] == expected
