@@ -166,18 +166,27 @@ def _frame(rows: list[dict]) -> pd.DataFrame:
     return df
 
 
-def _run(root_col: str, delete_checks_text: bool):
+def _run(delete_checks_text: bool):
+    """Replay every unit of one bucket, each unit on its own state."""
+
     def run(key, files: pd.DataFrame, reqs: pd.DataFrame) -> pd.DataFrame:
-        if reqs.empty:
-            return _frame([])
-        unit = _Unit(reqs[root_col].iloc[0], files, delete_checks_text)
-        out = [unit.apply(r) for r in reqs.sort_values("seq").itertuples(index=False)]
-        out.extend(unit.state_rows())
+        out: list[dict] = []
+        by_unit = dict(tuple(files.groupby("unit"))) if not files.empty else {}
+        for unit, unit_reqs in reqs.groupby("unit"):
+            state = by_unit.get(unit, files.iloc[0:0])
+            u = _Unit(unit_reqs["root"].iloc[0], state, delete_checks_text)
+            out.extend(u.apply(r) for r in unit_reqs.sort_values("seq").itertuples(index=False))
+            out.extend(u.state_rows())
         return _frame(out)
 
     return run
 
 
+def unit_buckets(spark) -> int:
+    """Python calls per replay: one per shuffle partition, each replaying many units."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def apply_requests(
     files: DataFrame,
     requests: DataFrame,
@@ -257,10 +266,17 @@ def _replay_linked_families(state: DataFrame, req: DataFrame, delete_checks_text
 
 
 def _replay(state: DataFrame, req: DataFrame, keys: list[str], delete_checks_text: bool) -> DataFrame:
+    """Replay each unit (rows sharing ``keys``) in seq order, many units per Python call."""
+    n = unit_buckets(req.sparkSession)
+    unit = F.to_json(F.struct(*[F.col(k) for k in keys]))
+    bucket = F.pmod(F.xxhash64(unit), F.lit(n))
+    s = state.withColumn("unit", unit).withColumn("bucket", bucket)
+    r = req.withColumn("unit", unit).withColumn("bucket", bucket)
     return (
-        state.groupBy(*keys)
-        .cogroup(req.groupBy(*keys))
-        .applyInPandas(_run("root", delete_checks_text), OUT_SCHEMA)
+        s.select("bucket", "unit", "path", "readable", "text")
+        .groupBy("bucket")
+        .cogroup(r.select("bucket", "unit", "root", "seq", "op", "shelf", "title", "new_title", "content").groupBy("bucket"))
+        .applyInPandas(_run(delete_checks_text), OUT_SCHEMA)
     )
 
 

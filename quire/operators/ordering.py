@@ -11,6 +11,7 @@ read twice, so both reads see one numbering.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -67,12 +68,14 @@ def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -
     """(key, label): each node key labelled with the smallest key connected to it.
 
     ``nodes``: column ``key``; ``edges``: columns ``a``, ``b`` (undirected).
-    Min-label propagation, one join and aggregation per round, lineage cut
-    by a reliable checkpoint each round; rounds are bounded by the longest
-    chain of links, not by the data size.
+    Labels propagate only among edge endpoints (usually a small share of the
+    nodes; every other node is its own component), one join and aggregation
+    per round, bounded by the longest chain of links. Rounds are cached and
+    the final labels checkpointed, so the lineage does not grow with rounds.
     """
     edges = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    labels = nodes.select("key").distinct().withColumn("label", F.col("key")).checkpoint()
+    labels = edges.select(F.col("a").alias("key")).distinct().withColumn("label", F.col("key"))
+    labels = labels.persist(StorageLevel.MEMORY_AND_DISK)
     for _ in range(max_rounds):
         pushed = edges.join(labels.select(F.col("key").alias("a"), F.col("label").alias("la")), "a").select(
             F.col("b").alias("key"), F.col("la").alias("cand")
@@ -86,9 +89,16 @@ def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -
                 F.least("old", "cand").alias("label"),
                 F.coalesce(F.col("cand") < F.col("old"), F.lit(False)).alias("moved"),
             )
-            .checkpoint()
+            .persist(StorageLevel.MEMORY_AND_DISK)
         )
+        moved = step.where("moved").limit(1).count() > 0
+        labels.unpersist()
         labels = step.select("key", "label")
-        if step.where("moved").limit(1).count() == 0:
+        if not moved:
             break
-    return labels
+    checkpoint_root(nodes.sparkSession)
+    linked = labels.checkpoint()
+    labels.unpersist()
+    return nodes.select("key").distinct().join(linked, "key", "left").select(
+        "key", F.coalesce("label", "key").alias("label")
+    )

@@ -53,55 +53,68 @@ def components(req: DataFrame) -> DataFrame:
     return connected_labels(nodes, edges)
 
 
-def _replay(key, shelves: pd.DataFrame, reqs: pd.DataFrame) -> pd.DataFrame:
+def _apply_shelf_request(r, row: dict, names: set, files: dict) -> None:
+    """Apply one request to a component's names and file counts; fill ``row``."""
+    if r.op == "create":
+        t = _valid(r.name)
+        if t is None:
+            row["status"] = "invalid_input"
+        elif t in names:
+            row["status"] = "already_exists"
+        else:
+            names.add(t)
+            files.setdefault(t, 0)
+            row.update(status="created", shelf=t)
+    elif r.op == "open":
+        if r.name in names:
+            row.update(status="ok", shelf=r.name)
+        else:
+            row["status"] = "not_found"
+    elif r.op == "ensure":
+        if r.name in names:
+            row.update(status="ok", shelf=r.name)
+        else:
+            names.add(r.name)
+            files.setdefault(r.name, 0)
+            row.update(status="created", shelf=r.name)
+    elif r.op == "rename":
+        t = _valid(r.new_name)
+        if r.name not in names:
+            row["status"] = "not_found"
+        elif t is None:
+            row["status"] = "invalid_input"
+        elif t in names:
+            row["status"] = "already_exists"
+        else:
+            names.discard(r.name)
+            names.add(t)
+            moved = files.pop(r.name, 0)
+            files[t] = moved
+            row.update(status="ok", shelf=t, moved_notes=moved)
+    elif r.op == "delete":
+        if r.name in names:
+            names.discard(r.name)
+            row.update(status="ok", shelf=r.name, deleted_files=files.pop(r.name, 0))
+        else:
+            row["status"] = "not_found"
+
+
+def _replay_component(shelves: pd.DataFrame, reqs: pd.DataFrame) -> list[dict]:
     names: set[str] = set(shelves["name"]) if not shelves.empty else set()
     files = dict(zip(shelves["name"], shelves["files"])) if not shelves.empty else {}
     out = []
     for r in reqs.sort_values("seq").itertuples(index=False):
         row = {"seq": r.seq, "op": r.op, "status": None, "shelf": None, "moved_notes": 0, "deleted_files": 0}
-        if r.op == "create":
-            t = _valid(r.name)
-            if t is None:
-                row["status"] = "invalid_input"
-            elif t in names:
-                row["status"] = "already_exists"
-            else:
-                names.add(t)
-                files.setdefault(t, 0)
-                row.update(status="created", shelf=t)
-        elif r.op == "open":
-            if r.name in names:
-                row.update(status="ok", shelf=r.name)
-            else:
-                row["status"] = "not_found"
-        elif r.op == "ensure":
-            if r.name in names:
-                row.update(status="ok", shelf=r.name)
-            else:
-                names.add(r.name)
-                files.setdefault(r.name, 0)
-                row.update(status="created", shelf=r.name)
-        elif r.op == "rename":
-            t = _valid(r.new_name)
-            if r.name not in names:
-                row["status"] = "not_found"
-            elif t is None:
-                row["status"] = "invalid_input"
-            elif t in names:
-                row["status"] = "already_exists"
-            else:
-                names.discard(r.name)
-                names.add(t)
-                moved = files.pop(r.name, 0)
-                files[t] = moved
-                row.update(status="ok", shelf=t, moved_notes=moved)
-        elif r.op == "delete":
-            if r.name in names:
-                names.discard(r.name)
-                row.update(status="ok", shelf=r.name, deleted_files=files.pop(r.name, 0))
-            else:
-                row["status"] = "not_found"
+        _apply_shelf_request(r, row, names, files)
         out.append(row)
+    return out
+
+
+def _replay(key, shelves: pd.DataFrame, reqs: pd.DataFrame) -> pd.DataFrame:
+    out = []
+    by_grp = dict(tuple(shelves.groupby("grp"))) if not shelves.empty else {}
+    for grp, grp_reqs in reqs.groupby("grp"):
+        out.extend(_replay_component(by_grp.get(grp, shelves.iloc[0:0]), grp_reqs))
     df = pd.DataFrame.from_records(out, columns=_OUT_COLUMNS)
     for c in ("seq", "moved_notes", "deleted_files"):
         df[c] = df[c].astype("Int64")
@@ -123,8 +136,11 @@ def apply_shelf_requests(shelf_dirs: DataFrame, requests: DataFrame, files: Data
         .withColumn("files", F.coalesce("files", F.lit(0)))
         .join(labels.select(F.col("key").alias("name"), F.col("label").alias("grp")), "name")
     )
+    # many components per Python call: components hashed into buckets
+    n = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64("grp"), F.lit(n))
     return (
-        shelves.groupBy("grp")
-        .cogroup(keyed.select("grp", "seq", "op", "name", "new_name").groupBy("grp"))
+        shelves.withColumn("bucket", bucket).groupBy("bucket")
+        .cogroup(keyed.withColumn("bucket", bucket).select("bucket", "grp", "seq", "op", "name", "new_name").groupBy("bucket"))
         .applyInPandas(_replay, OUT_SCHEMA)
     )
