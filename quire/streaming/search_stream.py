@@ -1,8 +1,9 @@
 """Answering search requests as they arrive on a stream.
 
-The notes are fixed for the run: they are written once below the output
-folder and every micro-batch ranks its requests against that snapshot with
-the batch search of :mod:`quire.operators.search`. A redelivered request is
+The notes are fixed for the run: their index is built and written once
+below the output folder, and every micro-batch ranks its requests against
+the stored postings (only the buckets of its terms are read) with the batch
+search of :mod:`quire.operators.search`. A redelivered request is
 dropped by ``dropDuplicates('query_id')`` (its key stays in the
 checkpointed state), and each batch writes its answers to its own
 ``batch_id=N`` folder in overwrite mode, so a replayed batch rewrites the
@@ -12,9 +13,9 @@ same rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quire.operators.index import build_index, load_index
 from quire.operators.search import parse_requests, ranked_pages
 from quire.sources.tables import SEARCH_LOG
 
@@ -37,10 +38,12 @@ class SearchResponder:
         self.checkpoint = checkpoint
         notes.select("path", "shelf", "title", "content").write.mode("overwrite").parquet(f"{self.out_dir}/notes")
         self.notes = spark.read.parquet(f"{self.out_dir}/notes")
+        build_index(self.notes).write(f"{self.out_dir}/index")
+        self.index = load_index(spark, f"{self.out_dir}/index")
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         req = parse_requests(batch, ("search",))
-        pages = ranked_pages(req, self.notes)
+        pages = ranked_pages(req, self.index)
         out = pages.join(self.notes.select("path", "title"), "path").select(
             "query_id", "place", "path", "title", "rank"
         )
