@@ -28,3 +28,14 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
 
     p = plan(file_jobs.markdown_filter(spark, small_dir))
     assert "content" not in p.split("ReadSchema:")[-1].split("\n")[0] if "ReadSchema:" in p else "content:binary" not in p
+
+
+def test_bucket_report_covers_all_postings(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from quire.plans import index_jobs
+
+    report = index_jobs.index_bucket_report(spark, small_dir)
+    postings = build_index(latest_notes(read_table(spark, small_dir, "indexed_notes"))).postings
+    assert report.agg(F.sum("rows")).first()[0] == postings.count()
+    assert report.where((F.col("largest_term_share") <= 0) | (F.col("largest_term_share") > 1)).count() == 0
