@@ -131,3 +131,26 @@ def test_number_in_order_with_hot_group(spark):
     want = df.withColumn("place", F.row_number().over(Window.partitionBy("g").orderBy("r", "k")).cast("int"))
     cols = ["g", "r", "k", "place"]
     assert spark_rows(number_in_order(df, "g", ["r", "k"]), cols) == spark_rows(want, cols)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_fold_matches_handlers_applied_in_order(spark, request, which):
+    from quire.operators.changes import note_events
+    from quire.plans import change_jobs
+
+    data_dir = request.getfixturevalue(which)
+    notes = {r.path: r.content for r in latest_notes(read_table(spark, data_dir, "indexed_notes")).collect()}
+    bursts = debounce(note_events(acted_events(read_table(spark, data_dir, "file_changes")))).collect()
+    state = {}
+    for b in sorted(bursts, key=lambda r: (r.path, r.last_ts, r.last_seq)):
+        present, content = state.get(b.path, (b.path in notes, notes.get(b.path)))
+        if b.kind == "create":
+            if not present and b.content is not None:
+                present, content = True, b.content
+        elif b.kind == "modify" and b.content is not None:
+            present, content = True, b.content
+        else:
+            present, content = False, None
+        state[b.path] = (present, content)
+    got = {r.path: (r.present, r.content) for r in change_jobs.fold_changes(spark, data_dir).collect()}
+    assert got == state
