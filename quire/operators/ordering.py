@@ -11,7 +11,6 @@ read twice, so both reads see one numbering.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,41 +63,44 @@ def running_count(df: DataFrame, group: str, order: list[str], flag: str) -> Dat
     )
 
 
-def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(key, label): each node key labelled with the smallest key connected to it.
 
     ``nodes``: column ``key``; ``edges``: columns ``a``, ``b`` (undirected).
-    Labels propagate only among edge endpoints (usually a small share of the
-    nodes; every other node is its own component), one join and aggregation
-    per round, bounded by the longest chain of links. Rounds are cached and
-    the final labels checkpointed, so the lineage does not grow with rounds.
+    Only edge endpoints take part in the rounds; every other node is its own
+    component. Each round hangs all neighbours of a key (and the key itself)
+    below the smallest of them, then below the smallest of their own smaller
+    neighbours. This shortens long chains to half per round and never gives
+    one key more links than it had, and it runs until no link changes: every
+    key is then linked to the smallest key of its component and to nothing
+    else. Each round is written to the shared checkpoint folder, so nothing
+    is lost with an executor and the lineage does not grow.
     """
-    edges = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    labels = edges.select(F.col("a").alias("key")).distinct().withColumn("label", F.col("key"))
-    labels = labels.persist(StorageLevel.MEMORY_AND_DISK)
-    for _ in range(max_rounds):
-        pushed = edges.join(labels.select(F.col("key").alias("a"), F.col("label").alias("la")), "a").select(
-            F.col("b").alias("key"), F.col("la").alias("cand")
-        )
-        step = (
-            labels.join(pushed, "key", "left")
-            .groupBy("key")
-            .agg(F.first("label").alias("old"), F.min("cand").alias("cand"))
-            .select(
-                "key",
-                F.least("old", "cand").alias("label"),
-                F.coalesce(F.col("cand") < F.col("old"), F.lit(False)).alias("moved"),
-            )
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
-        moved = step.where("moved").limit(1).count() > 0
-        labels.unpersist()
-        labels = step.select("key", "label")
-        if not moved:
-            break
     checkpoint_root(nodes.sparkSession)
-    linked = labels.checkpoint()
-    labels.unpersist()
-    return nodes.select("key").distinct().join(linked, "key", "left").select(
+    links = _downward(edges.select("a", "b")).checkpoint()
+    before = None
+    while (state := _signature(links)) != before:
+        before = state
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+        # larger neighbours of a key are hung below the smallest one around it
+        wide = links.select(F.col("b").alias("a"), F.col("a").alias("v")).join(least, "a").select(F.col("v").alias("a"), F.col("m").alias("b"))
+        own = least.select("a", F.col("m").alias("b"))
+        links = _downward(wide.unionByName(own))
+        lowest = links.groupBy("a").agg(F.min("b").alias("m"))
+        # smaller neighbours of a key, and the key, are hung below the smallest of them
+        narrow = links.join(lowest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        links = _downward(narrow.unionByName(lowest.select("a", F.col("m").alias("b")))).checkpoint()
+    return nodes.select("key").distinct().join(links.select(F.col("a").alias("key"), F.col("b").alias("label")), "key", "left").select(
         "key", F.coalesce("label", "key").alias("label")
     )
+
+
+def _downward(links: DataFrame) -> DataFrame:
+    """Distinct links from the larger to the smaller key."""
+    return links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
+def _signature(links: DataFrame) -> tuple:
+    """Equal for equal sets of links (count and sum of row hashes)."""
+    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
