@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quire.llm.tables import nullable, stored, table
+from quire.llm.tables import fetched, nullable, stored, table
 from quire.llm.words import ALPHANUMERIC, runs, text_blocks, whole
 
 GRAM = 4
@@ -62,9 +62,10 @@ def seeds_of(items: DataFrame) -> DataFrame:
 def seed_table(seeds: DataFrame) -> np.ndarray:
     """A bit for each value of the leading bits of the seeds' hashes: 8 MB, however many seeds there are."""
     slot = F.shiftrightunsigned("gram", 64 - TABLE_BITS)
-    words = seeds.groupBy(F.shiftright(slot, 6).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(gram, {64 - TABLE_BITS}) & 63 as int))")).alias("bits")).toPandas()
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(gram, {64 - TABLE_BITS}) & 63 as int))")
+    words = fetched(seeds.groupBy(F.shiftright(slot, 6).alias("at")).agg(F.bit_or(bit).alias("bits")))
     bits = np.zeros(1 << (TABLE_BITS - 6), np.int64)
-    bits[words["at"].to_numpy(np.int64)] = words["bits"]
+    bits[words["at"]] = words["bits"]
     return bits.view(np.uint64)
 
 

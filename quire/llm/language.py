@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm.tables import nullable, table
+from quire.llm.tables import fetched, nullable, table
 from quire.llm.words import ASCII_LOWER, Texts, text_blocks
 
 SLOT_BITS = 16
@@ -84,10 +84,10 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang") -> Langua
             slot = np.flatnonzero(counts)
             yield pa.record_batch({"lang": [name] * len(slot), "slot": slot.astype(np.int32), "n": counts[slot].astype(np.int64)})
 
-    counted = rows.mapInArrow(count, "lang string, slot int, n long").groupBy("lang", "slot").agg(F.sum("n").alias("n")).toPandas()
-    languages = sorted(counted["lang"].unique())
+    counted = fetched(rows.mapInArrow(count, "lang string, slot int, n long").groupBy("lang", "slot").agg(F.sum("n").alias("n")))
+    languages = sorted(set(counted["lang"]))
     counts = np.zeros((len(languages), 1 << SLOT_BITS))
-    counts[np.searchsorted(languages, counted["lang"]), counted["slot"]] = counted["n"]
+    counts[np.searchsorted(languages, counted["lang"].astype(str)) if languages else [], counted["slot"]] = counted["n"]
     code = codewords(len(languages))
     shares = counts / np.maximum(1, counts.sum(axis=1, keepdims=True)) + 1e-6
     weights = np.stack([np.log(shares[bit > 0].mean(axis=0) / shares[bit < 0].mean(axis=0)) for bit in code.T], axis=1) if code.size else np.zeros((1 << SLOT_BITS, 0))

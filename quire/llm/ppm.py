@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.llm.language import part
-from quire.llm.tables import nullable, stored, table
+from quire.llm.tables import fetched, nullable, stored, table
 from quire.llm.words import ASCII_LOWER, BLANK_PARTED, Texts, text_blocks
 
 #: Bytes of context.
@@ -194,8 +194,8 @@ def trie_of(counts: DataFrame, nodes: int = NODES) -> dict:
         if held > nodes:
             break
         least = row["n"]
-    kept = all_orders.where(F.col("n") >= least).toPandas().sort_values(["order", "key"])
-    return Trie(kept["order"].to_numpy(np.int64), kept["key"].to_numpy(np.int64).view(np.uint64), kept["n"].to_numpy(float)).parts
+    kept = fetched(all_orders.where(F.col("n") >= least))
+    return Trie(kept["order"], kept["key"].view(np.uint64), kept["n"].astype(float)).parts
 
 
 def score_texts(documents: DataFrame, learned_from: Column, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -213,10 +213,10 @@ def score_texts(documents: DataFrame, learned_from: Column, id: str = "doc_id",
     words = counts.where("kind = 0").select("key", "n")
     tokens, kinds = (x or 0 for x in words.agg(F.sum("n"), F.count("*")).first())
     slot = F.shiftrightunsigned("key", 64 - FRONT_BITS)
-    frequent = words.groupBy(slot.alias("slot")).agg(F.max(F.struct("n", "key")).alias("top")).select("slot", "top.*").toPandas()  # a row for each slot at most
+    frequent = fetched(words.groupBy(slot.alias("slot")).agg(F.max(F.struct("n", "key")).alias("top")).select("slot", "top.*"))  # a row for each slot at most
     front = {"keys": np.zeros(1 << FRONT_BITS, np.uint64), "counts": np.zeros(1 << FRONT_BITS)}
-    front["keys"][frequent["slot"].to_numpy(np.int64)] = frequent["key"].to_numpy(np.int64).view(np.uint64)
-    front["counts"][frequent["slot"].to_numpy(np.int64)] = frequent["n"]
+    front["keys"][frequent["slot"]] = frequent["key"].view(np.uint64)
+    front["counts"][frequent["slot"]] = frequent["n"]
     ends = words.where("key = 0").agg(F.sum("n")).first()[0] or 0
     sent = documents.sparkSession.sparkContext.broadcast({"front": front, "trie": trie_of(counts), "ends": ends})
 

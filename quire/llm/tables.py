@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
@@ -26,6 +27,12 @@ def stored(rows: DataFrame, job: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def fetched(rows: DataFrame) -> dict[str, np.ndarray]:
+    """The columns of a table of bounded size, on the driver."""
+    found = rows.toArrow()
+    return {name: found[name].to_numpy() for name in found.column_names}
+
+
 def nullable(schema: StructType) -> StructType:
     """The schema with every column nullable, as rows that Python makes may need."""
     return StructType([StructField(f.name, f.dataType, True) for f in schema])
