@@ -31,7 +31,7 @@ from quire.llm.words import ASCII_LOWER, BLANK_PARTED, Texts, text_blocks
 
 #: Bytes of context.
 ORDER = 5
-NODES = 1 << 21
+NODES = 1 << 20
 #: Slots of the table of frequent words.
 FRONT_BITS = 20
 #: Bytes of text that are counted before the counts are handed on.
@@ -78,7 +78,7 @@ def counts_of(texts: DataFrame) -> DataFrame:
                     yield pa.record_batch({"kind": np.full(len(keys), kind, np.int32), "key": keys.view(np.int64), "n": n})
                     held[kind].clear()
 
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, size=1 << 19):
             keys, _ = grams(block)
             held[1].append(np.unique(keys, return_counts=True))
             block.data = ASCII_LOWER[block.data]
@@ -222,7 +222,7 @@ def score_texts(documents: DataFrame, learned_from: Column, id: str = "doc_id",
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         front, trie, ends = (sent.value[x] for x in ("front", "trie", "ends"))
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, size=1 << 19):
             packed, first = grams(block)
             chances = np.concatenate([log_chances(trie, packed[a : a + (1 << 18)]) for a in range(0, len(packed), 1 << 18)])
             own = np.add.reduceat(chances, first)
