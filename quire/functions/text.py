@@ -33,13 +33,18 @@ SHELF_FORBIDDEN_PATTERN = r'[/\\:"*?<>|]'
 UNTITLED = "Untitled"
 
 
+# Marks that follow the letter they belong to, as in decomposed text and in a lower-cased 'İ'.
+COMBINING_MARKS = "".join(map(chr, range(0x0300, 0x0370)))
+
+
 def _latin_accent_table() -> tuple[str, str]:
     """Accented Latin letters and their base letters, derived from NFD.
 
     A letter qualifies when its canonical decomposition is an ASCII letter
     followed only by combining marks (Latin-1 Supplement, Latin Extended-A/B
     and Latin Extended Additional). Letters with no decomposition, such as
-    'ø' or 'ß', are kept.
+    'ø' or 'ß', are kept. Combining marks come last and have no counterpart,
+    so translating removes them.
     """
     src, dst = [], []
     for cp in list(range(0x00C0, 0x0250)) + list(range(0x1E00, 0x1F00)):
@@ -53,7 +58,7 @@ def _latin_accent_table() -> tuple[str, str]:
         ):
             src.append(ch)
             dst.append(parts[0].lower())
-    return "".join(src), "".join(dst)
+    return "".join(src) + COMBINING_MARKS, "".join(dst)
 
 
 ACCENTED_LATIN, ACCENT_BASES = _latin_accent_table()

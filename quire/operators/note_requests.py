@@ -20,6 +20,7 @@ compared. Contents of the resulting notes are joined back afterwards.
 
 from __future__ import annotations
 
+import re
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,6 +63,10 @@ def _norm(t):
     return s if s else UNTITLED
 
 
+# A name with a collision suffix, as free_name gives it.
+NUMBERED = re.compile(r"(.*) ([1-9][0-9]*)", re.DOTALL)
+
+
 class _Unit:
     """State of one shelf (or one name family of a shelf) under a batch."""
 
@@ -94,6 +99,10 @@ class _Unit:
     def drop(self, path: str) -> None:
         del self.state[path]
         self.touched.add(path)
+        freed = NUMBERED.fullmatch(path[len(self.root) + 1 : -len(".md")])
+        if freed:
+            title, k = freed[1], int(freed[2])
+            self.next_k[title] = min(k, self.next_k.get(title, 1))
 
     def apply(self, r) -> dict:
         res = {"rtype": "result", "seq": r.seq, "status": None, "path": None, "old_path": None,

@@ -71,7 +71,7 @@ def notes_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     row = F.struct(*[F.col(c) for c in raw.columns])
     per_path = raw.groupBy("shelf", "path").agg(
         F.count("*").alias("rows"),
-        F.count_distinct(F.to_json(row)).alias("variants"),
+        F.count_distinct(row).alias("variants"),
         F.count_if(F.col("title").isNull()).alias("null_title"),
         F.count_if(F.col("content").isNull()).alias("null_content"),
         F.count_if(X.unicode_trim("title") == "").alias("blank_title"),

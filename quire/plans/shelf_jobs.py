@@ -37,9 +37,10 @@ def _write_state(spark, data_dir, results: DataFrame, job: str, out_dir: str | N
     ok = done.where(F.col("status").isin("ok", "created")).join(req, "seq")
     old = read_table(spark, data_dir, "shelf_dirs").select("name", "root", "created_at")
     gone = ok.where(F.col("op").isin("rename", "delete")).select("name")
-    added = ok.where(F.col("op").isin("create", "ensure", "rename")).select(F.col("shelf").alias("name"))
-    shelves = old.join(gone, "name", "left_anti").unionByName(
-        added.select("name", shelf_root(base, "name").alias("root"), F.lit(None).cast("timestamp").alias("created_at"))
+    stay = old.join(gone, "name", "left_anti")
+    added = ok.where(F.col("op").isin("create", "ensure", "rename")).select(F.col("shelf").alias("name")).distinct()
+    shelves = stay.unionByName(
+        added.join(stay, "name", "left_anti").select("name", shelf_root(base, "name").alias("root"), F.lit(None).cast("timestamp").alias("created_at"))
     )
     shelves.write.mode("overwrite").parquet(f"{folder}/shelves")
     files = read_table(spark, data_dir, "note_files").withColumn("shelf", shelf_of_path("path", base))

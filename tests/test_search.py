@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quire.functions.query_text import query_tokens
 from quire.operators import search as S
-from quire.operators.highlight import snippet
+from quire.operators.highlight import window_start, with_snippets
 from quire.operators.suggest import suggest
 
 SHELF = "s"
@@ -122,11 +122,27 @@ def test_suggest(spark):
         ("rust programming for the beginner", ["beginner"], 2, "...the <mark>beginner</mark>"),
         ("Cooking", ["rust"], 100, "Cooking"),
         ("Crème brûlée!", ["creme"], 5, "<mark>Crème</mark> brûlée!"),
+        ("(a b c d e f g)", ["d"], 3, "...c <mark>d</mark> e..."),
+        ("a re\u0301sume\u0301.", ["resume"], 5, "a <mark>re\u0301sume\u0301</mark>."),
+        ("?!", ["a"], 5, "?!"),
+        (None, ["a"], 5, None),
     ],
 )
 def test_snippet(spark, text, query, n, expected):
-    df = spark.createDataFrame([(text, query, n)], "t string, q array<string>, n int")
-    assert df.select(snippet(F.col("t"), F.col("q"), F.col("n"))).first()[0] == expected
+    df = spark.createDataFrame([(text, query, n)], "text string, qtokens array<string>, n int")
+    assert with_snippets(df).first()["snippet"] == expected
+
+
+def test_snippet_of_a_long_text_with_many_matches(spark):
+    text = " ".join(f"w{i % 7}" if i % 3 else "rust" for i in range(20_000)) + " rust w3 go"
+    df = spark.createDataFrame([(text, ["rust", "go"], 4)], "text string, qtokens array<string>, n int")
+    assert with_snippets(df).first()["snippet"].endswith("<mark>rust</mark> w3 <mark>go</mark>")
+
+
+def test_window_start_prefers_different_words_then_hits_then_the_left():
+    assert window_start([0, 1, 2, 50, 51], ["a", "a", "a", "a", "b"], 100, 4) == 49
+    assert window_start([10, 30, 31], ["a", "a", "a"], 100, 4) == 29
+    assert window_start([10, 30], ["a", "a"], 100, 3) == 9
 
 
 @pytest.mark.parametrize(

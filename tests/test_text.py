@@ -59,3 +59,8 @@ def test_query_tokens_drop_operators_and_prefixes(spark):
         ["zelshi", "zelshi", "elvenbra"], ["a", "b", "5"], ["plavin"], ["lu"], ["raplaost"],
         ["and", "or", "not"], [], ["cafe", "x"],
     ]
+
+
+def test_combining_marks_do_not_split_words(spark):
+    for split in (X.tokens, query_tokens):
+        assert one_col(spark, ["İstanbul re\u0301sume\u0301"], split) == [["istanbul", "resume"]]
