@@ -16,6 +16,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,12 +30,20 @@ WORDS_KEPT = 700_000
 #: Texts' characters that are held as tokens at a time.
 AT_ONCE = 1 << 22
 WORD_END = "</w>"
+#: Stands for the token before a word's first.
+WORD_START = -1
+#: The rank of pairs that no rule merges.
+NEVER = 1 << 30
 #: How the file's rules cut printable ASCII text in lower case.
 ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
 
 
 class WordEncoder:
-    """Encodes words by the vocabulary and merges of a tokenizer file's JSON text."""
+    """Encodes words by the vocabulary and merges of a tokenizer file's JSON text.
+
+    An encoding is a pair: ids as little-endian 32-bit integers, and the text
+    that they decode to, with a blank after every token.
+    """
 
     def __init__(self, definition: str):
         told = json.loads(definition)
@@ -42,10 +51,10 @@ class WordEncoder:
         self.ranks = {tuple(m if isinstance(m, list) else m.split(" ")): i for i, m in enumerate(told["model"]["merges"])}
         self.special = {t["content"]: t["id"] for t in told["added_tokens"]}
         self.names = {i: t for t, i in [*self.ids.items(), *self.special.items()]}
-        self.packed = {t: i.to_bytes(4, "little") for i, t in self.names.items()}
+        self.packed = {i: i.to_bytes(4, "little") for i in self.names}
+        self.sizes = {i: len(self.symbols(t)) for t, i in self.ids.items()}
         self.longest = max(map(len, self.ids))
-        self.apart: dict[tuple[str, str], bool] = {}
-        self.whole: dict[str, bool] = {}
+        self.apart: dict[int, bool] = {}
         rules = Tokenizer.from_str(definition)
         self.normalize, self.cut = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
         self.known: dict[str, tuple[bytes, str]] = {}
@@ -53,10 +62,11 @@ class WordEncoder:
     def merged(self, symbols: list[str]) -> list[str]:
         """The symbols after all merges, earliest rule first, leftmost place first."""
         while len(symbols) > 1:
-            rank, i = min((self.ranks.get(p, 1 << 30), i) for i, p in enumerate(zip(symbols, symbols[1:], strict=False)))
-            if rank == 1 << 30:
+            ranks = [self.ranks.get(pair, NEVER) for pair in pairwise(symbols)]
+            if (rank := min(ranks)) == NEVER:
                 break
-            symbols[i : i + 2] = ["".join(symbols[i : i + 2])]
+            i = ranks.index(rank)
+            symbols[i : i + 2] = [symbols[i] + symbols[i + 1]]
         return symbols
 
     @staticmethod
@@ -67,52 +77,48 @@ class WordEncoder:
             return [*body[:-1], body[-1] + WORD_END]
         return list(token)
 
-    def stay_apart(self, left: str, right: str) -> bool:
-        if (known := self.apart.get((left, right))) is None:
-            known = self.merged(self.symbols(left) + self.symbols(right)) == [left, right]
-            if len(self.apart) > 2_000_000:
-                self.apart.clear()
-            self.apart[left, right] = known
+    def stay_apart(self, left: int, right: int) -> bool:
+        """Whether merging leaves the token ``right`` whole after ``left`` (or at a word's start)."""
+        tokens = [self.names[t] for t in (left, right) if t != WORD_START]
+        if len(self.apart) > 2_000_000:
+            self.apart.clear()
+        known = self.apart[left << 32 | right] = self.merged([s for t in tokens for s in self.symbols(t)]) == tokens
         return known
 
-    def last_token(self, prefix: str, lasts: list[str], end: str = "") -> str:
-        """The last token of a prefix, given those of all shorter ones (``lasts[n]``: of n characters)."""
-        n = len(prefix)
-        for size in range(min(n, self.longest), 0, -1):
-            token = prefix[n - size :] + end
-            if token not in self.ids:
-                continue
-            if size < n:
-                if self.stay_apart(lasts[n - size], token):
-                    return token
-            else:
-                if (own := self.whole.get(token)) is None:
-                    own = self.whole[token] = self.merged(self.symbols(token)) == [token]
-                if own:
+    def last_token(self, word: str, n: int, lasts: list[int], end: str = "") -> int:
+        """The last token of a word's first n characters, given those of all shorter prefixes in ``lasts``."""
+        ids, apart = self.ids, self.apart
+        for start in range(max(0, n - self.longest), n):
+            token = ids.get(word[start:n] + end)
+            if token is not None:
+                left = lasts[start]
+                known = apart.get(left << 32 | token)
+                if known or known is None and self.stay_apart(left, token):
                     return token
-        raise ValueError(f"the vocabulary has no token for {prefix[-1:]!r}")
+        raise ValueError(f"the vocabulary has no token for {word[n - 1]!r}")
 
-    def encode_words(self, words: list[str]) -> dict[str, list[str]]:
-        """Tokens of each word (written in the vocabulary's byte characters)."""
-        out, path, lasts = {}, "", [""]
+    def encode_words(self, words: set[str]) -> dict[str, tuple[bytes, str]]:
+        """The encoding of each word (written in the vocabulary's byte characters)."""
+        out, path, lasts = {}, "", [WORD_START]
         for word in sorted(words):  # depth first over the trie of all words but for their last characters
-            body, shared = word[:-1], 0
-            for x, y in zip(path, body, strict=False):
-                if x != y:
-                    break
-                shared += 1
+            left = len(word)
+            shared = min(left - 1, len(path))
+            while word[:shared] != path[:shared]:
+                shared -= 1
             del lasts[shared + 1 :]
-            for n in range(shared + 1, len(body) + 1):
-                lasts.append(self.last_token(body[:n], lasts))
-            path = body
-            tokens = [self.last_token(word, lasts, WORD_END)]
-            left = len(word) - (len(tokens[0]) - len(WORD_END))
-            while left:
+            for n in range(shared + 1, left):
+                lasts.append(self.last_token(word, n, lasts))
+            path = word[:-1]
+            tokens = [self.last_token(word, left, lasts, WORD_END)]
+            while left := left - self.sizes[tokens[-1]]:
                 tokens.append(lasts[left])
-                left -= len(lasts[left])
-            out[word] = tokens[::-1]
+            out[word] = self.encoding(tokens[::-1])
         return out
 
+    def encoding(self, tokens: list[int]) -> tuple[bytes, str]:
+        """Ids in bytes, and their text: the file has no decoder of its own, so blanks part the tokens."""
+        return b"".join([self.packed[t] for t in tokens]), "".join([self.names[t] + " " for t in tokens])
+
     def words(self, chunk: str) -> list[str]:
         """The words that the file's rules make of a text, in the vocabulary's byte characters."""
         if chunk.isascii() and chunk.isprintable():
@@ -130,39 +136,30 @@ class WordEncoder:
                 plain[chunk] = self.words(chunk)
         encoded = self.encode_words({w for words in plain.values() for w in words} | {w for parts in marked.values() for words, special in parts if not special for w in words})
         for chunk, words in plain.items():
-            self.keep(chunk, [t for w in words for t in encoded[w]])
+            self.known[chunk] = encoded[words[0]] if len(words) == 1 else self.joined([encoded[w] for w in words])
         for chunk, parts in marked.items():
-            self.keep(chunk, [t for words, special in parts for w in words for t in ([w] if special else encoded[w])])
-
-    def keep(self, chunk: str, tokens: list[str]) -> None:
-        ids = b"".join([self.packed[t] for t in tokens])
-        self.known[chunk] = (ids, self.decode(ids) + " " if ids else "")
+            self.known[chunk] = self.joined([self.encoding([self.special[w]]) if special else encoded[w] for words, special in parts for w in words])
 
-    def decode(self, ids: bytes) -> str:
-        """The text of little-endian 32-bit ids: tokens parted by blanks, as the file has no decoder of its own."""
-        return " ".join([self.names[i] for i in memoryview(ids).cast("I")])
-
-    def encode(self, text: str | None) -> tuple[bytes, str]:
-        """A text's ids (null: none) as little-endian 32-bit integers, and the text that they decode to."""
-        if not text:
-            return b"", ""
-        words = text.replace("\n", " ").split(" ")
-        found = list(map(self.known.get, words))
-        if None in found:
-            if len(self.known) > WORDS_KEPT:
-                self.known.clear()
-            self.learn(set(words) - self.known.keys())
-            found = list(map(self.known.__getitem__, words))
-        return b"".join([f[0] for f in found]), "".join([f[1] for f in found])[:-1]
+    @staticmethod
+    def joined(encodings: list[tuple[bytes, str]]) -> tuple[bytes, str]:
+        return b"".join([e[0] for e in encodings]), "".join([e[1] for e in encodings])
 
     def encode_all(self, texts: list[str | None]) -> list[tuple[bytes, str]]:
-        """``encode`` for each text; new words of all texts go into one trie."""
+        """Each text's ids (null: none) and the text that they decode to; new words of all texts go into one trie."""
         if len(self.known) > WORDS_KEPT:
             self.known.clear()
-        new = {w for t in texts if t for w in t.replace("\n", " ").split(" ") if w not in self.known}
-        if new:
+        parts = [t.replace("\n", " ").split(" ") if t else [] for t in texts]
+        if new := set().union(*parts) - self.known.keys():
             self.learn(new)
-        return [self.encode(t) for t in texts]
+        out = []
+        for words in parts:
+            ids, text = self.joined([self.known[w] for w in words])
+            out.append((ids, text[:-1]))
+        return out
+
+    def encode(self, text: str | None) -> tuple[bytes, str]:
+        """``encode_all`` for one text."""
+        return self.encode_all([text])[0]
 
 
 def encoder_of(shared: dict) -> WordEncoder:
