@@ -342,6 +342,11 @@ def write_index_delta(before: DataFrame, after: DataFrame, folder: str,
     index_delta(spark.read.parquet(f"{folder}/old_notes"), spark.read.parquet(f"{folder}/new_notes")).write(
         folder, buckets
     )
+    return load_index_delta(spark, folder)
+
+
+def load_index_delta(spark, folder: str) -> IndexDelta:
+    """Read a delta written by :meth:`IndexDelta.write`."""
     return IndexDelta(
         touched=spark.read.parquet(f"{folder}/touched"),
         postings=spark.read.parquet(f"{folder}/postings"),
@@ -351,23 +356,26 @@ def write_index_delta(before: DataFrame, after: DataFrame, folder: str,
     )
 
 
-def apply_delta(index: SearchIndex, old: DataFrame, new: DataFrame) -> SearchIndex:
-    """The index after replacing the touched notes ``old`` by ``new``.
+def apply_delta(index: SearchIndex, delta: IndexDelta) -> SearchIndex:
+    """The index after a delta; both may be fresh or read from disk.
 
-    Postings and note lengths of touched paths are dropped and rebuilt from
-    the new rows; term and shelf statistics move by the delta only. Equal to
-    :func:`build_index` on the new snapshot.
+    Postings and note lengths of touched paths are dropped and replaced by
+    those of the new rows; term and shelf statistics move by the delta only.
+    Equal to :func:`build_index` on the new snapshot. To keep it, write the
+    result to a new folder: it still reads the old one.
     """
-    d = index_delta(old, new)
-    postings_out = index.postings.join(d.touched, "path", "left_anti").unionByName(
-        d.postings.select(*index.postings.columns)
+    new_postings = delta.postings
+    if "term_bucket" in index.postings.columns:  # a stored index; the delta may have been cut otherwise
+        new_postings = new_postings.withColumn("term_bucket", term_bucket("term", index.buckets))
+    postings_out = index.postings.join(delta.touched, "path", "left_anti").unionByName(
+        new_postings.select(*index.postings.columns)
     )
-    ds_out = index.doc_stats.join(d.touched, "path", "left_anti").unionByName(d.doc_stats)
-    ts_out = apply_term_stats_delta(index.term_stats, d.term_stats)
-    cs = index.corpus_stats.join(d.corpus_stats, "shelf", "full_outer").select(
+    ds_out = index.doc_stats.join(delta.touched, "path", "left_anti").unionByName(delta.doc_stats)
+    ts_out = apply_term_stats_delta(index.term_stats, delta.term_stats)
+    cs = index.corpus_stats.join(delta.corpus_stats, "shelf", "full_outer").select(
         "shelf",
         (F.coalesce("n", F.lit(0)) + F.coalesce("dn", F.lit(0))).cast("long").alias("n"),
         (F.coalesce("total_tokens", F.lit(0)) + F.coalesce("dt", F.lit(0))).cast("long").alias("total_tokens"),
     )
     cs = cs.where(F.col("n") > 0).withColumn("avgdl", F.col("total_tokens") / F.col("n"))
-    return SearchIndex(postings=postings_out, doc_stats=ds_out, term_stats=ts_out, corpus_stats=cs)
+    return SearchIndex(postings=postings_out, doc_stats=ds_out, term_stats=ts_out, corpus_stats=cs, buckets=index.buckets)

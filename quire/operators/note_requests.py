@@ -77,7 +77,7 @@ class _Unit:
         self.state: dict[str, list] = {}
         for f in files.itertuples(index=False):
             self.state[f.path] = [bool(f.readable), f.path, None, f.text]
-        self.touched: set[str] = set()
+        self.touched: dict[str, int] = {}  # path -> the last request that changed it
         self.next_k: dict[str, int] = {}
 
     def path_of(self, name: str) -> str:
@@ -92,13 +92,13 @@ class _Unit:
         self.next_k[title] = k
         return f"{title} {k}"
 
-    def put(self, path: str, entry: list) -> None:
+    def put(self, path: str, entry: list, seq: int) -> None:
         self.state[path] = entry
-        self.touched.add(path)
+        self.touched[path] = seq
 
-    def drop(self, path: str) -> None:
+    def drop(self, path: str, seq: int) -> None:
         del self.state[path]
-        self.touched.add(path)
+        self.touched[path] = seq
         freed = NUMBERED.fullmatch(path[len(self.root) + 1 : -len(".md")])
         if freed:
             title, k = freed[1], int(freed[2])
@@ -111,7 +111,7 @@ class _Unit:
             t = _norm(r.title)
             name = self.free_name(t)
             p = self.path_of(name)
-            self.put(p, [True, None, r.seq, r.content if r.content is not None else ""])
+            self.put(p, [True, None, r.seq, r.content if r.content is not None else ""], r.seq)
             res.update(status="ok", path=p, requested_title=t, name=name)
             return res
         target = self.path_of(r.title)
@@ -124,7 +124,7 @@ class _Unit:
             if self.delete_checks_text and not cur[0]:
                 res["status"] = "unreadable"
                 return res
-            self.drop(target)
+            self.drop(target, r.seq)
             res.update(status="ok", path=target)
             return res
         # update
@@ -141,13 +141,13 @@ class _Unit:
             if r.content is None or r.content == cur[3]:
                 res.update(status="no_changes", path=target)
                 return res
-            self.put(target, entry)
+            self.put(target, entry, r.seq)
             res.update(status="ok", path=target)
             return res
         name = self.free_name(new_t)
         p = self.path_of(name)
-        self.put(p, entry)
-        self.drop(target)
+        self.put(p, entry, r.seq)
+        self.drop(target, r.seq)
         res.update(status="ok", path=p, name=name)
         return res
 
@@ -156,7 +156,7 @@ class _Unit:
         for p in sorted(self.touched):
             e = self.state.get(p)
             rows.append({
-                "rtype": "state", "path": p, "present": e is not None,
+                "rtype": "state", "seq": self.touched[p], "path": p, "present": e is not None,
                 "readable": None if e is None else e[0],
                 "ref_path": None if e is None else e[1],
                 "ref_seq": None if e is None else e[2],
@@ -329,7 +329,7 @@ def _first_free(state: DataFrame, req: DataFrame) -> DataFrame:
         F.lit(None).cast("boolean").alias("readable"), F.lit(None).cast("boolean").alias("present"),
     )
     st = named.select(
-        F.lit("state").alias("rtype"), F.lit(None).cast("long").alias("seq"), F.lit(None).cast("string").alias("status"),
+        F.lit("state").alias("rtype"), "seq", F.lit(None).cast("string").alias("status"),
         "path", F.lit(None).cast("string").alias("old_path"), F.lit(None).cast("string").alias("requested_title"),
         F.lit(None).cast("string").alias("name"), F.lit(None).cast("string").alias("ref_path"),
         F.col("seq").alias("ref_seq"), F.lit(True).alias("readable"), F.lit(True).alias("present"),

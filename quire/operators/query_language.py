@@ -51,6 +51,8 @@ NODE = T.StructType(
 )
 NEAR_DEFAULT = 10
 COLUMNS = ("title", "content")
+# Column of leaves under filters that rule each other out, as in title:(content:word).
+NO_COLUMN = "none"
 _LEX = re.compile(r'\s+|"[^"]*"?|[():,*^]|[^\s():,*^"]+')
 
 
@@ -162,7 +164,7 @@ def parse_query(q: str) -> list[dict]:
     def walk(node, parent, role, col, negated=False):
         op, payload = node
         if op == "COL":
-            return walk(payload[1], parent, role, payload[0], negated)
+            return walk(payload[1], parent, role, payload[0] if col in (None, payload[0]) else NO_COLUMN, negated)
         nid = len(rows)
         negated = negated or role == "neg"
         row = {"node": nid, "parent": parent, "role": role, "op": op, "kind": None, "col": col,
@@ -198,7 +200,9 @@ def query_nodes(req: DataFrame) -> DataFrame:
 
 def _leaf_matches(leaves: DataFrame, notes: DataFrame) -> DataFrame:
     """(qsig, node, path) for every leaf, all leaves of one kind matched together."""
-    leaves = leaves.withColumn("qtokens", tokens("text")).where(F.size("qtokens") > 0)
+    # filters narrow: a leaf outside the request's own scope matches nothing
+    in_scope = F.col("col").isNull() | ((F.col("col") != NO_COLUMN) & (F.col("col") == F.coalesce("scope", "col")))
+    leaves = leaves.where(in_scope).withColumn("qtokens", tokens("text")).where(F.size("qtokens") > 0)
     leaves = leaves.withColumn("sig", F.to_json(F.struct("qsig", "node"))).withColumn(
         "scope", F.coalesce("col", "scope")
     ).withColumn("m", F.size(F.array_distinct("qtokens")))

@@ -25,7 +25,9 @@ ship_package_code()
 
 _FORBIDDEN = re.compile(r'[/\\:"*?<>|]')
 
-OUT_SCHEMA = "seq long, op string, status string, shelf string, moved_notes long, deleted_files long"
+# rtype "result": one row per request; "state": where each shelf (origin) ended, null if it is gone,
+# and shelves that the batch made (origin null).
+OUT_SCHEMA = "rtype string, seq long, op string, status string, shelf string, moved_notes long, deleted_files long, origin string"
 _OUT_COLUMNS = [c.split()[0] for c in OUT_SCHEMA.split(", ")]
 
 
@@ -53,8 +55,8 @@ def components(req: DataFrame) -> DataFrame:
     return connected_labels(nodes, edges)
 
 
-def _apply_shelf_request(r, row: dict, names: set, files: dict) -> None:
-    """Apply one request to a component's names and file counts; fill ``row``."""
+def _apply_shelf_request(r, row: dict, names: dict, files: dict) -> None:
+    """Apply one request to a component's names (each with its original one) and file counts; fill ``row``."""
     if r.op == "create":
         t = _valid(r.name)
         if t is None:
@@ -62,7 +64,7 @@ def _apply_shelf_request(r, row: dict, names: set, files: dict) -> None:
         elif t in names:
             row["status"] = "already_exists"
         else:
-            names.add(t)
+            names[t] = None
             files.setdefault(t, 0)
             row.update(status="created", shelf=t)
     elif r.op == "open":
@@ -74,7 +76,7 @@ def _apply_shelf_request(r, row: dict, names: set, files: dict) -> None:
         if r.name in names:
             row.update(status="ok", shelf=r.name)
         else:
-            names.add(r.name)
+            names[r.name] = None
             files.setdefault(r.name, 0)
             row.update(status="created", shelf=r.name)
     elif r.op == "rename":
@@ -86,27 +88,30 @@ def _apply_shelf_request(r, row: dict, names: set, files: dict) -> None:
         elif t in names:
             row["status"] = "already_exists"
         else:
-            names.discard(r.name)
-            names.add(t)
+            names[t] = names.pop(r.name)
             moved = files.pop(r.name, 0)
             files[t] = moved
             row.update(status="ok", shelf=t, moved_notes=moved)
     elif r.op == "delete":
         if r.name in names:
-            names.discard(r.name)
+            del names[r.name]
             row.update(status="ok", shelf=r.name, deleted_files=files.pop(r.name, 0))
         else:
             row["status"] = "not_found"
 
 
 def _replay_component(shelves: pd.DataFrame, reqs: pd.DataFrame) -> list[dict]:
-    names: set[str] = set(shelves["name"]) if not shelves.empty else set()
+    names: dict[str, str | None] = {n: n for n in shelves["name"]}
+    before = list(names)
     files = dict(zip(shelves["name"], shelves["files"])) if not shelves.empty else {}
     out = []
     for r in reqs.sort_values("seq").itertuples(index=False):
-        row = {"seq": r.seq, "op": r.op, "status": None, "shelf": None, "moved_notes": 0, "deleted_files": 0}
+        row = {"rtype": "result", "seq": r.seq, "op": r.op, "status": None, "shelf": None, "moved_notes": 0, "deleted_files": 0}
         _apply_shelf_request(r, row, names, files)
         out.append(row)
+    now = {origin: name for name, origin in names.items() if origin is not None}
+    out.extend({"rtype": "state", "origin": origin, "shelf": now.get(origin)} for origin in before)
+    out.extend({"rtype": "state", "shelf": name} for name, origin in names.items() if origin is None)
     return out
 
 
@@ -118,13 +123,13 @@ def _replay(key, shelves: pd.DataFrame, reqs: pd.DataFrame) -> pd.DataFrame:
     df = pd.DataFrame.from_records(out, columns=_OUT_COLUMNS)
     for c in ("seq", "moved_notes", "deleted_files"):
         df[c] = df[c].astype("Int64")
-    for c in ("op", "status", "shelf"):
+    for c in ("rtype", "op", "status", "shelf", "origin"):
         df[c] = df[c].astype("object")
     return df
 
 
 def apply_shelf_requests(shelf_dirs: DataFrame, requests: DataFrame, files: DataFrame, base: str) -> DataFrame:
-    """Replay shelf requests in order; one row per request (seq, op, status, shelf, counts)."""
+    """Replay shelf requests in order; one row per request and per shelf touched (see ``OUT_SCHEMA``)."""
     labels = components(requests)
     keyed = _key_columns(requests).join(labels.select(F.col("key").alias("k1"), F.col("label").alias("grp")), "k1")
     counts = files.select(shelf_of_path("path", base).alias("name")).where(F.col("name").isNotNull()).groupBy(

@@ -28,10 +28,13 @@ def _persist(spark, files, req, out, job, out_dir, base, events: bool = False) -
     done = spark.read.parquet(f"{folder}/batch_output")
     resulting_notes(files, req, done, base).write.mode("overwrite").parquet(f"{folder}/notes")
     if events:
-        st = done.where(F.col("rtype") == "state")
-        st.select(
-            "path", F.when(F.col("present"), F.lit("modify")).otherwise(F.lit("remove")).alias("kind")
-        ).write.mode("overwrite").parquet(f"{folder}/changes")
+        touched = done.where(F.col("rtype") == "state").select("path", "seq", "present")
+        known = files.select("path", F.lit(True).alias("known")).distinct()
+        texts = spark.read.parquet(f"{folder}/notes").select("path", "content")
+        kind = F.when(~F.col("present"), "remove").when(F.col("known"), "modify").otherwise("create")
+        touched.join(known, "path", "left").join(texts, "path", "left").join(
+            req.select("seq", F.col("requested_at").alias("ts")), "seq"
+        ).select("path", kind.alias("kind"), "ts", "seq", "content").write.mode("overwrite").parquet(f"{folder}/changes")
     return done
 
 

@@ -26,36 +26,34 @@ def _replay(spark: SparkSession, data_dir: str, ops: tuple[str, ...], base: str)
 
 
 def _write_state(spark, data_dir, results: DataFrame, job: str, out_dir: str | None, base: str) -> DataFrame:
-    """Persist the outcome: the shelves table and the notes of renamed or deleted shelves.
+    """Persist the outcome: the shelves table and the note files as the batch leaves them.
 
     Rows are written once, then read back, so the replay runs a single time.
+    A renamed shelf keeps its creation time. Returns the requests' results.
     """
     folder = out_dir or new_work_dir(spark, job)
     results.write.mode("overwrite").parquet(f"{folder}/results")
     done = spark.read.parquet(f"{folder}/results")
-    req = read_table(spark, data_dir, "shelf_requests").select("seq", "name")
-    ok = done.where(F.col("status").isin("ok", "created")).join(req, "seq")
-    old = read_table(spark, data_dir, "shelf_dirs").select("name", "root", "created_at")
-    gone = ok.where(F.col("op").isin("rename", "delete")).select("name")
-    stay = old.join(gone, "name", "left_anti")
-    added = ok.where(F.col("op").isin("create", "ensure", "rename")).select(F.col("shelf").alias("name")).distinct()
-    shelves = stay.unionByName(
-        added.join(stay, "name", "left_anti").select("name", shelf_root(base, "name").alias("root"), F.lit(None).cast("timestamp").alias("created_at"))
+    state = done.where(F.col("rtype") == "state")
+    changed = state.where(F.col("origin").isNotNull() & ~F.col("shelf").eqNullSafe(F.col("origin"))).select(
+        F.col("origin").alias("name"), F.col("shelf").alias("now"), F.lit(True).alias("changed")
     )
-    shelves.write.mode("overwrite").parquet(f"{folder}/shelves")
-    files = read_table(spark, data_dir, "note_files").withColumn("shelf", shelf_of_path("path", base))
-    renames = ok.where(F.col("op") == "rename").select(F.col("name").alias("shelf"), F.col("shelf").alias("new_shelf"))
-    deleted = ok.where(F.col("op") == "delete").select(F.col("name").alias("shelf"))
-    moved = files.join(renames, "shelf", "left").join(deleted, "shelf", "left_anti").select(
-        F.when(
-            F.col("new_shelf").isNotNull(),
-            F.concat(shelf_root(base, "new_shelf"), F.expr(f"substring(path, length(shelf) + {len(base.rstrip('/')) + 2})")),
-        ).otherwise(F.col("path")).alias("path"),
-        F.coalesce("new_shelf", "shelf").alias("shelf"),
-        "modification_time", "length", "content",
+    stays = F.col("changed").isNull() | F.col("now").isNotNull()
+    old = read_table(spark, data_dir, "shelf_dirs").join(changed, "name", "left").where(stays)
+    made = state.where(F.col("origin").isNull()).select(
+        F.col("shelf").alias("name"), shelf_root(base, "shelf").alias("root"), F.lit(None).cast("timestamp").alias("created_at")
     )
-    moved.write.mode("overwrite").parquet(f"{folder}/note_files")
-    return done
+    old.select(
+        F.coalesce("now", "name").alias("name"), F.coalesce(shelf_root(base, "now"), "root").alias("root"), "created_at"
+    ).unionByName(made).write.mode("overwrite").parquet(f"{folder}/shelves")
+    files = read_table(spark, data_dir, "note_files").withColumn("name", shelf_of_path("path", base))
+    below_shelf = F.expr(f"substring(path, length(name) + {len(base.rstrip('/')) + 2})")
+    files.join(changed, "name", "left").where(stays).select(
+        F.coalesce(F.concat(shelf_root(base, "now"), below_shelf), "path").alias("path"),
+        F.coalesce("now", "name").alias("shelf"),
+        "modification_time", "length", "content",
+    ).write.mode("overwrite").parquet(f"{folder}/note_files")
+    return done.where(F.col("rtype") == "result")
 
 
 def apply_shelf_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None,

@@ -67,12 +67,15 @@ def test_fold_cases(spark, base, bursts, expected):
 
 
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_incremental_index_equals_rebuild(spark, request, which):
+def test_incremental_index_equals_rebuild(spark, request, which, tmp_path):
     data_dir = request.getfixturevalue(which)
     before = latest_notes(read_table(spark, data_dir, "indexed_notes"))
     after = note_jobs.reconcile_notes_with_files(spark, data_dir)
-    old, new = I.changed_notes(before, after)
-    inc = I.apply_delta(I.build_index(before), old, new)
+    # both the index and the delta are stored, with different numbers of buckets
+    I.build_index(before).write(f"{tmp_path}/index", buckets=4)
+    I.write_index_delta(before, after, f"{tmp_path}/delta", buckets=2)
+    inc = I.apply_delta(I.load_index(spark, f"{tmp_path}/index"), I.load_index_delta(spark, f"{tmp_path}/delta"))
+    assert inc.buckets == 4 and inc.postings.where(F.col("term_bucket") != I.term_bucket("term", 4)).isEmpty()
     full = I.build_index(after)
     for part in ("term_stats", "doc_stats", "corpus_stats", "postings"):
         a, b = getattr(inc, part), getattr(full, part)

@@ -9,7 +9,8 @@ from quire.operators.query_language import _Parser, advanced_search
 from quire.sources.notes import latest_notes
 from quire.sources.tables import read_table
 
-FOLD = str.maketrans(ACCENTED_LATIN, ACCENT_BASES)
+N_BASES = len(ACCENT_BASES)  # characters beyond have no counterpart: they go
+FOLD = str.maketrans(ACCENTED_LATIN[:N_BASES], ACCENT_BASES, ACCENTED_LATIN[N_BASES:])
 TOKEN = regex.compile(r"[\p{L}\p{N}\p{Co}]+")
 
 
@@ -20,7 +21,7 @@ def toks(text):
 def holds(node, note, scope):
     op, payload = node
     if op == "COL":
-        return holds(payload[1], note, payload[0])
+        return scope in (None, payload[0]) and holds(payload[1], note, payload[0])  # filters only narrow
     if op == "AND":
         return all(holds(c, note, scope) for c in payload)
     if op == "OR":
@@ -69,3 +70,25 @@ def test_matches_brute_force(spark, request, which):
             if n["shelf"] == r.shelf and holds(tree, n, r.scope):
                 want.add((r.query_id, n["path"]))
     assert got == want
+
+
+def test_column_filters_narrow(spark):
+    # made-up notes and searches for the test
+    notes = spark.createDataFrame(
+        [("p1", "s", "rust", "iron"), ("p2", "s", "iron", "rust")], "path string, shelf string, title string, content string"
+    )
+    searches = [
+        ("title:rust", None, {"p1"}),
+        ("content:(rust)", None, {"p2"}),
+        ("title:(content:rust)", None, set()),
+        ("title:(rust OR content:rust)", None, {"p1"}),
+        ("title:rust", "content", set()),
+        ("iron AND content:rust", None, {"p2"}),
+        ("rust NOT title:(content:rust)", None, {"p1", "p2"}),
+    ]
+    req = spark.createDataFrame(
+        [(i, "s", q, scope, 10, 0) for i, (q, scope, _) in enumerate(searches)],
+        "query_id long, shelf string, query string, scope string, result_limit int, result_offset int",
+    )
+    got = {(r.query_id, r.path) for r in advanced_search(req, notes).collect()}
+    assert got == {(i, p) for i, (_, _, paths) in enumerate(searches) for p in paths}

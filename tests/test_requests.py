@@ -1,5 +1,7 @@
 """Note and shelf request batches against a plain sequential model."""
 
+import datetime as dt
+
 import pandas as pd
 import pytest
 
@@ -240,3 +242,37 @@ def test_create_batch_matches_sequential_model(spark, request, which):
     want = note_model(files, reqs[reqs.op == "create"])
     got = {r.seq: ("ok", r.path) for r in mutation_jobs.create_notes(spark, data_dir).collect()}
     assert got == want
+
+
+def test_written_shelves_and_files_follow_all_requests(spark, tmp_path):
+    # made-up shelves, files and requests for the test
+    made = dt.datetime(2026, 1, 1)
+    spark.createDataFrame([(n, f"{BASE}/{n}", made) for n in ("a", "kept", "gone", "x", "y")], "name string, root string, created_at timestamp").write.parquet(f"{tmp_path}/shelf_dirs.parquet")
+    files_df(spark, [(f"{BASE}/{p}", p.encode()) for p in ("a/1.md", "a/sub/2.md", "kept/3.md", "gone/4.md", "x/5.md", "y/6.md")]).write.parquet(f"{tmp_path}/note_files.parquet")
+    requests = [
+        ("rename", "a", "b"), ("rename", "b", "c"),  # a chain
+        ("create", "new", None), ("delete", "new", None),  # made and dropped again
+        ("ensure", "kept", None), ("ensure", "fresh", None),
+        ("delete", "gone", None), ("create", "gone", None),  # back, but empty
+        ("rename", "x", "t"), ("rename", "y", "x"), ("rename", "t", "y"),  # two names swapped
+    ]
+    spark.createDataFrame([(i, made, *r) for i, r in enumerate(requests)], "seq long, requested_at timestamp, op string, name string, new_name string").write.parquet(f"{tmp_path}/shelf_requests.parquet")
+    assert shelf_jobs.apply_shelf_requests(spark, str(tmp_path), out_dir=f"{tmp_path}/out").count() == len(requests)
+    shelves = sorted((r.name, r.root, r.created_at) for r in spark.read.parquet(f"{tmp_path}/out/shelves").collect())
+    assert shelves == [(n, f"{BASE}/{n}", t) for n, t in (("c", made), ("fresh", None), ("gone", None), ("kept", made), ("x", made), ("y", made))]
+    moved = {(r.path, r.shelf, bytes(r.content).decode()) for r in spark.read.parquet(f"{tmp_path}/out/note_files").collect()}
+    assert moved == {
+        (f"{BASE}/c/1.md", "c", "a/1.md"), (f"{BASE}/c/sub/2.md", "c", "a/sub/2.md"), (f"{BASE}/kept/3.md", "kept", "kept/3.md"),
+        (f"{BASE}/y/5.md", "y", "x/5.md"), (f"{BASE}/x/6.md", "x", "y/6.md"),
+    }
+
+
+def test_change_events_carry_the_text(spark, small_dir, tmp_path):
+    mutation_jobs.apply_note_requests(spark, small_dir, out_dir=str(tmp_path))
+    before = {r.path for r in spark.read.parquet(f"{small_dir}/note_files.parquet").select("path").collect()}
+    after = {r.path: r.content for r in spark.read.parquet(f"{tmp_path}/notes").collect()}
+    events = spark.read.parquet(f"{tmp_path}/changes").collect()
+    assert {e.kind for e in events} == {"create", "modify", "remove"}
+    for e in events:
+        assert e.kind == ("remove" if e.path not in after else "modify" if e.path in before else "create")
+        assert e.content == after.get(e.path) and e.ts is not None and e.seq is not None
