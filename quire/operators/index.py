@@ -18,15 +18,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quire.functions.text import tokens
+from quire.functions.text import shelf_of_path, shelf_root, tokens
+from quire.session import new_work_dir
 
 COLUMNS = ("title", "content")
 DEFAULT_TERM_BUCKETS = 64
-MIN_TERM_BUCKETS, MAX_TERM_BUCKETS = 8, 8192
+MIN_TERM_BUCKETS, MAX_TERM_BUCKETS = 8, 8192  # more folders than that slow every listing; larger buckets have several files
 BYTES_PER_BUCKET = 256 << 20
 
 
@@ -36,10 +36,7 @@ def choose_buckets(notes: DataFrame, bytes_per_bucket: int = BYTES_PER_BUCKET) -
     Uses the optimizer's size estimate of the notes plan (no job runs);
     rounded up to a power of two, between 8 and 8192.
     """
-    try:
-        size = int(str(notes._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return DEFAULT_TERM_BUCKETS
+    size = int(str(notes._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     want = max(MIN_TERM_BUCKETS, min(MAX_TERM_BUCKETS, -(-size // bytes_per_bucket)))
     return 1 << (want - 1).bit_length()
 
@@ -160,24 +157,22 @@ class SearchIndex:
         over the data is needed.
 
         When the index was just built, the per-(note, term) aggregate is
-        kept (memory, spilling to disk) for the duration of this call, so
-        postings and term statistics tokenise the notes once; shelf totals
-        are summed from the written note lengths.
+        written to the shared work folder first, so postings and term
+        statistics tokenise the notes once and lost executors cost nothing;
+        shelf totals are summed from the written note lengths.
         """
         buckets = buckets or self.buckets
         spark = self.doc_stats.sparkSession
         spark.createDataFrame([(buckets,)], "term_buckets int").write.mode("overwrite").parquet(f"{folder}/meta")
         nt = self.note_terms
         if nt is not None:
-            nt = nt.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            p = self.postings if nt is None else postings_from_note_terms(nt)
-            ts = self.term_stats if nt is None else term_stats_from_note_terms(nt)
-            write_postings(p, f"{folder}/postings", buckets)
-            ts.write.mode("overwrite").parquet(f"{folder}/term_stats")
-        finally:
-            if nt is not None:
-                nt.unpersist()
+            terms = f"{new_work_dir(spark, 'note_terms')}/rows"
+            nt.write.parquet(terms)
+            nt = spark.read.parquet(terms)
+        p = self.postings if nt is None else postings_from_note_terms(nt)
+        ts = self.term_stats if nt is None else term_stats_from_note_terms(nt)
+        write_postings(p, f"{folder}/postings", buckets)
+        ts.write.mode("overwrite").parquet(f"{folder}/term_stats")
         self.doc_stats.write.mode("overwrite").parquet(f"{folder}/doc_stats")
         written = spark.read.parquet(f"{folder}/doc_stats")
         corpus_stats_from_doc_stats(written).write.mode("overwrite").parquet(f"{folder}/corpus_stats")
@@ -230,20 +225,28 @@ def _bucket_values(spark, terms: list[str], buckets: int) -> list[int]:
     return [r[0] for r in df.select(term_bucket("term", buckets)).collect()]
 
 
-def changed_notes(before: DataFrame, after: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Old and new versions of the notes that differ between two snapshots.
+TEXT_COLUMNS = ("shelf", "title", "content")
+
+
+def touched_notes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The notes that differ between two snapshots, old (``b_``) and new (``a_``) values side by side.
 
     A path is touched when it appears on one side only or its shelf, title
-    or content differs. Returns (old rows, new rows) of touched paths only.
+    or content differs.
     """
-    cols = ("shelf", "title", "content")
+    cols = TEXT_COLUMNS
     b = before.select("path", *[F.col(c).alias(f"b_{c}") for c in cols], F.lit(True).alias("b_in"))
     a = after.select("path", *[F.col(c).alias(f"a_{c}") for c in cols], F.lit(True).alias("a_in"))
     j = b.join(a, "path", "full_outer")
     same = F.col("b_in").isNotNull() & F.col("a_in").isNotNull()
     for c in cols:
         same = same & F.col(f"b_{c}").eqNullSafe(F.col(f"a_{c}"))
-    touched = j.where(~same)
+    return j.where(~same)
+
+
+def old_and_new(touched: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The old and the new rows of touched notes."""
+    cols = TEXT_COLUMNS
     old = touched.where(F.col("b_in").isNotNull()).select("path", *[F.col(f"b_{c}").alias(c) for c in cols])
     new = touched.where(F.col("a_in").isNotNull()).select("path", *[F.col(f"a_{c}").alias(c) for c in cols])
     return old, new
@@ -251,8 +254,11 @@ def changed_notes(before: DataFrame, after: DataFrame) -> tuple[DataFrame, DataF
 
 def term_stats_delta(old: DataFrame, new: DataFrame) -> DataFrame:
     """Per (shelf, term): change of df_any, df_title, df_content and cf from old to new rows."""
-    def signed(df: DataFrame, sign: int) -> DataFrame:
-        nt = note_terms(df)
+    return term_stats_delta_from_note_terms(note_terms(old), note_terms(new))
+
+
+def term_stats_delta_from_note_terms(old: DataFrame, new: DataFrame) -> DataFrame:
+    def signed(nt: DataFrame, sign: int) -> DataFrame:
         return nt.select(
             "shelf",
             "term",
@@ -311,18 +317,51 @@ class IndexDelta:
 
 def index_delta(old: DataFrame, new: DataFrame) -> IndexDelta:
     """The delta between the old and new versions of the touched notes."""
-    shelf_delta = (
-        doc_stats(old).select("shelf", F.lit(-1).alias("dn"), (-F.col("dl")).alias("dt"))
-        .unionByName(doc_stats(new).select("shelf", F.lit(1).alias("dn"), F.col("dl").alias("dt")))
-        .groupBy("shelf")
-        .agg(F.sum("dn").cast("long").alias("dn"), F.sum("dt").cast("long").alias("dt"))
-    )
     return IndexDelta(
         touched=old.select("path").unionByName(new.select("path")).distinct(),
         postings=postings(new),
         doc_stats=doc_stats(new),
         term_stats=term_stats_delta(old, new),
-        corpus_stats=shelf_delta,
+        corpus_stats=corpus_stats_delta(doc_stats(old), doc_stats(new)),
+    )
+
+
+def corpus_stats_delta(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per shelf: change of the note count and token total, from old to new note lengths."""
+    return (
+        old.select("shelf", F.lit(-1).alias("dn"), (-F.col("dl")).alias("dt"))
+        .unionByName(new.select("shelf", F.lit(1).alias("dn"), F.col("dl").alias("dt")))
+        .groupBy("shelf")
+        .agg(F.sum("dn").cast("long").alias("dn"), F.sum("dt").cast("long").alias("dt"))
+    )
+
+
+def shelf_moves_delta(index: SearchIndex, moves: DataFrame, base: str) -> IndexDelta:
+    """The delta that renamed and deleted shelves cause, from the stored postings alone.
+
+    ``moves``: a row per shelf that changed, with its old ``name`` and the name
+    ``now`` (null: deleted). No text is read: a moved note keeps its terms and
+    positions under its new path.
+    """
+    below_shelf = F.expr(f"substring(path, length(name) + {len(base.rstrip('/')) + 2})")
+
+    def sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        old = rows.withColumn("name", shelf_of_path("path", base)).join(moves.select("name", "now"), "name")
+        new = old.where(F.col("now").isNotNull()).withColumns({"path": F.concat(shelf_root(base, "now"), below_shelf), "shelf": F.col("now")})
+        return old.select(*rows.columns), new.select(*rows.columns)
+
+    def terms(p: DataFrame) -> DataFrame:
+        in_column = lambda c: F.sum(F.when(F.col("col") == c, F.col("tf")).otherwise(0))
+        return p.groupBy("shelf", "path", "term").agg(in_column("title").alias("tf_title"), in_column("content").alias("tf_content"))
+
+    old_postings, new_postings = sides(index.postings)
+    old_lengths, new_lengths = sides(index.doc_stats)
+    return IndexDelta(
+        touched=old_lengths.select("path").unionByName(new_lengths.select("path")).distinct(),
+        postings=new_postings,
+        doc_stats=new_lengths,
+        term_stats=term_stats_delta_from_note_terms(terms(old_postings), terms(new_postings)),
+        corpus_stats=corpus_stats_delta(old_lengths, new_lengths),
     )
 
 
@@ -336,12 +375,8 @@ def write_index_delta(before: DataFrame, after: DataFrame, folder: str,
     """
     spark = before.sparkSession
     buckets = buckets or choose_buckets(before)
-    old, new = changed_notes(before, after)
-    old.write.mode("overwrite").parquet(f"{folder}/old_notes")
-    new.write.mode("overwrite").parquet(f"{folder}/new_notes")
-    index_delta(spark.read.parquet(f"{folder}/old_notes"), spark.read.parquet(f"{folder}/new_notes")).write(
-        folder, buckets
-    )
+    touched_notes(before, after).write.mode("overwrite").parquet(f"{folder}/touched_notes")
+    index_delta(*old_and_new(spark.read.parquet(f"{folder}/touched_notes"))).write(folder, buckets)
     return load_index_delta(spark, folder)
 
 

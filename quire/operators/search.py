@@ -30,7 +30,6 @@ K1 = 1.2
 B = 0.75
 MIN_IDF = 1e-6
 DEFAULT_LIMIT = 50
-TOP_K_SALT = 16
 
 
 # ---------------------------------------------------------------- requests
@@ -368,10 +367,11 @@ def top_k(scored: DataFrame, group: str, k: Column, order: list[Column], salt_by
     """Rows with place 1..k per group, by ``order``; two-stage and salted.
 
     Stage one keeps the best k rows within (group, salt) slices, so a group
-    with millions of rows is cut down by many tasks; stage two ranks the
-    at most ``TOP_K_SALT``·k survivors of each group.
+    with millions of rows is cut down by as many tasks as a shuffle has; stage
+    two ranks the at most k survivors of each slice.
     """
-    salted = scored.withColumn("_salt", F.pmod(F.xxhash64(F.col(salt_by)), F.lit(TOP_K_SALT)))
+    slices = int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = scored.withColumn("_salt", F.pmod(F.xxhash64(F.col(salt_by)), F.lit(slices)))
     w1 = Window.partitionBy(group, "_salt").orderBy(*order)
     stage1 = salted.withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= k)
     w2 = Window.partitionBy(group).orderBy(*order)

@@ -39,18 +39,20 @@ def suggest(notes: DataFrame, requests: DataFrame) -> DataFrame:
         ascii_fold(F.coalesce(F.col("query"), F.lit(""))).alias("p"),
         F.coalesce(F.col("result_limit"), F.lit(DEFAULT_SUGGESTIONS)).alias("k"),
     ).where(F.col("k") > 0)
-    req = req.withColumn("lead", F.regexp_extract("p", r"^[^%_]*", 0)).withColumn("lead_len", F.length("lead"))
+    # Requests for the same prefix are answered once, with the most titles that any of them wants
+    asked = req.groupBy("shelf", "p").agg(F.max("k").alias("most")).withColumn("prompt", F.to_json(F.struct("shelf", "p")))
+    asked = asked.withColumn("lead", F.regexp_extract("p", r"^[^%_]*", 0)).withColumn("lead_len", F.length("lead"))
     titles = notes.where(F.col("title").isNotNull()).select("shelf", "title").distinct().withColumn(
         "ft", ascii_fold(F.col("title"))
     )
-    lengths = req.select("shelf", "lead_len").distinct()
+    lengths = asked.select("shelf", "lead_len").distinct()
     cut = (
         titles.join(lengths, "shelf")
         .where(F.length("ft") >= F.col("lead_len"))
         .withColumn("lead", F.expr("substring(ft, 1, lead_len)"))
     )
-    cand = req.join(cut, ["shelf", "lead_len", "lead"])
+    cand = asked.join(cut, ["shelf", "lead_len", "lead"])
     pattern = F.concat(F.regexp_replace("p", LIKE_ESCAPE, LIKE_ESCAPE + LIKE_ESCAPE), F.lit("%"))
     hit = cand.withColumn("pattern", pattern).where(F.expr(f"ft LIKE pattern ESCAPE '{LIKE_ESCAPE}'"))
-    best = top_k(hit, "query_id", F.col("k"), [F.col("title")], salt_by="title")
-    return best.select("query_id", "title", "place")
+    best = top_k(hit, "prompt", F.col("most"), [F.col("title")], salt_by="title").select("shelf", "p", "title", "place")
+    return req.join(best, ["shelf", "p"]).where(F.col("place") <= F.col("k")).select("query_id", "title", "place")

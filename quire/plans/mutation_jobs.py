@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quire.functions.text import is_markdown_name
 from quire.operators.note_requests import apply_requests, resulting_notes, results
+from quire.plans.shelf_jobs import apply_shelf_requests
 from quire.session import new_work_dir
 from quire.sources.files import DEFAULT_SHELVES_BASE
 from quire.sources.tables import read_table
@@ -94,3 +96,20 @@ def apply_note_requests(spark: SparkSession, data_dir: str, out_dir: str | None
     res, _ = _run(spark, data_dir, ("create", "update", "delete"), "apply_note_requests", out_dir, base,
                   events=True)
     return res.select("seq", "status", F.when(F.col("status").isin("ok", "no_changes"), F.col("path")).alias("path"))
+
+
+def apply_all_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                       base: str = DEFAULT_SHELVES_BASE) -> DataFrame:
+    """Apply the shelf requests, then the note requests, and return the notes that are left.
+
+    Note requests for shelves that no longer exist do nothing. Statuses, the
+    shelves table and the change events are written below ``out_dir``.
+    """
+    folder = out_dir or new_work_dir(spark, "apply_all_requests")
+    apply_shelf_requests(spark, data_dir, f"{folder}/shelf_requests", base)
+    files = spark.read.parquet(f"{folder}/shelf_requests/note_files")
+    shelves = spark.read.parquet(f"{folder}/shelf_requests/shelves").select(F.col("name").alias("shelf"))
+    req = read_table(spark, data_dir, "note_requests").join(shelves, "shelf", "left_semi")
+    _persist(spark, files, req, apply_requests(files, req, base), "apply_all_requests", folder, base, events=True)
+    notes = spark.read.parquet(f"{folder}/notes").where(is_markdown_name("path") & F.col("content").isNotNull())
+    return notes.select("path", "shelf", "title", "content")

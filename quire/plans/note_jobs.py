@@ -22,6 +22,7 @@ from quire.session import new_work_dir
 from quire.sources.files import DEFAULT_SHELVES_BASE, classify_files, note_files_as_notes
 from quire.sources.notes import clean_notes, latest_notes
 from quire.sources.tables import read_table
+from quire.sources.versions import publish
 
 # Time stamped on rows the jobs create or replace, unless given.
 DEFAULT_AS_OF = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
@@ -41,9 +42,8 @@ def _as_of(as_of: dt.datetime | None):
 
 
 def _write_notes(spark: SparkSession, df: DataFrame, job: str, out_dir: str | None) -> DataFrame:
-    out = out_dir or new_work_dir(spark, job)
-    df.write.mode("overwrite").parquet(f"{out}/notes")
-    return spark.read.parquet(f"{out}/notes")
+    """Publish a new version of the notes table below ``notes``; readers keep the old one until it is whole."""
+    return publish(df, f"{out_dir or new_work_dir(spark, job)}/notes")
 
 
 def load_notes_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -111,8 +111,11 @@ def exists_by_path(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.join(held, "path", "left").select("path", F.coalesce("hit", F.lit(False)).alias("indexed"))
 
 
-def _file_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def _file_lookup(spark: SparkSession, data_dir: str, paths: DataFrame | None = None) -> DataFrame:
+    """Every file's text and whether it can be read; with ``paths`` only of the files they name."""
     files = read_table(spark, data_dir, "note_files")
+    if paths is not None:
+        files = files.join(paths.select("path").distinct(), "path", "left_semi")
     ok = X.is_valid_utf8("content")
     return files.select(
         "path",
@@ -134,7 +137,7 @@ def get_note(spark: SparkSession, data_dir: str, base: str = DEFAULT_SHELVES_BAS
     """Fetch by title the notes update and delete requests address."""
     req = read_table(spark, data_dir, "note_requests").where(F.col("op").isin("update", "delete"))
     req = req.select("seq", X.note_path(base, "shelf", "title").alias("path"))
-    j = req.join(_file_lookup(spark, data_dir), "path", "left")
+    j = req.join(_file_lookup(spark, data_dir, req), "path", "left")
     status = _status()
     return j.select("seq", "path", status.alias("status"), F.when(status == "ok", F.col("text")).alias("content"))
 
@@ -159,7 +162,7 @@ def no_change_filter(spark: SparkSession, data_dir: str, base: str = DEFAULT_SHE
         (F.col("op") == "update") & F.col("content").isNotNull()
     )
     req = req.select("seq", "content", X.note_path(base, "shelf", "title").alias("path"))
-    j = req.join(_file_lookup(spark, data_dir), "path", "left")
+    j = req.join(_file_lookup(spark, data_dir, req), "path", "left")
     same = F.col("exists").isNotNull() & F.col("readable") & (F.col("text") == F.col("content"))
     return j.select("seq", (~F.coalesce(same, F.lit(False))).alias("changed"))
 

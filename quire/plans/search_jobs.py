@@ -18,6 +18,7 @@ from quire.operators.highlight import highlight_titles as mark_titles
 from quire.operators.highlight import content_snippets
 from quire.operators.suggest import suggest as suggest_titles_op
 from quire.operators.index import build_index, load_index
+from quire.plans.index_jobs import build_search_index
 from quire.session import new_work_dir
 from quire.sources.notes import latest_notes
 from quire.sources.tables import read_table
@@ -205,6 +206,28 @@ def search_batch_indexed(spark: SparkSession, data_dir: str, out_dir: str | None
     return search_batch_on_index(spark, data_dir, folder)
 
 
+def answer_on_index(spark: SparkSession, index_dir: str, shelf: str, query: str, scope: str | None = None,
+                    limit: int = S.DEFAULT_LIMIT, offset: int = 0) -> DataFrame:
+    """Answer one search from an index that ``build_search_index`` stored: place, path, title, content, rank.
+
+    Only the postings of the query's words are read, and of the notes' text the
+    files that may hold the page's paths: the texts are stored in path order.
+    """
+    log = spark.createDataFrame([(0, "search", shelf, query, scope, limit, offset)], "query_id long, kind string, shelf string, query string, scope string, result_limit int, result_offset int")
+    pages = S.ranked_pages(S.parse_requests(log), load_index(spark, index_dir))
+    page = spark.createDataFrame(pages.collect(), pages.schema)  # at most ``limit`` rows
+    texts = spark.read.parquet(f"{index_dir}/notes").join(F.broadcast(page), "path")
+    ends = page.agg(F.min("path"), F.max("path")).first()
+    return texts.where(F.col("path").between(*map(F.lit, ends))).select("place", "path", "title", "content", "rank")
+
+
+def search_basic_on_index(spark: SparkSession, data_dir: str, out_dir: str | None = None, shelf: str = "inbox", query: str = "See md") -> DataFrame:
+    """Store the notes' index, then answer one search from what is stored."""
+    folder = out_dir or new_work_dir(spark, "search_index")
+    build_search_index(spark, data_dir, folder)
+    return answer_on_index(spark, folder, shelf, query)
+
+
 def search_one_on_index(spark: SparkSession, data_dir: str, index_dir: str, query_id: int) -> DataFrame:
     """One search request answered from a stored index, text included."""
     index = load_index(spark, index_dir)

@@ -11,12 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions.text import shelf_of_path, shelf_root
+from quire.operators import index as I
 from quire.operators.shelf_requests import apply_shelf_requests as replay
 from quire.session import checkpoint_root, new_work_dir
 from quire.sources.files import DEFAULT_SHELVES_BASE
+from quire.sources.notes import clean_notes
 from quire.sources.tables import read_table
 
 
+SHELF_OPS = ("create", "open", "ensure", "rename", "delete")
+
+
 def _replay(spark: SparkSession, data_dir: str, ops: tuple[str, ...], base: str) -> DataFrame:
     checkpoint_root(spark)
     shelves = read_table(spark, data_dir, "shelf_dirs")
@@ -25,6 +30,12 @@ def _replay(spark: SparkSession, data_dir: str, ops: tuple[str, ...], base: str)
     return replay(shelves, req, files, base)
 
 
+def moved_shelves(replayed: DataFrame) -> DataFrame:
+    """(name, now) of every shelf that a replayed batch renamed or deleted (``now`` null)."""
+    changed = (F.col("rtype") == "state") & F.col("origin").isNotNull() & ~F.col("shelf").eqNullSafe(F.col("origin"))
+    return replayed.where(changed).select(F.col("origin").alias("name"), F.col("shelf").alias("now"))
+
+
 def _write_state(spark, data_dir, results: DataFrame, job: str, out_dir: str | None, base: str) -> DataFrame:
     """Persist the outcome: the shelves table and the note files as the batch leaves them.
 
@@ -35,9 +46,7 @@ def _write_state(spark, data_dir, results: DataFrame, job: str, out_dir: str | N
     results.write.mode("overwrite").parquet(f"{folder}/results")
     done = spark.read.parquet(f"{folder}/results")
     state = done.where(F.col("rtype") == "state")
-    changed = state.where(F.col("origin").isNotNull() & ~F.col("shelf").eqNullSafe(F.col("origin"))).select(
-        F.col("origin").alias("name"), F.col("shelf").alias("now"), F.lit(True).alias("changed")
-    )
+    changed = moved_shelves(done).withColumn("changed", F.lit(True))
     stays = F.col("changed").isNull() | F.col("now").isNotNull()
     old = read_table(spark, data_dir, "shelf_dirs").join(changed, "name", "left").where(stays)
     made = state.where(F.col("origin").isNull()).select(
@@ -59,11 +68,29 @@ def _write_state(spark, data_dir, results: DataFrame, job: str, out_dir: str | N
 def apply_shelf_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          base: str = DEFAULT_SHELVES_BASE) -> DataFrame:
     """Apply a mixed batch of shelf requests in order."""
-    res = _write_state(spark, data_dir, _replay(spark, data_dir, ("create", "open", "ensure", "rename", "delete"), base),
+    res = _write_state(spark, data_dir, _replay(spark, data_dir, SHELF_OPS, base),
                        "apply_shelf_requests", out_dir, base)
     return res.select("seq", "status", F.when(F.col("status").isin("ok", "created"), F.col("shelf")).alias("shelf"))
 
 
+def reindex_changed_shelves(spark: SparkSession, data_dir: str, index_dir: str | None = None, out_dir: str | None = None,
+                            base: str = DEFAULT_SHELVES_BASE) -> DataFrame:
+    """Bring a stored index in line with the shelf requests; returns its postings afterwards.
+
+    Renamed shelves' notes are found under their new paths, those of deleted
+    shelves no longer. Only the delta of the touched notes is written, below
+    ``out_dir``. Without ``index_dir`` the notes are indexed first.
+    """
+    folder = out_dir or new_work_dir(spark, "reindex_shelves")
+    if index_dir is None:
+        index_dir = f"{folder}/index"
+        I.build_index(clean_notes(read_table(spark, data_dir, "indexed_notes"))).write(index_dir)
+    _replay(spark, data_dir, SHELF_OPS, base).write.mode("overwrite").parquet(f"{folder}/results")
+    index = I.load_index(spark, index_dir)
+    I.shelf_moves_delta(index, moved_shelves(spark.read.parquet(f"{folder}/results")), base).write(f"{folder}/delta", index.buckets)
+    return I.apply_delta(index, I.load_index_delta(spark, f"{folder}/delta")).postings.select("shelf", "path", "col", "term", "tf", "positions")
+
+
 def create_shelves(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                    base: str = DEFAULT_SHELVES_BASE) -> DataFrame:
     """Create shelves in order, rejecting invalid or taken names."""

@@ -5,7 +5,7 @@ conflicting values). Every job that reads notes resolves repeats the same
 way: the row with the latest ``updated_at`` (null counts oldest), then the
 greatest ``id``, then the greatest content in binary order.
 
-The choice is a ``max_by`` aggregation keyed by path, so Spark combines
+The choice is a ``max`` aggregation keyed by path, so Spark combines
 rows map-side before the shuffle and a path with many repeats never lands
 whole in one task.
 """
@@ -27,12 +27,8 @@ def latest_notes(indexed: DataFrame, *, earliest_created: bool = False) -> DataF
     non-null ``created_at`` over all rows of the path (when the note was
     first written), otherwise the kept row's own value.
     """
-    order = F.struct(
-        F.col("updated_at"), F.col("id"), F.col("content"), F.col("title"), F.col("shelf"),
-        F.col("created_at"),
-    )
-    row = F.struct(*[F.col(c) for c in NOTE_COLUMNS if c != "path"])
-    aggs = [F.max_by(row, order).alias("kept")]
+    # The greatest row in this order of columns is the kept one, so its text travels once
+    aggs = [F.max(F.struct("updated_at", "id", "content", "title", "shelf", "created_at")).alias("kept")]
     if earliest_created:
         aggs.append(F.min("created_at").alias("first_created"))
     out = indexed.groupBy("path").agg(*aggs).select("path", "kept.*", *(["first_created"] if earliest_created else []))
