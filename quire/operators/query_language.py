@@ -1,303 +1,257 @@
-"""The full search query language, evaluated for many requests at once.
+"""The full search query language, answered for many requests at once.
 
-Grammar (precedence from loosest to tightest)::
+From loosest to tightest::
 
-    query    := or
-    or       := and ('OR' and)*
+    query    := and ('OR' and)*
     and      := not ('AND' not)*
-    not      := implicit ('NOT' implicit)*         binary: left minus right
-    implicit := primary primary*                   juxtaposition is AND
-    primary  := '(' or ')' | ('title'|'content') ':' primary
-              | 'NEAR' '(' phrase+ [',' k] ')' | ['^'] phrase ['*']
-    phrase   := '"' text '"' | word
-
-Each distinct query string is parsed once (a small Python helper over a
-pandas batch) into a node table: leaves carry their text, kind (term,
-phrase, prefix, initial, near), column and NEAR distance; inner nodes carry
-AND/OR/NOT. Leaves of all requests are matched together by the word-search
-operators (one pseudo-request per leaf); the trees are then evaluated level
-by level with joins and aggregations, so the number of Spark stages depends
-on the deepest nesting, not on the number of requests.
+    not      := adjacent ('NOT' adjacent)*        left without right
+    adjacent := [column ':'] '(' query ')' | part part*        parts side by side must all hold
+    part     := [column ':'] (['^'] phrase | 'NEAR' '(' phrase+ [',' k] ')')
+    phrase   := (word | '"' text '"') ['*']
+
+A phrase's tokens stand side by side in one column; ``*`` makes its last token
+a prefix, ``^`` demands that it begins the column. In NEAR one column holds all
+phrases with at most k tokens between the end of any and the start of the last.
+Column filters and the request's own scope only narrow each other. A blank
+query finds nothing, and one that breaks these rules is reported as an error.
+
+Python reads each distinct query once. What it yields are phrases, and Spark
+finds the places of all requests' phrases together: every token of a phrase
+votes for the place where the phrase would begin, and places with all votes
+count. Which notes a query holds for is then decided per note from the parts
+that it has, so the number of stages depends neither on the requests nor on how
+deep they are nested.
 """
 
 from __future__ import annotations
 
 import re
+import unicodedata
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quire.functions.text import tokens
 from quire.operators import search as S
+from quire.operators.index import SearchIndex, token_occurrences
 from quire.session import checkpoint_root, ship_package_code
 
 ship_package_code()
 
-NODE = T.StructType(
-    [
-        T.StructField("node", T.IntegerType()),
-        T.StructField("parent", T.IntegerType()),
-        T.StructField("role", T.StringType()),     # 'pos' or 'neg' (right side of NOT)
-        T.StructField("op", T.StringType()),       # AND, OR, NOT, LEAF
-        T.StructField("kind", T.StringType()),     # term, phrase, prefix, initial, near (leaves)
-        T.StructField("col", T.StringType()),      # title, content or null
-        T.StructField("text", T.StringType()),     # leaf text (NEAR: phrases joined by spaces)
-        T.StructField("near", T.IntegerType()),
-        T.StructField("height", T.IntegerType()),
-        T.StructField("negated", T.BooleanType()),  # under the right side of some NOT
-    ]
-)
-NEAR_DEFAULT = 10
 COLUMNS = ("title", "content")
-# Column of leaves under filters that rule each other out, as in title:(content:word).
-NO_COLUMN = "none"
-_LEX = re.compile(r'\s+|"[^"]*"?|[():,*^]|[^\s():,*^"]+')
+OPERATORS = ("OR", "AND", "NOT")  # loosest first
+NEAR_DISTANCE = 10
+SAME_RANK_DECIMALS = 12
+_SPACE = r"[\x00-\x20\x7F]*"
+_SYMBOL = re.compile(_SPACE + r'("(?:[^"]|"")*"|[():,*^]|[A-Za-z0-9_\x80-\U0010FFFF]+)')
 
+PHRASE = "struct<text:string,prefix:boolean,initial:boolean>"
+PARSED = f"error string, parts array<struct<columns:array<string>,near:int,negated:boolean,phrases:array<{PHRASE}>>>"
 
-def _lex(q: str) -> list[str]:
-    return [t for t in _LEX.findall(q or "") if not t.isspace()]
 
+class Malformed(ValueError):
+    """A query that breaks the rules of the language."""
 
-class _Parser:
-    def __init__(self, q: str):
-        self.t = _lex(q)
-        self.i = 0
 
-    def peek(self, k: int = 0):
-        j = self.i + k
-        return self.t[j] if j < len(self.t) else None
+def symbols(query: str) -> list[str]:
+    """Quoted texts, words and marks of a query."""
+    found, at = [], 0
+    end = len(re.sub(_SPACE + r"\Z", "", query))
+    while at < end:
+        symbol = _SYMBOL.match(query, at)
+        if not symbol:
+            raise Malformed(f"unexpected {query[at:].strip()[:1]!r}")
+        found.append(symbol[1])
+        at = symbol.end()
+    return found
 
-    def take(self):
-        tok = self.peek()
-        self.i += 1
-        return tok
 
-    def parse(self):
-        node = self.or_()
-        while self.peek() is not None:  # stray tokens (e.g. an unmatched ')') are skipped
-            self.take()
-            more = self.or_()
-            if more is not None:
-                node = more if node is None else ("AND", [node, more])
-        return node
-
-    def or_(self):
-        parts = [self.and_()]
-        while self.peek() == "OR":
-            self.take()
-            parts.append(self.and_())
-        parts = [p for p in parts if p is not None]
-        return None if not parts else parts[0] if len(parts) == 1 else ("OR", parts)
+def has_token(text: str) -> bool:
+    return any(unicodedata.category(c)[0] in "LN" or unicodedata.category(c) == "Co" for c in text)
 
-    def and_(self):
-        parts = [self.not_()]
-        while self.peek() == "AND":
-            self.take()
-            parts.append(self.not_())
-        parts = [p for p in parts if p is not None]
-        return None if not parts else parts[0] if len(parts) == 1 else ("AND", parts)
 
-    def not_(self):
-        node = self.implicit()
-        while self.peek() == "NOT":
-            self.take()
-            right = self.implicit()
-            if node is not None and right is not None:
-                node = ("NOT", [node, right])
-        return node
-
-    def implicit(self):
-        parts = []
-        while self.peek() is not None and self.peek() not in ("AND", "OR", "NOT", ")"):
-            p = self.primary()
-            if p is not None:
-                parts.append(p)
-        return None if not parts else parts[0] if len(parts) == 1 else ("AND", parts)
-
-    def primary(self):
-        tok = self.take()
-        if tok == "(":
-            node = self.or_()
-            if self.peek() == ")":
-                self.take()
-            return node
-        if tok in COLUMNS and self.peek() == ":":
+class Query:
+    """A query's tree and its parts.
+
+    ``tree`` is a part's number or (operator, [trees]), null for a blank query;
+    ``parts`` are (columns, near, negated, phrases) with phrases (text, prefix, initial).
+    """
+
+    def __init__(self, query: str | None):
+        self.left, self.parts = symbols(query or "")[::-1], []
+        self.tree = self.operation(0, COLUMNS, False) if self.left else None
+        if self.left:
+            raise Malformed(f"no operator before {self.left[-1]!r}")
+
+    def next(self, place: int = 0) -> str | None:
+        return self.left[-1 - place] if place < len(self.left) else None
+
+    def take(self, wanted: str | None = None) -> str:
+        if not self.left or wanted not in (None, self.left[-1]):
+            raise Malformed(f"{wanted or 'a word'} is missing")
+        return self.left.pop()
+
+    def operation(self, level: int, columns: tuple, negated: bool):
+        if level == len(OPERATORS):
+            return self.adjacent(columns, negated)
+        sides = [self.operation(level + 1, columns, negated)]
+        while self.next() == OPERATORS[level]:
             self.take()
-            node = self.primary() if self.peek() not in (None, ")") else None
-            return None if node is None else ("COL", [tok, node])
-        if tok == "NEAR" and self.peek() == "(":
+            sides.append(self.operation(level + 1, columns, negated or OPERATORS[level] == "NOT"))
+        return sides[0] if len(sides) == 1 else (OPERATORS[level], sides)
+
+    def filtered(self, columns: tuple) -> tuple:
+        if self.next(1) != ":":
+            return columns
+        if (name := self.take()) not in COLUMNS:
+            raise Malformed(f"no column {name!r}")
+        self.take(":")
+        return tuple(c for c in columns if c == name)
+
+    def adjacent(self, columns: tuple, negated: bool):
+        own = self.filtered(columns)
+        if self.next() == "(":
             self.take()
-            words, k = [], NEAR_DEFAULT
-            while self.peek() not in (None, ")"):
-                w = self.take()
-                if w == "," and self.peek() is not None and self.peek().isdigit():
-                    k = int(self.take())
-                elif w not in (",", "*", "^", ":"):
-                    words.append(w.strip('"'))
-            if self.peek() == ")":
+            inner = self.operation(0, own, negated)
+            self.take(")")
+            return inner
+        found = [self.part(own, negated)]
+        while self.next() not in (None, "(", ")", *OPERATORS):
+            own = self.filtered(columns)
+            found.append(self.part(own, negated))
+        worded = [n for n in found if self.parts[n][3]] or found[:1]  # parts without any token don't count beside others
+        return worded[0] if len(worded) == 1 else ("AND", worded)
+
+    def part(self, columns: tuple, negated: bool) -> int:
+        near = None
+        if self.next() == "NEAR" and self.next(1) == "(":
+            self.take(), self.take()
+            near, phrases = NEAR_DISTANCE, [self.phrase()]
+            while self.next() not in (",", ")"):
+                phrases.append(self.phrase())
+            if self.next() == ",":
                 self.take()
-            return ("LEAF", ("near", " ".join(words), k)) if words else None
-        initial = False
-        if tok == "^":
-            initial = True
-            tok = self.take()
-            if tok is None:
-                return None
-        if tok in ("(", ")", ",", ":", "*", "^"):
-            return None
-        text = tok.strip('"')
-        prefix = False
-        if self.peek() == "*":
-            self.take()
-            prefix = True
-        kind = "initial" if initial else "prefix" if prefix else "phrase"
-        return ("LEAF", (kind, text, None))
-
-
-def parse_query(q: str) -> list[dict]:
-    """Flatten a query string into node rows (root is node 0)."""
-    tree = _Parser(q).parse()
-    rows: list[dict] = []
-
-    def walk(node, parent, role, col, negated=False):
-        op, payload = node
-        if op == "COL":
-            return walk(payload[1], parent, role, payload[0] if col in (None, payload[0]) else NO_COLUMN, negated)
-        nid = len(rows)
-        negated = negated or role == "neg"
-        row = {"node": nid, "parent": parent, "role": role, "op": op, "kind": None, "col": col,
-               "text": None, "near": None, "height": 0, "negated": negated}
-        rows.append(row)
-        if op == "LEAF":
-            kind, text, k = payload
-            row.update(kind=kind, text=text, near=k)
-            return 0
-        h = 0
-        for i, child in enumerate(payload):
-            r = "neg" if op == "NOT" and i == 1 else "pos"
-            h = max(h, walk(child, nid, r, col, negated) + 1)
-        row["height"] = h
-        return h
-
-    if tree is not None:
-        walk(tree, -1, "pos", None)
-    return rows
-
-
-@F.pandas_udf(T.ArrayType(NODE))
-def parse_queries(queries: pd.Series) -> pd.Series:
-    return queries.map(parse_query)
-
-
-def query_nodes(req: DataFrame) -> DataFrame:
-    """One row per node of every distinct (shelf, scope, query) request signature."""
-    sigs = req.select("qsig", "shelf", "scope", "query").dropDuplicates(["qsig"])
-    parsed = sigs.withColumn("nodes", parse_queries(F.coalesce(F.col("query"), F.lit(""))))
-    return parsed.select("qsig", "shelf", "scope", F.explode("nodes").alias("n")).select("qsig", "shelf", "scope", "n.*")
-
-
-def _leaf_matches(leaves: DataFrame, notes: DataFrame) -> DataFrame:
-    """(qsig, node, path) for every leaf, all leaves of one kind matched together."""
-    # filters narrow: a leaf outside the request's own scope matches nothing
-    in_scope = F.col("col").isNull() | ((F.col("col") != NO_COLUMN) & (F.col("col") == F.coalesce("scope", "col")))
-    leaves = leaves.where(in_scope).withColumn("qtokens", tokens("text")).where(F.size("qtokens") > 0)
-    leaves = leaves.withColumn("sig", F.to_json(F.struct("qsig", "node"))).withColumn(
-        "scope", F.coalesce("col", "scope")
-    ).withColumn("m", F.size(F.array_distinct("qtokens")))
-    keyed = leaves.select("sig", "qsig", "node")
-    # one postings aggregate (with positions) serves every leaf kind but prefixes
-    exact = leaves.where(F.col("kind") != "prefix")
-    needed = exact.select("shelf", F.explode(F.array_distinct("qtokens")).alias("term")).distinct()
-    nt = S.note_terms_for(notes, needed, positions=True)
-    single = F.size("qtokens") == 1
-    cols = ["sig", "shelf", "scope", "qtokens", "m"]
-    parts = [
-        S.match_first(leaves.where((F.col("kind") == "phrase") & single).select(*cols), notes, nt),
-        S.match_phrase(leaves.where((F.col("kind") == "phrase") & ~single).select(*cols), notes, nt),
-        S.match_prefix(leaves.where(F.col("kind") == "prefix").select(*cols), notes),
-        S.match_initial(leaves.where(F.col("kind") == "initial").select(*cols), notes, nt),
-        _near_matches(leaves.where(F.col("kind") == "near"), notes, nt),
-    ]
-    hits = parts[0]
-    for p in parts[1:]:
-        hits = hits.unionByName(p)
-    return hits.join(keyed, "sig").select("qsig", "node", "path").distinct()
-
-
-def _near_matches(near: DataFrame, notes: DataFrame, nt: DataFrame | None = None) -> DataFrame:
-    """NEAR leaves; each leaf's distance travels with it as data."""
-    g = S._per_column_groups(near.select("sig", "shelf", "scope", "qtokens", "m"), notes, nt)
-    g = g.join(near.select("sig", "near"), "sig")
-    ok = S._near_in(F.col("title_terms"), F.col("m"), F.col("near")) | S._near_in(
-        F.col("content_terms"), F.col("m"), F.col("near")
-    )
-    return g.where(ok).select("sig", "path")
-
-
-def evaluate(nodes: DataFrame, notes: DataFrame, max_height: int) -> DataFrame:
-    """(qsig, path) where the root of the request's tree holds."""
-    leaves = nodes.where(F.col("op") == "LEAF")
-    # each level reads the results of all lower levels: cut the lineage once per
-    # level (reliable checkpoint) so leaf matching runs a single time
-    results = _leaf_matches(leaves, notes).withColumn("height", F.lit(0)).checkpoint()
-    inner = nodes.where(F.col("op") != "LEAF")
-    edges = nodes.where(F.col("parent") >= 0).select("qsig", F.col("node").alias("child"), "parent", "role")
-    fan = edges.groupBy("qsig", "parent").agg(F.count("*").alias("n_children"), F.count_if(F.col("role") == "pos").alias("n_pos"))
-    for h in range(1, max_height + 1):
-        level = inner.where(F.col("height") == h).select("qsig", F.col("node").alias("parent"), "op")
-        got = (
-            results.select("qsig", F.col("node").alias("child"), "path")
-            .join(edges, ["qsig", "child"])
-            .join(level, ["qsig", "parent"])
-            .groupBy("qsig", "parent", "op", "path")
-            .agg(F.count_if(F.col("role") == "pos").alias("pos"), F.count_if(F.col("role") == "neg").alias("neg"))
-            .join(fan, ["qsig", "parent"])
-        )
-        holds = (
-            F.when(F.col("op") == "AND", F.col("pos") == F.col("n_pos"))
-            .when(F.col("op") == "OR", F.col("pos") > 0)
-            .when(F.col("op") == "NOT", (F.col("pos") > 0) & (F.col("neg") == 0))
-        )
-        results = results.unionByName(
-            got.where(holds).select("qsig", F.col("parent").alias("node"), "path", F.lit(h).alias("height"))
-        ).checkpoint()
-    return results.where(F.col("node") == 0).select("qsig", "path").distinct()
-
-
-def positive_tokens(nodes: DataFrame) -> DataFrame:
-    """Per request signature: folded tokens of the leaves not under the right side of a NOT."""
-    pos = nodes.where((F.col("op") == "LEAF") & ~F.col("negated"))
-    ordered = pos.select("qsig", "node", F.posexplode(tokens("text")).alias("i", "t")).groupBy("qsig").agg(
-        F.array_sort(F.collect_list(F.struct("node", "i", "t"))).alias("ordered")
-    )
-    return ordered.select("qsig", F.transform("ordered", lambda e: e["t"]).alias("qtokens"))
+                if not re.fullmatch("[0-9]{1,9}", distance := self.take()):
+                    raise Malformed(f"{distance!r} is no distance")
+                near = int(distance)
+            self.take(")")
+        else:
+            initial = self.next() == "^" and bool(self.take())
+            phrases = [self.phrase(initial)]
+        self.parts.append((list(columns), near, negated, [p for p in phrases if has_token(p[0])]))
+        return len(self.parts) - 1
+
+    def phrase(self, initial: bool = False) -> tuple[str, bool, bool]:
+        text = self.take()
+        if text in OPERATORS or text in tuple("():,*^"):
+            raise Malformed(f"a word is missing before {text!r}")
+        if text.startswith('"'):
+            text = text[1:-1].replace('""', '"')
+        return text, self.next() == "*" and bool(self.take()), initial
+
+
+@lru_cache(10_000)
+def tree_of(query: str):
+    return Query(query).tree
+
+
+def true_for(tree, held: set[int]) -> bool:
+    """Whether a query's tree holds for a note that has these parts."""
+    if isinstance(tree, int):
+        return tree in held
+    operator, sides = tree
+    if operator == "NOT":
+        return true_for(sides[0], held) and not any(true_for(s, held) for s in sides[1:])
+    return (all if operator == "AND" else any)(true_for(s, held) for s in sides)
+
+
+def _parsed(query: str | None) -> dict:
+    try:
+        return {"error": None, "parts": [{"columns": c, "near": k, "negated": n, "phrases": [dict(zip(("text", "prefix", "initial"), p, strict=True)) for p in ps]} for c, k, n, ps in Query(query).parts]}
+    except Malformed as error:
+        return {"error": str(error), "parts": []}
+    except RecursionError:
+        return {"error": "too many parentheses", "parts": []}
+
+
+def parse(requests: DataFrame) -> DataFrame:
+    """A row per distinct (shelf, scope, query): ``key``, these columns, ``error`` and ``parts``."""
+    read = F.pandas_udf(lambda queries: pd.DataFrame([_parsed(q) for q in queries], columns=["error", "parts"]), PARSED)
+    return requests.select("key", "shelf", "scope", "query").dropDuplicates(["key"]).withColumn("told", read("query")).select("key", "shelf", "scope", "query", "told.*")
+
+
+def with_key(requests: DataFrame) -> DataFrame:
+    return requests.withColumn("key", F.to_json(F.struct("shelf", "scope", "query")))
+
+
+def malformed_queries(requests: DataFrame) -> DataFrame:
+    """query_id, query and error of the requests that can't be answered."""
+    keyed = with_key(requests)
+    return keyed.select("query_id", "key").join(parse(keyed).where("error is not null"), "key").select("query_id", "query", "error")
+
+
+def phrase_places(phrases: DataFrame, notes: DataFrame | SearchIndex) -> DataFrame:
+    """(phrase, path, col, start): where each phrase (phrase, shelf, words, prefix, initial) stands."""
+    terms = phrases.select("phrase", "shelf", "initial", "prefix", F.size("words").alias("size"), F.posexplode("words").alias("at", "term"))
+    is_open = F.col("prefix") & (F.col("at") == F.col("size") - 1)
+    columns = ["phrase", "shelf", "initial", "size", "at", "term"]
+    wanted = terms.where(~is_open).select(*columns).unionByName(S.completed(terms.where(is_open).select(*columns), notes))
+    if isinstance(notes, SearchIndex):
+        tokens_at = notes.postings.select("shelf", "path", "col", "term", F.explode("positions").alias("pos"))
+    else:
+        tokens_at = token_occurrences(notes)
+    votes = tokens_at.join(wanted, ["shelf", "term"]).groupBy("phrase", "path", "col", (F.col("pos") - F.col("at")).alias("start"), "size", "initial")
+    return votes.agg(F.count("*").alias("votes")).where((F.col("votes") == F.col("size")) & (~F.col("initial") | (F.col("start") == 0))).select("phrase", "path", "col", "start")
+
+
+def near_enough(places: list, phrases: int, distance: int) -> bool:
+    """Whether some place of a phrase has places of all others before it, ending at most ``distance`` tokens away.
+
+    ``places`` are (start, end, number of the phrase), in order.
+    """
+    ends: dict[int, int] = {}
+    for place in places:
+        ends[place["number"]] = place["end"]
+        if len(ends) == phrases and min(ends.values()) + distance >= place["start"]:
+            return True
+    return False
 
 
-def advanced_search(req: DataFrame, notes: DataFrame) -> DataFrame:
-    """Ranked, paged answers to requests in the full query language.
+def advanced_search(requests: DataFrame, notes: DataFrame | SearchIndex) -> DataFrame:
+    """Ranked, paged answers: query_id, place, path, rank.
 
-    ``req``: query_id, shelf, query, scope, result_limit, result_offset.
-    A note matches when the request's expression holds for it; matches are
-    ranked by BM25 over the tokens of the expression's positive leaves
-    (those not under the right side of a NOT) and paged like plain searches.
-    Returns query_id, place, path, rank.
+    ``requests``: query_id, shelf, query, scope, result_limit, result_offset.
+    The rank sums BM25 over the query's phrases, but for those that must be
+    absent: a phrase counts as a term that occurs wherever it stands in the
+    columns allowed to it. Ranks that agree to 12 decimals are ties, ordered by path.
     """
-    checkpoint_root(req.sparkSession)
-    req = req.withColumn("qsig", F.to_json(F.struct("shelf", "scope", "query")))
-    nodes = query_nodes(req).checkpoint()
-    max_height = nodes.agg(F.max("height")).first()[0] or 0
-    matched = evaluate(nodes, notes, max_height)
-    pos = positive_tokens(nodes)
-    ranked_sigs = (
-        req.select("qsig", "shelf", "scope").dropDuplicates(["qsig"]).join(pos, "qsig")
-        .where(F.size("qtokens") > 0)
-        .withColumn("sig", F.col("qsig"))
-        .withColumn("m", F.size(F.array_distinct("qtokens")))
-    )
-    scores = S.relevance(ranked_sigs.select("sig", "shelf", "scope", "qtokens", "m"), notes, require_all=False)
-    scored = matched.join(scores.withColumnRenamed("sig", "qsig"), ["qsig", "path"], "left").select(
-        F.col("qsig").alias("sig"), "path", F.coalesce("rank", F.lit(0.0)).alias("rank")
+    checkpoint_root(requests.sparkSession)
+    requests = with_key(requests)
+    queries = parse(requests).where("error is null").checkpoint()
+    phrases = (
+        queries.select("key", "shelf", "scope", F.posexplode("parts").alias("part", "p"))
+        .select("key", "shelf", "scope", "part", "p.near", "p.negated", "p.columns", F.size("p.phrases").alias("phrases"), F.posexplode("p.phrases").alias("number", "f"))
+        .select("*", tokens("f.text").alias("words"), "f.prefix", "f.initial").drop("f")
+        .withColumn("phrase", F.to_json(F.struct("shelf", "words", "prefix", "initial")))
     )
-    return S.paged(req.withColumn("sig", F.col("qsig")), scored)
+    places = phrase_places(phrases.dropDuplicates(["phrase"]), notes)
+    allowed = F.array_contains("columns", F.col("col")) & (F.col("scope").isNull() | (F.col("scope") == F.col("col")))
+    found = phrases.join(places, "phrase").where(allowed).checkpoint()
+
+    close = F.pandas_udf(lambda places, phrases, near: pd.Series([near_enough(*x) for x in zip(places, phrases, near, strict=True)], dtype=bool), "boolean")
+    place = F.struct("start", (F.col("start") + F.size("words")).alias("end"), "number")
+    together = found.where("near is not null").groupBy("key", "part", "path", "col", "phrases", "near").agg(F.array_sort(F.collect_list(place)).alias("places"))
+    held = found.where("near is null").select("key", "part", "path").unionByName(together.where(close("places", "phrases", "near")).select("key", "part", "path"))
+    fits = F.pandas_udf(lambda queries, parts: pd.Series([true_for(tree_of(q), set(p)) for q, p in zip(queries, parts, strict=True)], dtype=bool), "boolean")
+    matched = held.groupBy("key", "path").agg(F.collect_set("part").alias("held")).join(queries.select("key", "query"), "key").where(fits("query", "held")).select("key", "path")
+
+    counts = found.where("not negated").groupBy("key", "shelf", "part", "number", "path").agg(F.count("*").alias("tf"))
+    spread = counts.groupBy("key", "part", "number").agg(F.count("*").alias("holding"))
+    lengths = S.note_lengths(notes)
+    shelves = lengths.groupBy("shelf").agg(F.count("*").alias("N"), F.avg("dl").alias("avgdl"))
+    terms = counts.join(matched, ["key", "path"], "left_semi").join(spread, ["key", "part", "number"]).join(lengths.select("path", "dl"), "path").join(shelves, "shelf")
+    weight = S.bm25_term(S.inverse_frequency(F.col("N"), F.col("holding")), F.col("tf"), F.col("dl"), F.col("avgdl"))
+    ranked = terms.groupBy(F.col("key").alias("sig"), "path").agg((-F.sum(weight)).alias("rank"))
+    return S.paged(requests.withColumnRenamed("key", "sig"), ranked, F.round("rank", SAME_RANK_DECIMALS))

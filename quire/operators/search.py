@@ -287,15 +287,19 @@ def match_near(sigs: DataFrame, notes: DataFrame, distance: int = 10) -> DataFra
 
 
 def match_prefix(sigs: DataFrame, notes: DataFrame) -> DataFrame:
-    """Some scoped token starts with the first query token.
+    """Some scoped token starts with the first query token."""
+    first = sigs.select("sig", "shelf", "scope", F.col("qtokens")[0].alias("term"))
+    return term_hits(completed(first, notes), notes).select("sig", "path").distinct()
+
+
+def completed(prefixes: DataFrame, notes) -> DataFrame:
+    """Rows whose ``term`` is a prefix, once for each term of their ``shelf`` that begins with it.
 
     Distinct vocabulary terms of the shelf are cut to each prefix length
     that occurs among its requests, which turns the prefix test into an
     equi-join; the matched terms then select postings like plain terms.
     """
-    first = sigs.select("sig", "shelf", "scope", F.col("qtokens")[0].alias("prefix")).withColumn(
-        "plen", F.length("prefix")
-    )
+    first = prefixes.withColumnRenamed("term", "prefix").withColumn("plen", F.length("prefix"))
     lengths = first.select("shelf", "plen").distinct()
     vocab = vocabulary(notes).join(lengths.select("shelf").distinct(), "shelf", "left_semi")
     cut = (
@@ -303,8 +307,7 @@ def match_prefix(sigs: DataFrame, notes: DataFrame) -> DataFrame:
         .where(F.length("term") >= F.col("plen"))
         .withColumn("prefix", F.expr("substring(term, 1, plen)"))
     )
-    matched_terms = first.join(cut, ["shelf", "plen", "prefix"]).select("sig", "shelf", "scope", "term")
-    return term_hits(matched_terms, notes).select("sig", "path").distinct()
+    return first.join(cut, ["shelf", "plen", "prefix"]).select(*prefixes.columns)
 
 
 # ---------------------------------------------------------------- ranking
@@ -314,6 +317,12 @@ def bm25_term(idf: Column, tf: Column, dl: Column, avgdl: Column) -> Column:
     return idf * tf * F.lit(K1 + 1) / (tf + F.lit(K1) * (F.lit(1 - B) + F.lit(B) * dl / avgdl))
 
 
+def inverse_frequency(notes: Column, holding: Column) -> Column:
+    """ln((N−n+0.5)/(n+0.5)), floored at 1e-6."""
+    raw = F.log((notes - holding + F.lit(0.5)) / (holding + F.lit(0.5)))
+    return F.when(raw <= 0, F.lit(MIN_IDF)).otherwise(raw)
+
+
 def relevance(sigs: DataFrame, notes: DataFrame, require_all: bool = True) -> DataFrame:
     """(sig, path, rank) for every note of the shelf matching all tokens.
 
@@ -346,9 +355,7 @@ def relevance(sigs: DataFrame, notes: DataFrame, require_all: bool = True) -> Da
         .when(F.col("scope") == "content", F.col("df_content"))
         .otherwise(F.col("df_any"))
     )
-    raw_idf = F.log((F.col("N") - n + F.lit(0.5)) / (n + F.lit(0.5)))
-    idf = F.when(raw_idf <= 0, F.lit(MIN_IDF)).otherwise(raw_idf)
-    contrib = bm25_term(idf, F.col("tf").cast("double"), F.col("dl").cast("double"), F.col("avgdl"))
+    contrib = bm25_term(inverse_frequency(F.col("N"), n), F.col("tf").cast("double"), F.col("dl").cast("double"), F.col("avgdl"))
     per_term = scored.select("sig", "path", "m", "qtokens", "term", "qpos", contrib.alias("c"))
     grouped = per_term.groupBy("sig", "path", "m", "qtokens").agg(
         F.count("*").alias("found"),
@@ -399,12 +406,12 @@ def ranked_pages(req: DataFrame, notes: DataFrame) -> DataFrame:
     return paged(req, relevance(signatures(req), notes))
 
 
-def paged(req: DataFrame, scored: DataFrame) -> DataFrame:
-    """Page scored matches (sig, path, rank) for each request (query_id, sig, limit, offset)."""
+def paged(req: DataFrame, scored: DataFrame, order: Column | None = None) -> DataFrame:
+    """Page scored matches (sig, path, rank) for each request (query_id, sig, limit, offset), by ``order`` (the rank) and path."""
     want = req.groupBy("sig").agg(
         F.max(effective_offset(F.col("result_offset")) + effective_limit(F.col("result_limit"))).alias("k")
     )
-    best = top_k(scored.join(want, "sig"), "sig", F.col("k"), [F.col("rank"), F.col("path")])
+    best = top_k(scored.join(want, "sig"), "sig", F.col("k"), [F.col("rank") if order is None else order, F.col("path")])
     lo = effective_offset(F.col("result_offset"))
     hi = lo + effective_limit(F.col("result_limit"))
     return (

@@ -185,6 +185,15 @@ def advanced_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.join(notes.select("path", "title"), "path").select("query_id", "place", "path", "title", "rank")
 
 
+def advanced_search_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Saved searches in the full query language, ranked and paged; malformed ones are written to ``errors``."""
+    notes = _notes(spark, data_dir)
+    saved = read_table(spark, data_dir, "saved_searches").withColumnRenamed("search_id", "query_id")
+    query_language.malformed_queries(saved).write.mode("overwrite").parquet(f"{out_dir or new_work_dir(spark, 'saved_searches')}/errors")
+    pages = query_language.advanced_search(saved, notes)
+    return pages.join(notes.select("path", "title"), "path").select(F.col("query_id").alias("search_id"), "place", "path", "title", "rank")
+
+
 def search_batch_on_index(spark: SparkSession, data_dir: str, index_dir: str) -> DataFrame:
     """search_batch answered from a stored index instead of the notes' text.
 

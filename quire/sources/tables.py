@@ -63,6 +63,18 @@ SEARCH_LOG = T.StructType(
     ]
 )
 
+SAVED_SEARCHES = T.StructType(
+    [
+        T.StructField("search_id", T.LongType()),
+        T.StructField("saved_at", T.TimestampType()),
+        T.StructField("shelf", T.StringType()),
+        T.StructField("query", T.StringType()),
+        T.StructField("scope", T.StringType()),
+        T.StructField("result_limit", T.IntegerType()),
+        T.StructField("result_offset", T.IntegerType()),
+    ]
+)
+
 NOTE_REQUESTS = T.StructType(
     [
         T.StructField("seq", T.LongType()),
@@ -91,6 +103,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "indexed_notes": INDEXED_NOTES,
     "file_changes": FILE_CHANGES,
     "search_log": SEARCH_LOG,
+    "saved_searches": SAVED_SEARCHES,
     "note_requests": NOTE_REQUESTS,
     "shelf_requests": SHELF_REQUESTS,
 }
