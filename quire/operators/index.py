@@ -28,6 +28,8 @@ COLUMNS = ("title", "content")
 DEFAULT_TERM_BUCKETS = 64
 MIN_TERM_BUCKETS, MAX_TERM_BUCKETS = 8, 8192  # more folders than that slow every listing; larger buckets have several files
 BYTES_PER_BUCKET = 256 << 20
+# Stored postings; stated, since a table without rows has no files to tell it.
+POSTINGS_SCHEMA = "shelf string, path string, col string, term string, tf int, positions array<int>, term_bucket int"
 
 
 def choose_buckets(notes: DataFrame, bytes_per_bucket: int = BYTES_PER_BUCKET) -> int:
@@ -206,7 +208,7 @@ def build_index(notes: DataFrame) -> SearchIndex:
 def load_index(spark, folder: str) -> SearchIndex:
     """Read an index written by :meth:`SearchIndex.write`."""
     return SearchIndex(
-        postings=spark.read.parquet(f"{folder}/postings"),
+        postings=spark.read.schema(POSTINGS_SCHEMA).parquet(f"{folder}/postings"),
         doc_stats=spark.read.parquet(f"{folder}/doc_stats"),
         term_stats=spark.read.parquet(f"{folder}/term_stats"),
         corpus_stats=spark.read.parquet(f"{folder}/corpus_stats"),
@@ -384,7 +386,7 @@ def load_index_delta(spark, folder: str) -> IndexDelta:
     """Read a delta written by :meth:`IndexDelta.write`."""
     return IndexDelta(
         touched=spark.read.parquet(f"{folder}/touched"),
-        postings=spark.read.parquet(f"{folder}/postings"),
+        postings=spark.read.schema(POSTINGS_SCHEMA).parquet(f"{folder}/postings"),
         doc_stats=spark.read.parquet(f"{folder}/doc_stats"),
         term_stats=spark.read.parquet(f"{folder}/term_stats_delta"),
         corpus_stats=spark.read.parquet(f"{folder}/corpus_stats_delta"),

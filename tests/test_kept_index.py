@@ -110,3 +110,10 @@ def test_equal_prompts_are_answered_alike(spark):
     for r in suggest(notes, asked).orderBy("query_id", "place").collect():
         got.setdefault(r.query_id, []).append(r.title)
     assert got == {1: ["A"], 2: ["A", "a", "b"], 3: ["A", "a", "b", "c"], 4: ["A", "a"]}
+
+
+def test_an_index_without_rows_is_read_back(spark, tmp_path):
+    none = spark.createDataFrame([], "path string, shelf string, title string, content string")
+    I.build_index(none).write(f"{tmp_path}/index")
+    I.write_index_delta(none, none, f"{tmp_path}/delta")
+    same_index(I.apply_delta(I.load_index(spark, f"{tmp_path}/index"), I.load_index_delta(spark, f"{tmp_path}/delta")), I.build_index(none))
