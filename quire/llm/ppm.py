@@ -7,13 +7,13 @@ no longer count there (symbol exclusion). The escape's chance grows with the
 number of different bytes seen after a context (method C). A text's score is
 the sum of its bytes' log probabilities, its end included.
 
-Counting runs over all training texts and is summed by Spark. Workers then need
-the whole trie for every byte, so it is broadcast, and its size is bounded:
-``nodes`` of the most frequent contexts stay (a context's shorter forms are at
-least as frequent, so they stay too). Beside the trie score, texts get the
-plain score of their words by smoothed word frequencies. The vocabulary has no
-bound: tasks look words up in a table of fixed size, which holds the most
-frequent ones, and all others are joined with the counts.
+Counting runs over all training texts and is summed by Spark. The trie is never
+in one place: contexts that end alike meet in one task, which finds the chance
+of every byte that some text has after them. Neither the contexts nor the
+vocabulary have a bound. Tasks look bytes and words up in tables of fixed size,
+which hold the most frequent ones, and all others are joined with the chances
+and counts. Beside the trie score, texts get the plain score of their words by
+smoothed word frequencies.
 """
 
 from __future__ import annotations
@@ -31,12 +31,20 @@ from quire.llm.words import ASCII_LOWER, BLANK_PARTED, Texts, text_blocks
 
 #: Bytes of context.
 ORDER = 5
-NODES = 1 << 20
+#: Contexts that share so many last bytes meet in one task.
+SHARED = 3
+#: Bytes after their contexts for which one task finds the chances, on average.
+FOUND_AT_ONCE = 1 << 18
+#: Size of the table of the most frequent bytes after their contexts.
+FRONT_GRAMS = 1 << 20
 #: Slots of the table of frequent words.
 FRONT_BITS = 20
 #: Bytes of text that are counted before the counts are handed on.
 COUNTED_AT_ONCE = 1 << 24
 
+#: Kinds of keys that are counted and joined; a text's own line has the third.
+WORD, GRAM, TEXT = range(3)
+
 _PLACE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -180,31 +188,58 @@ def log_chances(trie: dict, packed: np.ndarray) -> np.ndarray:
     return out
 
 
-def trie_of(counts: DataFrame, nodes: int = NODES) -> dict:
-    """The trie of the most frequent contexts, at most ``nodes`` of them, from the counts of the longest."""
-    longest = counts.where("kind = 1").select("key", "n")
-    orders = F.explode(F.sequence(F.lit(0), F.lit(ORDER))).alias("order")
-    all_orders = stored(
-        longest.select("key", "n", orders).groupBy("order", F.expr("key & (shiftleft(1L, 8 * (order + 1)) - 1)").alias("key")).agg(F.sum("n").alias("n")), "contexts"
-    )
-    sizes = all_orders.groupBy(F.floor(F.log2("n") * 4).alias("size")).agg(F.count("*").alias("rows"), F.min("n").alias("n")).orderBy(F.desc("size")).collect()
-    least, held = 1 << 62, 0
+def chances_of(grams: DataFrame) -> DataFrame:
+    """(key, uses, chance): for each byte after its context, log10 of its probability.
+
+    ``grams`` has columns key, n (how often training texts have it) and uses
+    (how often all texts have it); rows of one key are summed.
+    """
+    # The counts of contexts shorter than those that meet in one task: a row for every SHARED bytes that occur
+    short = fetched(grams.where("n > 0").groupBy(F.expr(f"key & {(1 << 8 * SHARED) - 1}L").alias("key")).agg(F.sum("n").alias("n")))
+    sent = grams.sparkSession.sparkContext.broadcast((short["key"].view(np.uint64), short["n"]))
+    parts = max(int(grams.sparkSession.conf.get("spark.sql.shuffle.partitions")), grams.count() // FOUND_AT_ONCE)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [[c.to_numpy() for c in batch.columns] for batch in batches if len(batch)]
+        if not held:
+            return
+        key, n, uses = (np.concatenate(x) for x in zip(*held, strict=True))
+        (keys, n), (_, uses) = _counted((key.view(np.uint64), n)), _counted((key.view(np.uint64), uses))
+        seen = keys[n > 0], n[n > 0]
+        orders = []
+        for order in range(ORDER + 1):
+            packed, counts = seen if order >= SHARED else sent.value
+            packed, counts = _counted((packed & np.uint64((1 << 8 * (order + 1)) - 1), counts))
+            orders.append((np.full(len(packed), order), packed, counts.astype(float)))
+        trie = Trie(*(np.concatenate(x) for x in zip(*orders, strict=True))).parts
+        for a in range(0, len(keys), FOUND_AT_ONCE):
+            own = keys[a : a + FOUND_AT_ONCE]
+            yield pa.record_batch({"key": own.view(np.int64), "uses": uses[a : a + FOUND_AT_ONCE], "chance": log_chances(trie, own) if len(trie["total"]) else np.full(len(own), -np.log10(256))})
+
+    context = F.expr(f"shiftright(key, 8) & {(1 << 8 * SHARED) - 1}L")
+    return grams.select("key", "n", "uses").repartition(parts, context).mapInArrow(find, "key long, uses long, chance double")
+
+
+def least_uses(chances: DataFrame, most: int) -> int:
+    """How often bytes after their contexts must occur so that at most ``most`` do."""
+    sizes = chances.groupBy(F.floor(F.log2("uses") * 4).alias("size")).agg(F.count("*").alias("rows"), F.min("uses").alias("uses")).orderBy(F.desc("size")).collect()
+    least, held = (1 << 63) - 1, 0
     for row in sizes:  # a few hundred classes of frequency
         held += row["rows"]
-        if held > nodes:
+        if held > most:
             break
-        least = row["n"]
-    kept = fetched(all_orders.where(F.col("n") >= least))
-    return Trie(kept["order"], kept["key"].view(np.uint64), kept["n"].astype(float)).parts
+        least = row["uses"]
+    return least
 
 
-def score_texts(documents: DataFrame, learned_from: Column, id: str = "doc_id", text: str = "text") -> DataFrame:
+def score_texts(documents: DataFrame, learned_from: Column, id: str = "doc_id", text: str = "text", front_grams: int = FRONT_GRAMS) -> DataFrame:
     """One line per row: id, learned, n_tokens, n_known, train_tokens, base_score, score.
 
     The rows where ``learned_from`` holds are the training texts. Null texts are
     empty; an empty text has one token, its end. Repeated rows count and are
     scored as often as they stand. Without training texts every word is unknown
-    and every byte equally likely.
+    and every byte equally likely. ``front_grams`` bounds what tasks hold in
+    memory and does not change the scores.
     """
     rows = documents.select(
         F.monotonically_increasing_id().alias("row"), F.col(f"`{id}`").alias("id"), F.coalesce(learned_from, F.lit(False)).alias("learned"), F.coalesce(F.col(f"`{text}`").cast("string"), F.lit("")).alias("text")
@@ -218,14 +253,22 @@ def score_texts(documents: DataFrame, learned_from: Column, id: str = "doc_id",
     front["keys"][frequent["slot"]] = frequent["key"].view(np.uint64)
     front["counts"][frequent["slot"]] = frequent["n"]
     ends = words.where("key = 0").agg(F.sum("n")).first()[0] or 0
-    sent = documents.sparkSession.sparkContext.broadcast({"front": front, "trie": trie_of(counts), "ends": ends})
+    learned = counts.where("kind = 1").select("key", "n", F.col("n").alias("uses"))
+    scored_only = counts_of(rows.where("not learned")).where("kind = 1").select("key", F.lit(0).cast("long").alias("n"), F.col("n").alias("uses"))
+    chances = stored(chances_of(stored(learned.unionAll(scored_only), "grams")), "chances")
+    least = least_uses(chances, front_grams)
+    common = fetched(chances.where(F.col("uses") >= least).select("key", "chance"))
+    known_grams = dict(zip(("keys", "at"), Trie._table(common["key"].view(np.uint64)), strict=True), chance=np.append(common["chance"], 0.0))  # the last is for those not found
+    sent = documents.sparkSession.sparkContext.broadcast({"front": front, "grams": known_grams, "ends": ends})
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        front, trie, ends = (sent.value[x] for x in ("front", "trie", "ends"))
+        front, common, ends = (sent.value[x] for x in ("front", "grams", "ends"))
         for block in text_blocks(batches, size=1 << 19):
             packed, first = grams(block)
-            chances = np.concatenate([log_chances(trie, packed[a : a + (1 << 18)]) for a in range(0, len(packed), 1 << 18)])
-            own = np.add.reduceat(chances, first)
+            spot = Trie._find(common, packed)
+            own = np.add.reduceat(common["chance"][spot], first)
+            rare = np.flatnonzero(spot < 0)
+            rare_owner = np.searchsorted(first, rare, side="right") - 1
             block.data = ASCII_LOWER[block.data]
             words = block.split(BLANK_PARTED).hashes()
             place = (words >> np.uint64(64 - FRONT_BITS)).astype(np.int64)
@@ -235,21 +278,24 @@ def score_texts(documents: DataFrame, learned_from: Column, id: str = "doc_id",
             known = np.bincount(owner, met, len(block)).astype(np.int64) + (ends > 0)
             row, id, learned = block.rows.columns[:3]
             n = len(block)
-            # A text's line has a key that no word has: joined with nothing, and spread over all partitions
-            yield pa.RecordBatch.from_arrays([row, id, learned, pa.array(row.to_numpy() * -7919 - 1), pa.array(np.ones(n, bool)), pa.array(block.counts + 1), pa.array(known), pa.array(logs), pa.array(own)], names)
-            rest, m = owner[~met], int((~met).sum())
-            yield pa.RecordBatch.from_arrays(
-                [row.take(pa.array(rest)), pa.nulls(m, id.type), pa.nulls(m, pa.bool_()), pa.array(words[~met].view(np.int64)), pa.array(np.zeros(m, bool)), pa.array(np.ones(m, np.int64)), pa.nulls(m, pa.int64()), pa.nulls(m, pa.float64()), pa.nulls(m, pa.float64())], names
-            )
-
-    shape = nullable(rows.select("row", "id", "learned", F.lit(0).cast("long").alias("key"), F.lit(True).alias("whole"), F.lit(0).cast("long").alias("tokens"), F.lit(0).cast("long").alias("known"), F.lit(0.0).alias("logs"), F.lit(0.0).alias("score")).schema)
+            # A text's own line is joined with nothing; its key spreads such lines over all partitions
+            yield pa.RecordBatch.from_arrays([row, id, learned, pa.array(np.full(n, TEXT, np.int32)), row, pa.array(block.counts + 1), pa.array(known), pa.array(logs), pa.array(own)], names)
+            for kind, keys, rest in ((WORD, words[~met], owner[~met]), (GRAM, packed[rare], rare_owner)):
+                m = len(keys)
+                yield pa.RecordBatch.from_arrays(
+                    [row.take(pa.array(rest)), pa.nulls(m, id.type), pa.nulls(m, pa.bool_()), pa.array(np.full(m, kind, np.int32)), pa.array(keys.view(np.int64)), pa.nulls(m, pa.int64()), pa.nulls(m, pa.int64()), pa.nulls(m, pa.float64()), pa.nulls(m, pa.float64())], names
+                )
+
+    shape = nullable(rows.select("row", "id", "learned", F.lit(0).alias("kind"), F.lit(0).cast("long").alias("key"), F.lit(0).cast("long").alias("tokens"), F.lit(0).cast("long").alias("known"), F.lit(0.0).alias("logs"), F.lit(0.0).alias("own")).schema)
     names = shape.names
-    n = F.when(~F.col("whole"), F.coalesce("n", F.lit(0)))
-    joined = rows.mapInArrow(score, shape).join(words, "key", "left")
+    rare_grams = chances.where(F.col("uses") < least).select(F.lit(GRAM).alias("kind"), "key", F.lit(0).cast("long").alias("n"), "chance")
+    looked_up = words.select(F.lit(WORD).alias("kind"), "key", "n", F.lit(0.0).alias("chance")).unionAll(rare_grams)
+    joined = rows.mapInArrow(score, shape).join(looked_up, ["kind", "key"], "left")
+    is_word, n = F.col("kind") == WORD, F.coalesce("n", F.lit(0))
     summed = joined.groupBy("row").agg(
-        F.first("id", ignorenulls=True).alias("id"), F.first("learned", ignorenulls=True).alias("learned"), F.max(F.when(F.col("whole"), F.col("tokens"))).alias("n_tokens"),
-        (F.sum(F.coalesce("known", F.lit(0))) + F.sum(F.when(n > 0, F.col("tokens")).otherwise(0))).alias("n_known"),
-        (F.sum(F.coalesce("logs", F.lit(0.0))) + F.sum(F.coalesce(F.col("tokens") * F.log10(n + 0.5), F.lit(0.0)))).alias("logs"), F.max("score").alias("score"),
+        F.first("id", ignorenulls=True).alias("id"), F.first("learned", ignorenulls=True).alias("learned"), F.max("tokens").alias("n_tokens"),
+        F.sum(F.coalesce("known", (is_word & (n > 0)).cast("long"))).alias("n_known"),
+        F.sum(F.coalesce("logs", F.when(is_word, F.log10(n + 0.5)).otherwise(0.0))).alias("logs"), F.sum(F.coalesce("own", "chance", F.lit(0.0))).alias("score"),
     )
     return summed.select(
         F.col("id").alias(id), "learned", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),

@@ -117,10 +117,25 @@ def test_text_scores(spark):
         assert got[i]["base_score"] == pytest.approx(base) and got[i]["n_known"] == sum(w in seen for w in split(t)) and got[i]["n_tokens"] == len(split(t))
         assert got[i]["score"] < 0
     assert got[4]["score"] / len(texts[4]) > got[6]["score"] / len(texts[6])  # learned from the one, not from the other
-    trie = ppm.trie_of(ppm.counts_of(rows))
-    for context in (b"\0\0\0\0\0", b"e cat", b"zzzzz", b"zz th"):
-        after = int.from_bytes(context, "big") << 8
-        assert (10 ** ppm.log_chances(trie, np.arange(256, dtype=np.uint64) + np.uint64(after))).sum() == pytest.approx(1, abs=1e-4)
+    after = [int.from_bytes(context, "big") << 8 for context in (b"\0\0\0\0\0", b"e cat", b"zzzzz", b"zz th")]
+    asked = spark.createDataFrame([(a + byte, 0, 1) for a in after for byte in range(256)], "key long, n long, uses long")
+    found = ppm.chances_of(ppm.counts_of(rows).where("kind = 1").select("key", "n", F.col("n").alias("uses")).union(asked))
+    chances = {r["key"]: r["chance"] for r in found.collect()}
+    for a in after:
+        assert sum(10 ** chances[a + byte] for byte in range(256)) == pytest.approx(1, abs=1e-4)
+
+
+def test_rare_contexts_count_in_scores(spark):
+    texts = [prose(i, 60) for i in range(12)] + ["Zebra quartz", "zebra  quilt"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    learned = F.col("doc_id") % 4 != 1
+    whole = by_id(ppm.score_texts(rows, learned))
+    for most in (0, 40):
+        got = by_id(ppm.score_texts(rows, learned, front_grams=most))
+        for i in range(len(texts)):
+            assert got[i]["score"] == pytest.approx(whole[i]["score"]) and got[i]["n_known"] == whole[i]["n_known"]
+    untaught = by_id(ppm.score_texts(rows, F.lit(False)))
+    assert all(untaught[i]["score"] == pytest.approx(-(len(t) + 1) * log10(256)) for i, t in enumerate(texts))
 
 
 def test_repeated_passages(spark):
