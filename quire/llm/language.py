@@ -43,10 +43,14 @@ class LanguageModel:
 
 
 def slots(block: Texts) -> np.ndarray:
-    """Slots of the n-grams of three bytes that start at each byte (runs over text ends count too)."""
+    """Slots of the n-grams of three bytes that start at each byte; zeros follow a text's end."""
     data = np.zeros(len(block.data) + 2, np.uint32)
     data[:-2] = ASCII_LOWER[block.data]
-    gram = data[:-2] << np.uint32(16) | data[1:-1] << np.uint32(8) | data[2:]
+    second, third = data[1:-1].copy(), data[2:].copy()
+    last = block.offsets[1:][block.offsets[1:] > 0] - 1
+    second[last] = third[last] = 0
+    third[last[last > 0] - 1] = 0
+    gram = data[:-2] << np.uint32(16) | second << np.uint32(8) | third
     return gram * np.uint32(2654435761) >> np.uint32(32 - SLOT_BITS)
 
 

@@ -177,6 +177,17 @@ def test_languages(spark):
     assert {r["lang_pred"] for r in untaught.collect()} == {"und"}
 
 
+def test_language_scores_do_not_depend_on_neighbours(spark):
+    rows = [(i, text, lang) for i, (text, lang) in enumerate([("Re.", "aa"), ("", None), ("a", "bb"), ("katomi kato", "aa"), ("é", None), ("schungver ung", "bb")])]
+    frame = lambda rows: spark.createDataFrame(rows, "doc_id long, text string, lang string").coalesce(1)
+    model, turned = language.train(frame(rows)), language.train(frame(rows[::-1]))
+    assert np.array_equal(model.weights, turned.weights)
+    together = by_id(language.identify(frame(rows), model))
+    for row in rows:
+        alone = language.identify(frame([row]), model).first()
+        assert alone["lang_pred"] == together[row[0]]["lang_pred"] and alone["score"] == pytest.approx(together[row[0]]["score"], abs=1e-9)
+
+
 def test_benchmark_leaks(spark):
     items = [prose(10 + i, 30) for i in range(5)]
     edited = items[2].split()
