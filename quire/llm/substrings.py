@@ -8,7 +8,10 @@ full-text indexes (FM-indexes) over shards of the corpus:
    document has few keys for many windows. Keys that only one document has
    need no search.
 2. The stretches of words under the remaining keys are dealt over shards by
-   key, so all places where a window may repeat meet in one shard.
+   key, so all places where a window may repeat meet in one shard. Under a key
+   with very many places, each window is dealt by its own hash instead, and of
+   equal windows that a task has gathered only the smallest document's is sent:
+   the others are known to be later copies.
 3. Each shard indexes its stretches: suffixes in order, their preceding words
    in a wavelet matrix with packed bits. The stretches are then streamed
    through backward search, from right to left. After each word the matching
@@ -28,13 +31,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm.tables import nullable, stored, table
+from quire.llm.tables import fetched, nullable, stored, table
 from quire.llm.words import BLANK_PARTED, Texts, runs, text_blocks, whole
 
 WINDOW = 13
 GRAM = 4
 #: Bytes of text whose keys or stretches a task gathers before it hands them on.
 GATHERED = 1 << 24
+#: Keys with more places than this are dealt window by window.
+CROWDED = 1 << 13
+#: Bytes of text for each shard, on average.
+SHARD_BYTES = 1 << 25
 
 
 def window_keys(words: np.ndarray, window: int) -> np.ndarray:
@@ -137,8 +144,13 @@ class Index:
                 first, end = self.short_first[first], self.short_end[first]
 
 
-def repeated_keys(rows: DataFrame, window: int, parts: int) -> DataFrame:
-    """(id, keys): for each document, its window keys that another document has too."""
+def repeated_keys(rows: DataFrame, window: int, parts: int, crowded: int) -> DataFrame:
+    """(id, keys): for each document, its window keys that another document has too; without id, those of more than ``crowded`` places.
+
+    A task tells each key that it has gathered once, with how many places it
+    has (``n``) and whether several documents have them (``apart``). Documents that
+    share a key within one task need no other task to know; they have n = 0.
+    """
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for held in _gathered(batches):
@@ -147,19 +159,38 @@ def repeated_keys(rows: DataFrame, window: int, parts: int) -> DataFrame:
                 key, owner, *_ = key_runs(block, window)
                 keys.append(key)
                 ids.append(block.rows.column(0).to_numpy()[owner])
-            yield from _dealt(np.concatenate(keys), {"ids": np.concatenate(ids)}, parts)
+            key, id = np.concatenate(keys), np.concatenate(ids)
+            if not len(key):
+                continue
+            order = np.lexsort((id, key))
+            key, id = key[order], id[order]
+            heads = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+            n = np.diff(np.append(heads, len(key)))
+            apart = id[heads + n - 1] != id[heads]
+            known = np.repeat(apart, n)
+            known[1:] &= (key[1:] != key[:-1]) | (id[1:] != id[:-1])
+            yield from _dealt(key[heads], {"keys": key[heads], "ids": id[heads], "apart": apart, "n": n.astype(np.int32)}, parts)
+            m = int(known.sum())
+            yield from _dealt(id[known].view(np.uint64), {"keys": key[known], "ids": id[known], "apart": np.ones(m, bool), "n": np.zeros(m, np.int32)}, parts)
 
     def shared(batch: pd.DataFrame) -> pd.DataFrame:
-        keys = np.concatenate([np.frombuffer(x, np.uint64) for x in batch["keys"]])
-        ids = np.concatenate([np.frombuffer(x, np.int64) for x in batch["ids"]])
-        order = np.argsort(keys)
-        keys, ids = keys[order], ids[order]
-        heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        several = np.minimum.reduceat(ids, heads) != np.maximum.reduceat(ids, heads)
-        held = np.repeat(several, np.diff(np.append(heads, len(keys))))
-        return pd.DataFrame({"id": ids[held], "key": keys[held].view(np.int64)})
-
-    found = rows.mapInArrow(gather, "part int, keys binary, ids binary").groupBy("part").applyInPandas(shared, "id long, key long")
+        keys, ids, apart, n = (np.concatenate([np.frombuffer(x, kind) for x in batch[name]]) for name, kind in (("keys", np.uint64), ("ids", np.int64), ("apart", bool), ("n", np.int32)))
+        known = n == 0
+        found = [(ids[known], keys[known])]
+        order = np.flatnonzero(~known)[np.argsort(keys[~known])]
+        keys, ids, apart, n = (x[order] for x in (keys, ids, apart, n))
+        none = 0
+        if len(keys):
+            heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+            several = (np.minimum.reduceat(ids, heads) != np.maximum.reduceat(ids, heads)) | np.logical_or.reduceat(apart, heads)
+            held = np.repeat(several, np.diff(np.append(heads, len(keys)))) & ~apart
+            many = keys[heads[several & (np.add.reduceat(n, heads, dtype=np.int64) > crowded)]]
+            none = len(many)
+            found += [(ids[held], keys[held]), (np.zeros(none, np.int64), many)]
+        ids, keys = (np.concatenate(x) for x in zip(*found, strict=True))
+        return pd.DataFrame({"id": pd.arrays.IntegerArray(ids, np.arange(len(ids)) >= len(ids) - none), "key": keys.view(np.int64)})
+
+    found = rows.mapInArrow(gather, "part int, keys binary, ids binary, apart binary, n binary").groupBy("part").applyInPandas(shared, "id long, key long")
     return found.groupBy("id").agg(F.collect_set("key").alias("keys"))
 
 
@@ -175,13 +206,13 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Texts]]:
         yield held
 
 
-def _dealt(keys: np.ndarray, columns: dict[str, np.ndarray], parts: int) -> Iterator[pa.RecordBatch]:
-    """One row per part: its keys and the columns' values, as binary arrays."""
-    part = (keys % np.uint64(parts)).astype(np.int32)
+def _dealt(by: np.ndarray, columns: dict[str, np.ndarray], parts: int) -> Iterator[pa.RecordBatch]:
+    """One row per part: the columns' values, as binary arrays."""
+    part = (by % np.uint64(parts)).astype(np.int32)
     order = np.argsort(part, kind="stable")
     own, cuts = np.unique(part[order], return_index=True)
     split = lambda x: pa.array([y.tobytes() for y in np.split(x[order], cuts[1:])] if len(own) else [], pa.binary())
-    yield pa.record_batch({"part": own, "keys": split(keys), **{name: split(x) for name, x in columns.items()}})
+    yield pa.record_batch({"part": own, **{name: split(x) for name, x in columns.items()}})
 
 
 def later_copies(documents: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -190,9 +221,12 @@ def later_copies(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     ``documents`` has columns id (long) and text.
     """
     spark = documents.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = documents.where("id is not null and text is not null")
-    keys = stored(repeated_keys(rows, window, parts), "repeated_keys")
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // SHARD_BYTES)
+    keys = stored(repeated_keys(rows, window, parts, CROWDED), "repeated_keys")
+    crowded = fetched(keys.where("id is null").select(F.explode("keys").alias("key")))["key"].view(np.uint64)
+    sent = spark.sparkContext.broadcast(crowded)
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for held in _gathered(batches):
@@ -201,15 +235,30 @@ def later_copies(documents: DataFrame, window: int = WINDOW) -> DataFrame:
                 key, owner, first, end, words = key_runs(block, window)
                 searched = np.isin(key, np.unique(block.rows.column(2).flatten().to_numpy().view(np.uint64)))
                 key, owner, first, end = (x[searched] for x in (key, owner, first, end))
+                alone = np.isin(key, sent.value)
+                times = np.where(alone, end - first, 1)
+                key, owner, first, end, alone = (np.repeat(x, times) for x in (key, owner, first, end, alone))
+                first = first + np.arange(len(first)) - np.repeat(np.cumsum(times) - times, times)
+                end = np.where(alone, first + 1, end)
+                key[alone] = runs(words, window)[first[alone]]
                 lengths = end - first + window - 1
                 at = np.arange(int(lengths.sum())) + np.repeat(first - np.cumsum(lengths) + lengths, lengths)
-                shares.append((key % np.uint64(parts), block.rows.column(0).to_numpy()[owner], first - block.first[owner], lengths, (words[at] >> np.uint64(32)).astype(np.uint32)))
-            part, ids, first, lengths, words = (np.concatenate(x) for x in zip(*shares, strict=True))
+                shares.append((key, alone, block.rows.column(0).to_numpy()[owner], first - block.first[owner], lengths, (words[at] >> np.uint64(32)).astype(np.uint32)))
+            key, alone, ids, first, lengths, words = (np.concatenate(x) for x in zip(*shares, strict=True))
+            starts = np.cumsum(lengths) - lengths
+            alone = np.flatnonzero(alone)
+            if len(alone):
+                _, which = np.unique(key[alone], return_inverse=True)
+                least = np.full(which.max() + 1, np.iinfo(np.int64).max)
+                np.minimum.at(least, which, ids[alone])
+                copies = alone[ids[alone] > least[which]]
+                lengths[copies] = 0  # known to be later copies, so their words are not needed
+                key[copies] = ids[copies].view(np.uint64)
+            part = key % np.uint64(parts)
             order = np.argsort(part, kind="stable")
             own, cuts = np.unique(part[order], return_index=True)
             if not len(own):
                 continue
-            starts = np.cumsum(lengths) - lengths
             lengths = lengths[order]
             at = np.arange(int(lengths.sum())) + np.repeat(starts[order] - np.cumsum(lengths) + lengths, lengths)
             word_cuts = (np.cumsum(lengths) - lengths)[cuts]
@@ -221,14 +270,19 @@ def later_copies(documents: DataFrame, window: int = WINDOW) -> DataFrame:
 
     def search(batch: pd.DataFrame) -> pd.DataFrame:
         ids, first, lengths, words = (np.concatenate([np.frombuffer(x, kind) for x in batch[name]]) for name, kind in (("ids", np.int64), ("first", np.int32), ("lengths", np.int32), ("words", np.uint32)))
-        lengths = lengths.astype(np.int64)
-        found = [(s[e < ids[s]], w[e < ids[s]]) for s, w, e in Index(words, lengths, ids, window).earliest_of_windows(lengths)]
-        stretch, at = (np.concatenate(x) for x in zip(*found, strict=True))
-        order = np.lexsort((at, stretch))
-        stretch, at = stretch[order], at[order] + first[stretch[order]]
-        new = np.append(True, (stretch[1:] != stretch[:-1]) | (at[1:] > at[:-1] + window))[: len(at)]
+        known = lengths == 0
+        found = [(ids[known], first[known].astype(np.int64))]
+        ids, first, lengths = ids[~known], first[~known], lengths[~known].astype(np.int64)
+        if len(ids):
+            for stretch, word, earliest in Index(words, lengths, ids, window).earliest_of_windows(lengths):
+                later = earliest < ids[stretch]
+                found.append((ids[stretch[later]], first[stretch[later]] + word[later]))
+        ids, at = (np.concatenate(x) for x in zip(*found, strict=True))
+        order = np.lexsort((at, ids))
+        ids, at = ids[order], at[order]
+        new = np.append(True, (ids[1:] != ids[:-1]) | (at[1:] > at[:-1] + window))[: len(at)]
         last = np.append(np.flatnonzero(new)[1:], len(at)) - 1 if len(at) else new.nonzero()[0]
-        return pd.DataFrame({"id": ids[stretch[new]], "first": at[new], "end": at[last] + window})
+        return pd.DataFrame({"id": ids[new], "first": at[new], "end": at[last] + window})
 
     sought = rows.join(keys, "id").select("id", "text", "keys")
     shares = sought.mapInArrow(stretches, "part int, ids binary, first binary, lengths binary, words binary")

@@ -138,9 +138,12 @@ def test_rare_contexts_count_in_scores(spark):
     assert all(untaught[i]["score"] == pytest.approx(-(len(t) + 1) * log10(256)) for i, t in enumerate(texts))
 
 
-def test_repeated_passages(spark):
+@pytest.mark.parametrize("crowded", [substrings.CROWDED, 1, 3])
+def test_repeated_passages(spark, monkeypatch, crowded):
+    monkeypatch.setattr(substrings, "CROWDED", crowded)
     shared, twice = prose(5, 40), prose(6, 13)
     texts = [prose(1, 60), f"{shared} {prose(2, 20)}", f"{prose(3, 9)}\n{shared}", f"{twice} x {twice}", None, "", shared[:60], f"{prose(4, 5)} {twice}", shared]
+    texts += [f"{prose(20 + i, 15)} {shared} {prose(60 + i, 15)}" for i in range(30)]
     got = by_id(substrings.remove_later_copies(spark.createDataFrame([*enumerate(texts), (None, shared)], "doc_id long, text string")))
     seen = {}
     for i, text in enumerate(texts):
