@@ -21,16 +21,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quire.llm.tables import fetched, nullable, stored, table
+from quire.llm.tables import bit_table, may_hold, nullable, stored, table
 from quire.llm.words import ALPHANUMERIC, runs, text_blocks, whole
 
-GRAM = 4
+#: So many unchanged words in a row make a passage worth aligning; also short items with every fourth word changed have them.
+GRAM = 3
 #: An n-gram in more items than this is a seed only for items that have no rarer one.
 RARE = 3
 #: Share of the best possible alignment score from which an item counts as held.
 LEAST_SCORE = 0.5
 MATCH, OTHER, GAP = 2, -1, -1
-TABLE_BITS = 26
 PAIRS_AT_ONCE = 256
 
 
@@ -59,16 +59,6 @@ def seeds_of(items: DataFrame) -> DataFrame:
     return counted.where((F.col("n") <= RARE) | (F.col("n") == F.col("least"))).select("gram", "item", "words")
 
 
-def seed_table(seeds: DataFrame) -> np.ndarray:
-    """A bit for each value of the leading bits of the seeds' hashes: 8 MB, however many seeds there are."""
-    slot = F.shiftrightunsigned("gram", 64 - TABLE_BITS)
-    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(gram, {64 - TABLE_BITS}) & 63 as int))")
-    words = fetched(seeds.groupBy(F.shiftright(slot, 6).alias("at")).agg(F.bit_or(bit).alias("bits")))
-    bits = np.zeros(1 << (TABLE_BITS - 6), np.int64)
-    bits[words["at"]] = words["bits"]
-    return bits.view(np.uint64)
-
-
 def passages(documents: DataFrame, table: np.ndarray, reach: int) -> DataFrame:
     """(row, id, start, words, grams): stretches of text around possible seeds, ``reach`` words to either side."""
     sent = documents.sparkSession.sparkContext.broadcast(table)
@@ -78,8 +68,7 @@ def passages(documents: DataFrame, table: np.ndarray, reach: int) -> DataFrame:
         for block in text_blocks(batches):
             words = block.split(ALPHANUMERIC).hashes()
             grams = runs(words, GRAM)
-            slot = grams >> np.uint64(64 - TABLE_BITS)
-            hit = np.flatnonzero((bits[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool) & whole(block.text_of_word(), GRAM))
+            hit = np.flatnonzero(may_hold(bits, grams) & whole(block.text_of_word(), GRAM))
             if not len(hit):
                 continue
             owner = np.searchsorted(block.first, hit, side="right") - 1
@@ -133,7 +122,7 @@ def find_leaks(documents: DataFrame, items: DataFrame, id: str = "doc_id", text:
 
     ``score`` is the alignment's share of the score that the unchanged item
     would have; the best passage of each document counts. Null and empty texts
-    hold nothing, items of fewer than four words are not looked for, and equal
+    hold nothing, items of fewer than three words are not looked for, and equal
     items are one, under their smallest id. A document with a null id is
     reported under that null id.
     """
@@ -141,7 +130,7 @@ def find_leaks(documents: DataFrame, items: DataFrame, id: str = "doc_id", text:
     reach = (known.agg(F.max(F.octet_length("words"))).first()[0] or 0) // 8
     seeds = stored(seeds_of(known), "benchmark_seeds")
     rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col(f"`{id}`").alias("id"), F.lower(F.col(f"`{text}`").cast("string")).alias("text"))
-    found = stored(passages(rows, seed_table(seeds), reach), "benchmark_passages")
+    found = stored(passages(rows, bit_table(seeds, "gram"), reach), "benchmark_passages")
     pairs = found.select("row", "start", F.explode("grams").alias("gram")).join(seeds.withColumnRenamed("words", "item_words"), "gram").groupBy("row", "start", "item_words").agg(F.first("item").alias("item"))
     sides = pairs.join(found.drop("grams"), ["row", "start"]).select("row", "id", "start", "words", "item", "item_words")
 

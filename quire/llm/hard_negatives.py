@@ -139,12 +139,15 @@ def _mined(rows: DataFrame, ids: np.ndarray, labels: np.ndarray, vectors: np.nda
     slots = kept_by_tasks(rows, ids, vectors, positives, k, other_label)
 
     def merge(own: pd.DataFrame) -> pd.DataFrame:
-        below, windows = own[:0], []
-        for slot in range(positives - 1, -1, -1):
-            below = pd.concat([own[own["slot"] == slot], below])  # all of a slot score higher than what lies below it
-            below = below.sort_values(["score", "id"], ascending=[False, True])[:k]
-            windows.append(below.assign(place=slot + 1, rank=np.arange(1, len(below) + 1)))
-        return pd.concat(windows).rename(columns={"id": "negative_id", "score": "negative_score"}).drop(columns="slot")
+        slot, score, id = (own[c].to_numpy() for c in ("slot", "score", "id"))
+        below, windows = np.zeros(0, np.int64), []
+        for i in range(positives - 1, -1, -1):
+            here = np.flatnonzero(slot == i)  # all of a slot score higher than what lies below it
+            below = np.concatenate((here[np.lexsort((id[here], -score[here]))], below))[:k]
+            windows.append(below)
+        at, sizes = np.concatenate(windows), np.array([len(x) for x in windows])
+        place, rank = np.repeat(np.arange(positives, 0, -1), sizes), np.arange(1, len(at) + 1) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        return pd.DataFrame({"anchor": own["anchor"].to_numpy()[at], "place": place, "rank": rank, "negative_id": id[at], "negative_score": score[at]})
 
     windows = slots.groupBy("anchor").applyInPandas(merge, "anchor long, place int, rank int, negative_id long, negative_score long")
     asked = nearest.select("anchor", "place", F.col("id").alias("positive_id"), F.col("score").alias("positive_score"))

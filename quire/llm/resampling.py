@@ -26,15 +26,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quire.llm.tables import fetched, stored, table
-from quire.llm.words import ALPHANUMERIC, ASCII_LOWER, Texts, text_blocks
+from quire.llm.words import ALPHANUMERIC, ASCII_LOWER, TOGETHER, Texts, text_blocks
 
 BUCKETS = 10_000
 LEAST_WORDS = 20
 PERCENT = 25
 SEED = 7
 DIGIT_BITS = 16
-#: Bytes of a word that are hashed for all words together; longer words are finished one by one.
-TOGETHER = 32
 BLOCK_ROWS = 1 << 20
 
 #: What each byte does to a CRC-32 register.

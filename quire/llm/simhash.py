@@ -82,10 +82,11 @@ def _flips(places: range, most: int) -> np.ndarray:
     return np.array([sum(1 << p for p in c) for n in range(most + 1) for c in combinations(places, n)], np.uint64)
 
 
-def meetings(prints: np.ndarray, spare: np.ndarray, prefix_bits: int, values_at_once: int = VALUES_AT_ONCE) -> tuple[np.ndarray, np.ndarray]:
+def meetings(prints: np.ndarray, spare: np.ndarray, prefix_bits: int, odd: bool = False, values_at_once: int = VALUES_AT_ONCE) -> tuple[np.ndarray, np.ndarray]:
     """Links (two arrays) that join all fingerprints whose balls meet at a value with one prefix.
 
-    ``prints`` have that prefix already flipped in; ``spare`` is how many more bits each may flip.
+    ``spare`` is how many more bits each of ``prints`` may flip behind the prefix. With an odd radius, two that
+    have both flipped all they may are one bit too far apart, so one of those that meet must have a flip left.
     """
     low = BITS - prefix_bits
     chunk_bits = 0  # the next bits of the values, dealt with one combination at a time
@@ -95,7 +96,7 @@ def meetings(prints: np.ndarray, spare: np.ndarray, prefix_bits: int, values_at_
     label = np.arange(len(prints))
     rest, top = low - chunk_bits, np.uint64((1 << chunk_bits) - 1)
     for chunk in range(1 << chunk_bits):
-        values, owners = [], []
+        values, owners, spent = [], [], []
         away = np.bitwise_count(((prints >> np.uint64(rest)) & top) ^ np.uint64(chunk)) if chunk_bits else np.zeros(len(prints), np.uint8)
         for left in range(int(spare.max()) + 1):
             who = np.flatnonzero(spare.astype(int) - away == left)
@@ -103,6 +104,7 @@ def meetings(prints: np.ndarray, spare: np.ndarray, prefix_bits: int, values_at_
                 masks = _flips(range(rest), left)
                 values.append(((prints[who] & np.uint64((1 << rest) - 1))[:, None] ^ masks).ravel())
                 owners.append(np.repeat(who, len(masks)))
+                spent.append(np.tile(np.bitwise_count(masks) == left, len(who)))
         if not values:
             continue
         values, owners = np.concatenate(values), np.concatenate(owners)
@@ -112,6 +114,12 @@ def meetings(prints: np.ndarray, spare: np.ndarray, prefix_bits: int, values_at_
             continue
         place = np.minimum(np.searchsorted(met, values), len(met) - 1)
         hit = met[place] == values
+        if odd:
+            near = np.zeros(len(met), bool)
+            near[place[hit & ~np.concatenate(spent)]] = True
+            hit &= near[place]
+            if not hit.any():
+                continue
         label = _joined(label, place[hit], owners[hit])
     linked = np.flatnonzero(label != np.arange(len(label)))
     return linked, label[linked]
@@ -148,9 +156,8 @@ def near_links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
         own = rows["fingerprint"].to_numpy()
         if len(own) < 2:
             return pd.DataFrame({"a": own[:0], "b": own[:0]})
-        a, b = meetings(own.view(np.uint64), rows["spare"].to_numpy(), bits)
-        near = np.bitwise_count((own[a] ^ own[b]).view(np.uint64)) <= radius
-        return pd.DataFrame({"a": own[a], "b": own[b], "near": near})[["a", "b"]]
+        a, b = meetings(own.view(np.uint64), rows["spare"].to_numpy(), bits, radius % 2 == 1)
+        return pd.DataFrame({"a": own[a], "b": own[b]})
 
     return sent.groupBy("prefix").applyInPandas(meet, "a long, b long").distinct()
 

@@ -11,7 +11,8 @@ full-text indexes (FM-indexes) over shards of the corpus:
    key, so all places where a window may repeat meet in one shard. Under a key
    with very many places, each window is dealt by its own hash instead, and of
    equal windows that a task has gathered only the smallest document's is sent:
-   the others are known to be later copies.
+   the others are known to be later copies. Stretches travel as text, and words
+   are compared by their letters, so hashes only decide where they meet.
 3. Each shard indexes its stretches: suffixes in order, their preceding words
    in a wavelet matrix with packed bits. The stretches are then streamed
    through backward search, from right to left. After each word the matching
@@ -31,8 +32,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm.tables import fetched, nullable, stored, table
-from quire.llm.words import BLANK_PARTED, Texts, runs, text_blocks, whole
+from quire.llm.tables import bit_table, may_hold, nullable, stored, table
+from quire.llm.words import BLANK_PARTED, Texts, runs, text_blocks, whole, word_numbers
 
 WINDOW = 13
 GRAM = 4
@@ -225,55 +226,57 @@ def later_copies(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // SHARD_BYTES)
     keys = stored(repeated_keys(rows, window, parts, CROWDED), "repeated_keys")
-    crowded = fetched(keys.where("id is null").select(F.explode("keys").alias("key")))["key"].view(np.uint64)
-    sent = spark.sparkContext.broadcast(crowded)
+    # Some other keys may share a bit with a crowded one; they are then dealt window by window too, by all tasks alike
+    sent = spark.sparkContext.broadcast(bit_table(keys.where("id is null").select(F.explode("keys").alias("key")), "key"))
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for held in _gathered(batches):
-            shares = []
+            shares, texts = [], []
             for block in held:
                 key, owner, first, end, words = key_runs(block, window)
                 searched = np.isin(key, np.unique(block.rows.column(2).flatten().to_numpy().view(np.uint64)))
                 key, owner, first, end = (x[searched] for x in (key, owner, first, end))
-                alone = np.isin(key, sent.value)
+                alone = may_hold(sent.value, key)
                 times = np.where(alone, end - first, 1)
                 key, owner, first, end, alone = (np.repeat(x, times) for x in (key, owner, first, end, alone))
                 first = first + np.arange(len(first)) - np.repeat(np.cumsum(times) - times, times)
                 end = np.where(alone, first + 1, end)
                 key[alone] = runs(words, window)[first[alone]]
                 lengths = end - first + window - 1
-                at = np.arange(int(lengths.sum())) + np.repeat(first - np.cumsum(lengths) + lengths, lengths)
-                shares.append((key, alone, block.rows.column(0).to_numpy()[owner], first - block.first[owner], lengths, (words[at] >> np.uint64(32)).astype(np.uint32)))
-            key, alone, ids, first, lengths, words = (np.concatenate(x) for x in zip(*shares, strict=True))
-            starts = np.cumsum(lengths) - lengths
+                data = block.data.tobytes()
+                texts += [data[a:b] for a, b in zip(block.starts[first].tolist(), block.ends[first + lengths - 1].tolist(), strict=True)]
+                shares.append((key, alone, block.rows.column(0).to_numpy()[owner], first - block.first[owner], lengths))
+            key, alone, ids, first, lengths = (np.concatenate(x) for x in zip(*shares, strict=True))
             alone = np.flatnonzero(alone)
             if len(alone):
-                _, which = np.unique(key[alone], return_inverse=True)
+                seen: dict[bytes, int] = {}
+                which = np.array([seen.setdefault(b" ".join(texts[i].split()), len(seen)) for i in alone.tolist()])
                 least = np.full(which.max() + 1, np.iinfo(np.int64).max)
                 np.minimum.at(least, which, ids[alone])
                 copies = alone[ids[alone] > least[which]]
                 lengths[copies] = 0  # known to be later copies, so their words are not needed
                 key[copies] = ids[copies].view(np.uint64)
+                for i in copies.tolist():
+                    texts[i] = b""
             part = key % np.uint64(parts)
             order = np.argsort(part, kind="stable")
             own, cuts = np.unique(part[order], return_index=True)
             if not len(own):
                 continue
-            lengths = lengths[order]
-            at = np.arange(int(lengths.sum())) + np.repeat(starts[order] - np.cumsum(lengths) + lengths, lengths)
-            word_cuts = (np.cumsum(lengths) - lengths)[cuts]
-            split = lambda x, cuts: pa.array([y.tobytes() for y in np.split(x, cuts[1:])], pa.binary())
+            split = lambda x: pa.array([y.tobytes() for y in np.split(x[order], cuts[1:])], pa.binary())
             yield pa.record_batch({
-                "part": own.astype(np.int32), "ids": split(ids[order], cuts), "first": split(first[order].astype(np.int32), cuts),
-                "lengths": split(lengths.astype(np.int32), cuts), "words": split(words[at], word_cuts),
+                "part": own.astype(np.int32), "ids": split(ids), "first": split(first.astype(np.int32)), "lengths": split(lengths.astype(np.int32)),
+                "words": pa.array([b" ".join([texts[i] for i in x.tolist()]) for x in np.split(order, cuts[1:])], pa.binary()),
             })
 
     def search(batch: pd.DataFrame) -> pd.DataFrame:
-        ids, first, lengths, words = (np.concatenate([np.frombuffer(x, kind) for x in batch[name]]) for name, kind in (("ids", np.int64), ("first", np.int32), ("lengths", np.int32), ("words", np.uint32)))
+        ids, first, lengths = (np.concatenate([np.frombuffer(x, kind) for x in batch[name]]) for name, kind in (("ids", np.int64), ("first", np.int32), ("lengths", np.int32)))
+        data = np.frombuffer(b" ".join(batch.pop("words")), np.uint8)
         known = lengths == 0
         found = [(ids[known], first[known].astype(np.int64))]
         ids, first, lengths = ids[~known], first[~known], lengths[~known].astype(np.int64)
         if len(ids):
+            words = word_numbers(Texts(None, data, np.array([0, len(data)])).split(BLANK_PARTED))
             for stretch, word, earliest in Index(words, lengths, ids, window).earliest_of_windows(lengths):
                 later = earliest < ids[stretch]
                 found.append((ids[stretch[later]], first[stretch[later]] + word[later]))

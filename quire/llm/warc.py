@@ -29,8 +29,11 @@ from quire.session import new_work_dir
 MAGIC = b"WARC/1.1\r\n"
 LINE = "\r\n"
 LEAST = 1000
-#: Records of an archive file; a reading task holds one file at a time.
-RECORDS_PER_FILE = 2000
+#: Payloads of up to so many bytes, and how many of them a file gets; a reading task holds one file at a time.
+RECORDS_PER_FILE = {1 << 16: 2000, 1 << 20: 128, 1 << 24: 8, 1 << 31: 1}
+#: A record's header: the version and lines that name a field or go on with one.
+HEADER = re.compile(rb"WARC/1\.1\r\n((?:(?:[^\s:]+:|[ \t])[^\r\n]*\r\n)*)\r\n")
+LENGTH = re.compile(rb"^content-length:[ \t]*(\d+)[ \t]*\r$", re.IGNORECASE | re.MULTILINE)
 ID = "urn:page:"
 
 
@@ -65,8 +68,13 @@ def write_archives(pages: DataFrame, folder: str, least: int = LEAST, id: str =
         F.concat(F.lit("X-Payload-Length: "), F.col("size").cast("string")), F.lit("Content-Type: text/html"),
         F.concat(F.lit("Content-Length: "), F.when(again, F.lit("0")).otherwise(F.col("size").cast("string"))), F.lit(LINE),
     )
-    records = held.select(F.concat(header, F.when(again, F.lit("")).otherwise(F.col("payload"))).alias("value"))
-    records.write.option("lineSep", LINE * 2).option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
+    records = held.select("size", F.concat(header, F.when(again, F.lit("")).otherwise(F.col("payload"))).alias("value"))
+    largest, least = rows.agg(F.max("size")).first()[0] or 0, -1
+    for most, number in RECORDS_PER_FILE.items():
+        if least < largest or least < 0:
+            own = records.where(F.col("size").between(least + 1, most)) if largest > min(RECORDS_PER_FILE) else records
+            own.select("value").write.mode("append").option("lineSep", LINE * 2).option("maxRecordsPerFile", number).text(folder)
+        least = most
 
 
 def candidates(archive: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -74,10 +82,10 @@ def candidates(archive: bytes) -> tuple[np.ndarray, np.ndarray]:
     at, to = [], []
     place = archive.find(MAGIC)
     while place >= 0:
-        head_end = archive.find(b"\r\n\r\n", place)
-        length = re.search(rb"\r\ncontent-length:[ \t]*(\d+)[ \t]*\r\n", archive[place : head_end + 2].lower()) if head_end >= 0 else None
+        head = HEADER.match(archive, place)
+        length = LENGTH.search(head[1]) if head else None
         at.append(place)
-        to.append(head_end + 4 + int(length[1]) + 4 if length else -1)
+        to.append(head.end() + int(length[1]) + 4 if length else -1)
         place = archive.find(MAGIC, place + 1)
     return np.array(at, np.int64), np.array(to, np.int64)
 
@@ -104,9 +112,9 @@ def records_of(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
         return
     chain = on_chain(at, to)
     for a, b in zip(at[chain].tolist(), to[chain].tolist(), strict=True):
-        head_end = archive.find(b"\r\n\r\n", a)
-        lines = archive[a + len(MAGIC) : head_end].decode("utf-8", "replace").split("\r\n")
-        yield {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines)}, archive[head_end + 4 : b - 4] if b >= 0 else b""
+        head = HEADER.match(archive, a)
+        lines = head[1].decode("utf-8", "replace").split("\r\n") if head else []
+        yield {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines)}, archive[head.end() : b - 4] if b >= 0 else b""
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:

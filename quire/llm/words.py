@@ -18,6 +18,8 @@ import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 21
 PIECE_WORDS = 1 << 14
+#: Bytes of a word that are looked at for all words together; the rest of longer ones is done one by one.
+TOGETHER = 32
 
 
 def byte_class(separators: bytes) -> np.ndarray:
@@ -95,6 +97,27 @@ class Texts:
         return mix(out)
 
 
+def word_numbers(text: Texts) -> np.ndarray:
+    """A number for each word of split texts: equal for equal words, and for no others."""
+    _, first, number = np.unique(text.hashes(), return_index=True, return_inverse=True)
+    data, starts, sizes = text.data, text.starts, text.ends - text.starts
+    like = first[number]  # the word that each is held to equal
+    same = sizes == sizes[like]
+    left = np.flatnonzero(same & (like != np.arange(len(like))))
+    for i in range(TOGETHER):
+        left = left[sizes[left] > i]
+        if not len(left):
+            break
+        same[left] &= data[starts[left] + i] == data[starts[like[left]] + i]
+    word = lambda i: data[starts[i] : starts[i] + sizes[i]].tobytes()
+    for i in left[sizes[left] > TOGETHER].tolist():
+        same[i] &= word(i) == word(like[i])
+    if not same.all():  # different words with one hash
+        seen: dict[bytes, int] = {}
+        number = np.array([seen.setdefault(word(i), len(seen)) for i in range(len(sizes))])
+    return number
+
+
 _TABLES = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 

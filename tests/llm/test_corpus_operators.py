@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quire.llm import bpe, decontaminate, language, license_scan, neighbours, ppm, simhash, substrings, url_rules, warc
+from quire.llm import bpe, decontaminate, language, license_scan, neighbours, ppm, simhash, substrings, url_rules, warc, words
 
 WORDS = [a + b + c for a in ("ba", "ke", "mi", "so") for b in ("la", "ne", "ru") for c in ("", "t", "nd", "s")]
 
@@ -65,7 +65,8 @@ def test_archives_round_trip(spark, tmp_path):
     assert got["3"]["payload_digest"] == got["4"]["payload_digest"]
 
 
-def test_fingerprints_meet_within_the_radius(spark):
+@pytest.mark.parametrize("radius", [3, 4])
+def test_fingerprints_meet_within_the_radius(spark, radius):
     rng = np.random.default_rng(3)
     prints = rng.integers(0, 1 << 63, 40, dtype=np.uint64)
     for _ in range(160):  # chains of values a few bits apart
@@ -80,10 +81,10 @@ def test_fingerprints_meet_within_the_radius(spark):
         return i
 
     for i in range(len(prints)):
-        for j in np.flatnonzero(np.bitwise_count(prints[i] ^ prints) <= 4):
+        for j in np.flatnonzero(np.bitwise_count(prints[i] ^ prints) <= radius):
             root[max(find(i), find(j))] = min(find(i), find(j))
     rows = spark.createDataFrame([(int(x),) for x in prints.view(np.int64)], "fingerprint long")
-    links = simhash.near_links(rows).collect()
+    links = simhash.near_links(rows, radius).collect()
     place = {int(x): i for i, x in enumerate(prints.view(np.int64))}
     assert all(find(place[a]) == find(place[b]) for a, b in links)
     joined = simhash.connected_labels(rows.withColumnRenamed("fingerprint", "key"), spark.createDataFrame(links, "a long, b long"))
@@ -202,3 +203,85 @@ def test_benchmark_leaks(spark):
     assert {(r["doc_id"], r["item_id"]) for r in got} == {(0, 1), (1, 2), (5, 0), (5, 4)}
     assert {r["first_word"] for r in got if r["doc_id"] == 0} == {50}
     assert not decontaminate.find_leaks(documents, benchmark.where("false")).collect()
+
+
+def test_words_with_equal_hash_halves_are_not_copies(spark):
+    around = prose(8, 12)
+    rows = spark.createDataFrame([(1, f"{around} n31411"), (2, f"{around} n131958"), (3, f"{around}  n31411")], "doc_id long, text string")
+    assert {i: r["n_removed"] for i, r in by_id(substrings.remove_later_copies(rows)).items()} == {1: 0, 2: 0, 3: 13}
+
+
+def test_words_with_one_hash_get_numbers_of_their_own(monkeypatch):
+    data = np.frombuffer(b"one two one three " + b"long" * 20 + b" " + b"long" * 19 + b"lond two", np.uint8)
+    text = words.Texts(None, data, np.array([0, len(data)])).split(words.BLANK_PARTED)
+    plain = data.tobytes().split()
+    for hashes in (text.hashes(), np.zeros(len(plain), np.uint64)):
+        monkeypatch.setattr(words.Texts, "hashes", lambda self, h=hashes: h)
+        number = words.word_numbers(text)
+        assert all((number[i] == number[j]) == (plain[i] == plain[j]) for i in range(len(plain)) for j in range(len(plain)))
+
+
+def test_license_rows_keep_their_documents(spark):
+    rows = [(i, "all rights reserved" if i % 3 == 0 else prose(i, i % 7)) for i in range(3000)]
+    got = by_id(license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string").repartition(16)))
+    assert len(got) == 3000 and all(got[i]["n_base"] == (i % 3 == 0) and got[i]["n_words"] == len(t.split()) for i, t in rows)
+
+
+def test_license_words_out_of_order_are_no_notice(spark):
+    apache = "licensed under the apache license version 2 0"
+    turned = "2 0 x version 2 x license version x apache license x the apache x under the x licensed under"
+    texts = ["2 0 " * 5, turned, f"{apache} {'2 0 ' * 50}", apache.replace("the", "the new"), f"{'2 0 ' * 300}{apache}", " ".join([apache] * 3)]
+    got = by_id(license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [got[i]["labels"] for i in range(len(texts))] == ["", "", "apache", "apache", "apache", "apache"]
+    assert (got[4]["spans"][0]["first"], got[4]["spans"][0]["last"]) == (600, 607)
+
+
+def test_license_base_labels_against_a_plain_search(spark):
+    pick = random.Random(11)
+    vocabulary = ["cc", "by", "General", "public", "license", "ALL", "rights", "reserved", "é", "x-y", "\n"]
+    texts = [" ".join(pick.choices(vocabulary, k=pick.randint(0, 40))) for _ in range(200)]
+    got = by_id(license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    for i, text in enumerate(texts):
+        own = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
+        places = [(at, label) for label, phrases in license_scan.BASE_PHRASES.items() for p in phrases for at in range(len(own)) if own[at : at + len(p.split())] == p.split()]
+        expected = (len(own), len(places), min(places)[0] if places else None, max(places)[0] if places else None, ",".join(sorted({x for _, x in places})))
+        assert tuple(got[i][c] for c in ("n_words", "n_base", "first_word", "last_word", "base_labels")) == expected
+
+
+def test_short_items_with_every_fourth_word_changed(spark):
+    items = [prose(30 + i, 15) for i in range(4)]
+    edited = [" ".join(f"new{k}" if k % 4 == 3 else w for k, w in enumerate(item.split())) for item in items]
+    documents = spark.createDataFrame([(i, f"{prose(50 + i, 40)} {text} {prose(60 + i, 40)}") for i, text in enumerate(edited)], "doc_id long, text string")
+    found = decontaminate.find_leaks(documents, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} >= {(i, i) for i in range(4)}
+
+
+def test_archives_of_payloads_that_look_like_records(spark, tmp_path):
+    trap = "WARC/1.1\r\n" * 300_000
+    pages = [(1, "http://a", trap), (2, "http://b", "x" * 70_000), (3, "http://c", "small")]
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{tmp_path}/warc")
+    got = by_id(warc.read_archives(spark, f"{tmp_path}/warc"), "id")
+    assert {i: bytes(r["payload"]).decode() for i, r in got.items()} == {str(i): html for i, _, html in pages}
+
+
+def test_empty_tables(spark):
+    none = lambda columns: spark.createDataFrame([], columns)
+    documents = none("doc_id long, text string, lang string")
+    assert not license_scan.scan_licenses(documents).collect()
+    assert not simhash.near_duplicates(documents).collect()
+    assert not substrings.remove_later_copies(documents).collect()
+    assert not neighbours.nearest(none("vec_id long, embedding array<float>"), F.col("vec_id") % 50 == 0).collect()
+    assert not url_rules.apply_rules(none("page_id long, url string"), spark.createDataFrame(url_rules.RULES, "host string, path string, verdict string")).collect()
+    assert not bpe.encode_texts(documents, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).collect()
+
+
+def test_repeated_rows(spark):
+    shared = prose(70, 30)
+    rows = [(1, shared), (1, shared), (2, shared), (2, shared)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    cut = substrings.remove_later_copies(documents).collect()
+    assert sorted((r["doc_id"], r["n_removed"]) for r in cut) == [(1, 0), (1, 0), (2, 30), (2, 30)]
+    assert [r["component_id"] for r in simhash.near_duplicates(documents).collect()] == [1] * 4
+    assert len(license_scan.scan_licenses(documents).collect()) == 4
+    leaks = decontaminate.find_leaks(documents, spark.createDataFrame([(5, shared), (5, shared)], "item_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in leaks) == [(1, 5), (1, 5), (2, 5), (2, 5)]
