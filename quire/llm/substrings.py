@@ -69,14 +69,14 @@ def key_runs(block: Texts, window: int) -> tuple[np.ndarray, np.ndarray, np.ndar
 
 
 class Index:
-    """An FM-index over stretches of words; ``documents`` says whose each stretch is."""
+    """An FM-index over stretches of words, given as numbers from 0; ``documents`` says whose each stretch is."""
 
     def __init__(self, words: np.ndarray, lengths: np.ndarray, documents: np.ndarray, window: int):
         self.window, ends = window, np.cumsum(lengths)
-        self.values, symbols = np.unique(words, return_inverse=True)
+        self.largest = int(words.max()) + 1
         text = np.zeros(len(words) + len(lengths), np.int64)  # a zero ends each stretch
         place = np.arange(len(words)) + np.repeat(np.arange(len(lengths)), lengths)
-        text[place] = symbols + 1
+        text[place] = words + 1
         self.text, self.ends, n = text, ends + np.arange(len(lengths)), len(text)
         ranks, size = {1: text}, 1
         while size < window:
@@ -93,7 +93,7 @@ class Index:
         self.earliest = np.zeros(n, documents.dtype)
         self.earliest[heads] = np.minimum.reduceat(owner, heads)
         self._wavelet(text[order - 1])
-        counts = np.bincount(text, minlength=len(self.values) + 1)
+        counts = np.bincount(text, minlength=self.largest + 1)
         self.begin = np.cumsum(counts) - counts - self._descend(np.arange(len(counts)), np.zeros(len(counts), np.int64))
 
     @staticmethod
@@ -113,7 +113,7 @@ class Index:
     def _wavelet(self, column: np.ndarray) -> None:
         """Level by level, the symbols' bits, packed, with running counts of the ones."""
         self.levels = []
-        for bit in range(len(self.values).bit_length() - 1, -1, -1):
+        for bit in range(self.largest.bit_length() - 1, -1, -1):
             ones = (column >> bit & 1).astype(bool)
             packed = np.packbits(np.append(ones, np.zeros(64 - len(ones) % 64, bool)), bitorder="little").view(np.uint64)
             before = np.cumsum(np.append(0, np.bitwise_count(packed).astype(np.int32)))[:-1].astype(np.int32)

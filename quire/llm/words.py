@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -98,19 +99,22 @@ class Texts:
 
 
 def word_numbers(text: Texts) -> np.ndarray:
-    """A number for each word of split texts: equal for equal words, and for no others."""
-    _, first, number = np.unique(text.hashes(), return_index=True, return_inverse=True)
-    data, starts, sizes = text.data, text.starts, text.ends - text.starts
+    """A number (from 0) for each word of split texts: equal for equal words, and for no others."""
+    number, found = pd.factorize(text.hashes())
+    first = np.zeros(len(found), np.int64)
+    first[number[::-1]] = np.arange(len(number))[::-1]
+    starts, sizes = text.starts, text.ends - text.starts
     like = first[number]  # the word that each is held to equal
     same = sizes == sizes[like]
+    eight = np.ndarray(len(text.data) + 1, "<u8", np.append(text.data, np.zeros(8, np.uint8)), strides=(1,))  # the bytes from each place on
     left = np.flatnonzero(same & (like != np.arange(len(like))))
-    for i in range(TOGETHER):
-        left = left[sizes[left] > i]
-        if not len(left):
-            break
-        same[left] &= data[starts[left] + i] == data[starts[like[left]] + i]
-    word = lambda i: data[starts[i] : starts[i] + sizes[i]].tobytes()
-    for i in left[sizes[left] > TOGETHER].tolist():
+    at = 0
+    while len(left) and at < TOGETHER:
+        same[left] &= (eight[starts[left] + at] ^ eight[starts[like[left]] + at]) & _FIRST_BYTES[np.minimum(sizes[left] - at, 8)] == 0
+        at += 8
+        left = left[sizes[left] > at]
+    word = lambda i: text.data[starts[i] : starts[i] + sizes[i]].tobytes()
+    for i in left.tolist():
         same[i] &= word(i) == word(like[i])
     if not same.all():  # different words with one hash
         seen: dict[bytes, int] = {}
@@ -118,6 +122,7 @@ def word_numbers(text: Texts) -> np.ndarray:
     return number
 
 
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _TABLES = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
