@@ -18,18 +18,26 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions.text import shelf_of_path, shelf_root, tokens
 from quire.session import new_work_dir
+from quire.sources.versions import next_version, numbered, publish, published
 
 COLUMNS = ("title", "content")
 DEFAULT_TERM_BUCKETS = 64
 MIN_TERM_BUCKETS, MAX_TERM_BUCKETS = 8, 8192  # more folders than that slow every listing; larger buckets have several files
 BYTES_PER_BUCKET = 256 << 20
-# Stored postings; stated, since a table without rows has no files to tell it.
-POSTINGS_SCHEMA = "shelf string, path string, col string, term string, tf int, positions array<int>, term_bucket int"
+# The parts of a stored index: the column whose hash deals a part's rows over buckets, and its columns.
+PARTS = {
+    "postings": ("term", "shelf string, path string, col string, term string, tf int, positions array<int>"),
+    "term_stats": ("term", "shelf string, term string, df_any long, df_title long, df_content long, cf long"),
+    "doc_stats": ("path", "path string, shelf string, dl_title int, dl_content int, dl int"),
+    "corpus_stats": ("shelf", "shelf string, n long, total_tokens long, avgdl double"),
+    "notes": ("path", "path string, shelf string, title string, content string"),
+}
+POSTINGS_SCHEMA = f"{PARTS['postings'][1]}, term_bucket int"
 
 
 def choose_buckets(notes: DataFrame, bytes_per_bucket: int = BYTES_PER_BUCKET) -> int:
@@ -147,48 +155,97 @@ class SearchIndex:
     corpus_stats: DataFrame
     note_terms: DataFrame | None = None  # the per-(note, term) aggregate both derive from
     buckets: int = DEFAULT_TERM_BUCKETS
+    notes: DataFrame | None = None  # the texts, which result pages show
 
     def write(self, folder: str, buckets: int | None = None) -> None:
-        """Persist the index under ``folder``.
-
-        Postings are partitioned into ``term_bucket`` folders and sorted by
-        term inside each file, so a lookup by term prunes to one folder and
-        skips row groups by min/max. The shuffle uses a rebalance on the
-        bucket: adaptive execution splits a bucket holding a stop-word-like
-        term into several tasks and merges small ones, and no sampling pass
-        over the data is needed.
-
-        When the index was just built, the per-(note, term) aggregate is
-        written to the shared work folder first, so postings and term
-        statistics tokenise the notes once and lost executors cost nothing;
-        shelf totals are summed from the written note lengths.
+        """Store the index under ``folder``, as its newest version.
+
+        Every part lies in folders per version and bucket, sorted inside each
+        file, so a lookup by term or path prunes to one folder and skips row
+        groups by min/max. A manifest names the version of every bucket; it is
+        published last, so readers find the old index or the new one, and
+        :func:`update_index` replaces single buckets.
+
+        When the index was just built, its notes are written first and read
+        back, and then the per-(note, term) aggregate is, so repeats of notes are
+        resolved once and postings and term statistics tokenise them once.
         """
         buckets = buckets or self.buckets
         spark = self.doc_stats.sparkSession
-        spark.createDataFrame([(buckets,)], "term_buckets int").write.mode("overwrite").parquet(f"{folder}/meta")
-        nt = self.note_terms
-        if nt is not None:
+        number = _new_number(spark, folder)
+        written = []
+        index = self
+        if self.notes is not None:
+            written += write_part(self.notes, folder, "notes", number, buckets)
+            if self.note_terms is not None:
+                index = build_index(read_part(spark, folder, "notes", written))
+        p, ts = index.postings, index.term_stats
+        if index.note_terms is not None:
             terms = f"{new_work_dir(spark, 'note_terms')}/rows"
-            nt.write.parquet(terms)
+            index.note_terms.write.parquet(terms)
             nt = spark.read.parquet(terms)
-        p = self.postings if nt is None else postings_from_note_terms(nt)
-        ts = self.term_stats if nt is None else term_stats_from_note_terms(nt)
-        write_postings(p, f"{folder}/postings", buckets)
-        ts.write.mode("overwrite").parquet(f"{folder}/term_stats")
-        self.doc_stats.write.mode("overwrite").parquet(f"{folder}/doc_stats")
-        written = spark.read.parquet(f"{folder}/doc_stats")
-        corpus_stats_from_doc_stats(written).write.mode("overwrite").parquet(f"{folder}/corpus_stats")
+            p, ts = postings_from_note_terms(nt), term_stats_from_note_terms(nt)
+        written += write_part(p, folder, "postings", number, buckets)
+        written += write_part(ts, folder, "term_stats", number, buckets)
+        written += write_part(index.doc_stats, folder, "doc_stats", number, buckets)
+        totals = corpus_stats_from_doc_stats(read_part(spark, folder, "doc_stats", written))
+        written += write_part(totals, folder, "corpus_stats", number, 1)
+        _publish_manifest(spark, folder, buckets, written)
 
 
 def write_postings(postings_df: DataFrame, folder: str, buckets: int = DEFAULT_TERM_BUCKETS) -> None:
-    p = postings_df.withColumn("term_bucket", term_bucket("term", buckets))
-    (
-        p.hint("rebalance", "term_bucket")
-        .sortWithinPartitions("term_bucket", "term", "path")
-        .write.mode("overwrite")
-        .partitionBy("term_bucket")
-        .parquet(folder)
-    )
+    """Postings in ``term_bucket`` folders, sorted by term.
+
+    The shuffle is a rebalance on the bucket: adaptive execution splits a bucket
+    holding a stop-word-like term into several tasks and merges small ones.
+    """
+    _write_buckets(postings_df, folder, "term", ["term", "path"], buckets)
+
+
+def _write_buckets(rows: DataFrame, folder: str, key: str, order: list[str], buckets: int) -> None:
+    bucket = f"{key}_bucket"
+    rows = rows.withColumn(bucket, term_bucket(key, buckets)).hint("rebalance", bucket)
+    rows.sortWithinPartitions(bucket, *order).write.mode("overwrite").partitionBy(bucket).parquet(folder)
+
+
+def _new_number(spark: SparkSession, folder: str) -> int:
+    """A version number that no part has used, not even in a broken write."""
+    return max(int(next_version(spark, f"{folder}/{part}").rpartition("=")[2]) for part in PARTS)
+
+
+def write_part(rows: DataFrame, folder: str, part: str, number: int, buckets: int) -> list[Row]:
+    """Write rows of a part as version ``number``; the manifest entries of the buckets that have some."""
+    key, columns = PARTS[part]
+    names = [c.split()[0] for c in columns.split(", ")]
+    path = f"{folder}/{part}/v={number}"
+    _write_buckets(rows.select(*names), path, key, [c for c in (key, "path") if c in names], buckets)
+    return [Row(part=part, bucket=b, version=number) for b in numbered(rows.sparkSession, path, name=f"{key}_bucket")]
+
+
+def read_part(spark: SparkSession, folder: str, part: str, manifest: list[Row]) -> DataFrame:
+    """A part's rows, with their bucket, from the versions that a manifest names."""
+    key, columns = PARTS[part]
+    paths = [f"{folder}/{part}/v={e.version}/{key}_bucket={e.bucket}" for e in manifest if e.part == part]
+    schema = f"{columns}, {key}_bucket int"
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", f"{folder}/{part}").parquet(*paths).drop("v")
+
+
+def _publish_manifest(spark: SparkSession, folder: str, buckets: int, entries: list[Row]) -> None:
+    """A row per part and bucket (a few thousand each at most), and one that tells the number of buckets."""
+    rows = [("", buckets, 0), *((e.part, e.bucket, e.version) for e in entries)]
+    publish(spark.createDataFrame(rows, "part string, bucket int, version int").coalesce(1), f"{folder}/manifest")
+
+
+def _manifest(spark: SparkSession, folder: str) -> tuple[int, list[Row]]:
+    entries = published(spark, f"{folder}/manifest").collect()
+    return next(e.bucket for e in entries if not e.part), [e for e in entries if e.part]
+
+
+def stored_versions(spark: SparkSession, folder: str) -> dict[tuple[str, int], int]:
+    """The version of every (part, bucket) of a stored index, as a new reader finds it."""
+    return {(e.part, e.bucket): e.version for e in _manifest(spark, folder)[1]}
 
 
 def build_index(notes: DataFrame) -> SearchIndex:
@@ -202,18 +259,42 @@ def build_index(notes: DataFrame) -> SearchIndex:
         corpus_stats=corpus_stats_from_doc_stats(ds),
         note_terms=nt,
         buckets=choose_buckets(notes),
+        notes=notes.select("path", *TEXT_COLUMNS),
     )
 
 
-def load_index(spark, folder: str) -> SearchIndex:
-    """Read an index written by :meth:`SearchIndex.write`."""
+def load_index(spark: SparkSession, folder: str) -> SearchIndex:
+    """The newest version of an index written by :meth:`SearchIndex.write` or :func:`update_index`."""
+    buckets, manifest = _manifest(spark, folder)
+    part = lambda name: read_part(spark, folder, name, manifest)
     return SearchIndex(
-        postings=spark.read.schema(POSTINGS_SCHEMA).parquet(f"{folder}/postings"),
-        doc_stats=spark.read.parquet(f"{folder}/doc_stats"),
-        term_stats=spark.read.parquet(f"{folder}/term_stats"),
-        corpus_stats=spark.read.parquet(f"{folder}/corpus_stats"),
-        buckets=spark.read.parquet(f"{folder}/meta").first()[0],
+        postings=part("postings"), doc_stats=part("doc_stats").drop("path_bucket"), term_stats=part("term_stats").drop("term_bucket"),
+        corpus_stats=part("corpus_stats").drop("shelf_bucket"), notes=part("notes"), buckets=buckets,
+    )
+
+
+def update_index(spark: SparkSession, folder: str, delta: IndexDelta) -> SearchIndex:
+    """Bring a stored index up to date with a written delta; returns it as a new reader finds it.
+
+    Only buckets that hold a term or path of the touched notes are written
+    anew, the others keep their files. One writer at a time may update an index.
+    """
+    buckets, manifest = _manifest(spark, folder)
+    in_buckets = lambda rows, key: {r[0] for r in rows.select(term_bucket(key, buckets)).distinct().collect()}
+    changed = {"term": in_buckets(delta.term_stats, "term"), "path": in_buckets(delta.touched, "path"), "shelf": {0}}
+    if not changed["path"]:
+        return load_index(spark, folder)
+    is_changed = lambda e: e.bucket in changed[PARTS[e.part][0]]
+    old = [e for e in manifest if is_changed(e)]
+    part = lambda name: read_part(spark, folder, name, old)
+    held = SearchIndex(
+        postings=part("postings"), doc_stats=part("doc_stats").drop("path_bucket"), term_stats=part("term_stats").drop("term_bucket"),
+        corpus_stats=part("corpus_stats").drop("shelf_bucket"), notes=part("notes").drop("path_bucket"), buckets=buckets,
     )
+    after, number = apply_delta(held, delta), _new_number(spark, folder)
+    written = [e for name in PARTS for e in write_part(getattr(after, name), folder, name, number, 1 if name == "corpus_stats" else buckets)]
+    _publish_manifest(spark, folder, buckets, [e for e in manifest if not is_changed(e)] + written)
+    return load_index(spark, folder)
 
 
 def postings_for_terms(index: SearchIndex, terms: list[str]) -> DataFrame:
@@ -305,6 +386,7 @@ class IndexDelta:
     doc_stats: DataFrame     # lengths of the new versions
     term_stats: DataFrame    # per (shelf, term): d_any, d_title, d_content, d_cf
     corpus_stats: DataFrame  # per shelf: dn, dt (note count and token total changes)
+    notes: DataFrame | None = None  # the new versions themselves
 
     def write(self, folder: str, buckets: int = DEFAULT_TERM_BUCKETS) -> None:
         self.touched.sparkSession.createDataFrame([(buckets,)], "term_buckets int").write.mode(
@@ -315,6 +397,7 @@ class IndexDelta:
         self.doc_stats.write.mode("overwrite").parquet(f"{folder}/doc_stats")
         self.term_stats.write.mode("overwrite").parquet(f"{folder}/term_stats_delta")
         self.corpus_stats.write.mode("overwrite").parquet(f"{folder}/corpus_stats_delta")
+        self.notes.write.mode("overwrite").parquet(f"{folder}/notes")
 
 
 def index_delta(old: DataFrame, new: DataFrame) -> IndexDelta:
@@ -325,6 +408,7 @@ def index_delta(old: DataFrame, new: DataFrame) -> IndexDelta:
         doc_stats=doc_stats(new),
         term_stats=term_stats_delta(old, new),
         corpus_stats=corpus_stats_delta(doc_stats(old), doc_stats(new)),
+        notes=new.select("path", *TEXT_COLUMNS),
     )
 
 
@@ -342,7 +426,7 @@ def shelf_moves_delta(index: SearchIndex, moves: DataFrame, base: str) -> IndexD
     """The delta that renamed and deleted shelves cause, from the stored postings alone.
 
     ``moves``: a row per shelf that changed, with its old ``name`` and the name
-    ``now`` (null: deleted). No text is read: a moved note keeps its terms and
+    ``now`` (null: deleted). No text is tokenised: a moved note keeps its terms and
     positions under its new path.
     """
     below_shelf = F.expr(f"substring(path, length(name) + {len(base.rstrip('/')) + 2})")
@@ -364,6 +448,7 @@ def shelf_moves_delta(index: SearchIndex, moves: DataFrame, base: str) -> IndexD
         doc_stats=new_lengths,
         term_stats=term_stats_delta_from_note_terms(terms(old_postings), terms(new_postings)),
         corpus_stats=corpus_stats_delta(old_lengths, new_lengths),
+        notes=sides(index.notes)[1].select("path", *TEXT_COLUMNS),
     )
 
 
@@ -390,6 +475,7 @@ def load_index_delta(spark, folder: str) -> IndexDelta:
         doc_stats=spark.read.parquet(f"{folder}/doc_stats"),
         term_stats=spark.read.parquet(f"{folder}/term_stats_delta"),
         corpus_stats=spark.read.parquet(f"{folder}/corpus_stats_delta"),
+        notes=spark.read.parquet(f"{folder}/notes"),
     )
 
 
@@ -398,8 +484,8 @@ def apply_delta(index: SearchIndex, delta: IndexDelta) -> SearchIndex:
 
     Postings and note lengths of touched paths are dropped and replaced by
     those of the new rows; term and shelf statistics move by the delta only.
-    Equal to :func:`build_index` on the new snapshot. To keep it, write the
-    result to a new folder: it still reads the old one.
+    Equal to :func:`build_index` on the new snapshot. :func:`update_index` keeps
+    the result.
     """
     new_postings = delta.postings
     if "term_bucket" in index.postings.columns:  # a stored index; the delta may have been cut otherwise
@@ -415,4 +501,8 @@ def apply_delta(index: SearchIndex, delta: IndexDelta) -> SearchIndex:
         (F.coalesce("total_tokens", F.lit(0)) + F.coalesce("dt", F.lit(0))).cast("long").alias("total_tokens"),
     )
     cs = cs.where(F.col("n") > 0).withColumn("avgdl", F.col("total_tokens") / F.col("n"))
-    return SearchIndex(postings=postings_out, doc_stats=ds_out, term_stats=ts_out, corpus_stats=cs, buckets=index.buckets)
+    texts = None
+    if index.notes is not None and delta.notes is not None:
+        columns = ["path", *TEXT_COLUMNS]
+        texts = index.notes.select(*columns).join(delta.touched, "path", "left_anti").unionByName(delta.notes.select(*columns))
+    return SearchIndex(postings=postings_out, doc_stats=ds_out, term_stats=ts_out, corpus_stats=cs, buckets=index.buckets, notes=texts)

@@ -12,6 +12,7 @@ from quire.operators.changes import acted_events, debounce, fold_outcomes, note_
 from quire.session import new_work_dir
 from quire.sources.notes import latest_notes
 from quire.sources.tables import read_table
+from quire.sources.versions import publish
 
 
 def event_kind_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +47,7 @@ def get_by_path(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_notes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Remove every path a remove event names; report whether a row was removed.
 
-    Writes the notes table without the removed paths under ``out_dir``
+    Publishes the notes table without the removed paths under ``out_dir``
     (a fresh folder below the session's checkpoint folder by default).
     """
     indexed = read_table(spark, data_dir, "indexed_notes")
@@ -56,5 +57,5 @@ def remove_notes(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     held = indexed.select("path").distinct().withColumn("hit", F.lit(True))
     report = removed.join(held, "path", "left").select("path", F.coalesce("hit", F.lit(False)).alias("removed"))
     out = out_dir or new_work_dir(spark, "remove_notes")
-    latest_notes(indexed).join(removed, "path", "left_anti").write.mode("overwrite").parquet(f"{out}/notes")
+    publish(latest_notes(indexed).join(removed, "path", "left_anti"), f"{out}/notes")
     return report

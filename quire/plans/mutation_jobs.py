@@ -16,6 +16,7 @@ from quire.plans.shelf_jobs import apply_shelf_requests
 from quire.session import new_work_dir
 from quire.sources.files import DEFAULT_SHELVES_BASE
 from quire.sources.tables import read_table
+from quire.sources.versions import publish, published
 
 
 def _inputs(spark: SparkSession, data_dir: str, ops: tuple[str, ...]):
@@ -28,11 +29,11 @@ def _persist(spark, files, req, out, job, out_dir, base, events: bool = False) -
     folder = out_dir or new_work_dir(spark, job)
     out.write.mode("overwrite").parquet(f"{folder}/batch_output")
     done = spark.read.parquet(f"{folder}/batch_output")
-    resulting_notes(files, req, done, base).write.mode("overwrite").parquet(f"{folder}/notes")
+    notes = publish(resulting_notes(files, req, done, base), f"{folder}/notes")
     if events:
         touched = done.where(F.col("rtype") == "state").select("path", "seq", "present")
         known = files.select("path", F.lit(True).alias("known")).distinct()
-        texts = spark.read.parquet(f"{folder}/notes").select("path", "content")
+        texts = notes.select("path", "content")
         kind = F.when(~F.col("present"), "remove").when(F.col("known"), "modify").otherwise("create")
         touched.join(known, "path", "left").join(texts, "path", "left").join(
             req.select("seq", F.col("requested_at").alias("ts")), "seq"
@@ -111,5 +112,5 @@ def apply_all_requests(spark: SparkSession, data_dir: str, out_dir: str | None =
     shelves = spark.read.parquet(f"{folder}/shelf_requests/shelves").select(F.col("name").alias("shelf"))
     req = read_table(spark, data_dir, "note_requests").join(shelves, "shelf", "left_semi")
     _persist(spark, files, req, apply_requests(files, req, base), "apply_all_requests", folder, base, events=True)
-    notes = spark.read.parquet(f"{folder}/notes").where(is_markdown_name("path") & F.col("content").isNotNull())
+    notes = published(spark, f"{folder}/notes").where(is_markdown_name("path") & F.col("content").isNotNull())
     return notes.select("path", "shelf", "title", "content")

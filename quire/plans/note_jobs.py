@@ -200,12 +200,13 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_notes_with_files(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: dt.datetime | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: dt.datetime | None = None, index_dir: str | None = None
 ) -> DataFrame:
     """Start-up reconciliation: new notes added, changed refreshed, vanished dropped.
 
     Writes the removals (indexed paths with no note file), the new notes
-    table, and the index delta of the touched paths only.
+    table, and the index delta of the touched paths only. With ``index_dir``,
+    that stored index is updated by the delta.
     """
     out = out_dir or new_work_dir(spark, "reconcile")
     before = _notes(spark, data_dir)
@@ -214,5 +215,7 @@ def reconcile_notes_with_files(
         f"{out}/removed"
     )
     notes = _write_notes(spark, reconcile(before, files, _as_of(as_of)), "reconcile", out)
-    I.write_index_delta(before, notes, f"{out}/index_delta")
+    delta = I.write_index_delta(before, notes, f"{out}/index_delta")
+    if index_dir:
+        I.update_index(spark, index_dir, delta)
     return notes

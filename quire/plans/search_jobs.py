@@ -17,7 +17,7 @@ from quire.operators import search as S
 from quire.operators.highlight import highlight_titles as mark_titles
 from quire.operators.highlight import content_snippets
 from quire.operators.suggest import suggest as suggest_titles_op
-from quire.operators.index import build_index, load_index
+from quire.operators.index import build_index, load_index, term_bucket
 from quire.plans.index_jobs import build_search_index
 from quire.session import new_work_dir
 from quire.sources.notes import latest_notes
@@ -219,15 +219,16 @@ def answer_on_index(spark: SparkSession, index_dir: str, shelf: str, query: str,
                     limit: int = S.DEFAULT_LIMIT, offset: int = 0) -> DataFrame:
     """Answer one search from an index that ``build_search_index`` stored: place, path, title, content, rank.
 
-    Only the postings of the query's words are read, and of the notes' text the
-    files that may hold the page's paths: the texts are stored in path order.
+    Only the postings of the query's words are read, and of the notes' texts the
+    buckets that hold the page's paths.
     """
     log = spark.createDataFrame([(0, "search", shelf, query, scope, limit, offset)], "query_id long, kind string, shelf string, query string, scope string, result_limit int, result_offset int")
-    pages = S.ranked_pages(S.parse_requests(log), load_index(spark, index_dir))
-    page = spark.createDataFrame(pages.collect(), pages.schema)  # at most ``limit`` rows
-    texts = spark.read.parquet(f"{index_dir}/notes").join(F.broadcast(page), "path")
-    ends = page.agg(F.min("path"), F.max("path")).first()
-    return texts.where(F.col("path").between(*map(F.lit, ends))).select("place", "path", "title", "content", "rank")
+    index = load_index(spark, index_dir)
+    found = f"{new_work_dir(spark, 'result_page')}/page"
+    S.ranked_pages(S.parse_requests(log), index).withColumn("path_bucket", term_bucket("path", index.buckets)).write.parquet(found)
+    page = spark.read.parquet(found)
+    buckets = [r[0] for r in page.select("path_bucket").distinct().collect()]
+    return index.notes.where(F.col("path_bucket").isin(buckets)).join(page.drop("path_bucket"), "path").select("place", "path", "title", "content", "rank")
 
 
 def search_basic_on_index(spark: SparkSession, data_dir: str, out_dir: str | None = None, shelf: str = "inbox", query: str = "See md") -> DataFrame:

@@ -17,6 +17,7 @@ from quire.session import checkpoint_root, new_work_dir
 from quire.sources.files import DEFAULT_SHELVES_BASE
 from quire.sources.notes import clean_notes
 from quire.sources.tables import read_table
+from quire.sources.versions import publish
 
 
 SHELF_OPS = ("create", "open", "ensure", "rename", "delete")
@@ -78,17 +79,22 @@ def reindex_changed_shelves(spark: SparkSession, data_dir: str, index_dir: str |
     """Bring a stored index in line with the shelf requests; returns its postings afterwards.
 
     Renamed shelves' notes are found under their new paths, those of deleted
-    shelves no longer. Only the delta of the touched notes is written, below
-    ``out_dir``. Without ``index_dir`` the notes are indexed first.
+    shelves no longer. The stored index itself is updated, bucket by bucket.
+    Without ``index_dir`` the notes are indexed first, below ``out_dir``.
     """
     folder = out_dir or new_work_dir(spark, "reindex_shelves")
     if index_dir is None:
         index_dir = f"{folder}/index"
         I.build_index(clean_notes(read_table(spark, data_dir, "indexed_notes"))).write(index_dir)
     _replay(spark, data_dir, SHELF_OPS, base).write.mode("overwrite").parquet(f"{folder}/results")
+    return update_moved_shelves(spark, index_dir, moved_shelves(spark.read.parquet(f"{folder}/results")), f"{folder}/delta", base).postings.select("shelf", "path", "col", "term", "tf", "positions")
+
+
+def update_moved_shelves(spark: SparkSession, index_dir: str, moves: DataFrame, delta_dir: str, base: str = DEFAULT_SHELVES_BASE) -> I.SearchIndex:
+    """Update a stored index for renamed and deleted shelves (name, now); the delta is written to ``delta_dir`` first."""
     index = I.load_index(spark, index_dir)
-    I.shelf_moves_delta(index, moved_shelves(spark.read.parquet(f"{folder}/results")), base).write(f"{folder}/delta", index.buckets)
-    return I.apply_delta(index, I.load_index_delta(spark, f"{folder}/delta")).postings.select("shelf", "path", "col", "term", "tf", "positions")
+    I.shelf_moves_delta(index, moves, base).write(delta_dir, index.buckets)
+    return I.update_index(spark, index_dir, I.load_index_delta(spark, delta_dir))
 
 
 def create_shelves(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -128,9 +134,19 @@ def rename_shelf(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 
 
 def delete_shelf(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                 base: str = DEFAULT_SHELVES_BASE) -> DataFrame:
-    """Delete shelves with everything in them, reporting missing ones."""
-    res = _write_state(spark, data_dir, _replay(spark, data_dir, ("delete",), base), "delete_shelf", out_dir, base)
+                 base: str = DEFAULT_SHELVES_BASE, index_dir: str | None = None) -> DataFrame:
+    """Delete shelves with everything in them, reporting missing ones.
+
+    The notes table without their notes is published below ``out_dir``. With
+    ``index_dir``, the notes leave that stored index too.
+    """
+    folder = out_dir or new_work_dir(spark, "delete_shelf")
+    res = _write_state(spark, data_dir, _replay(spark, data_dir, ("delete",), base), "delete_shelf", folder, base)
+    gone = moved_shelves(spark.read.parquet(f"{folder}/results"))
+    notes = clean_notes(read_table(spark, data_dir, "indexed_notes"))
+    publish(notes.join(gone.select("name"), shelf_of_path("path", base) == F.col("name"), "left_anti"), f"{folder}/notes")
+    if index_dir:
+        update_moved_shelves(spark, index_dir, gone, f"{folder}/delta", base)
     return res.select(
         "seq", "status", F.when(F.col("status") == "ok", F.col("shelf")).alias("shelf"),
         F.col("deleted_files").cast("long").alias("deleted_files"),

@@ -11,25 +11,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _numbered(spark: SparkSession, folder: str, marker: str = "") -> list[int]:
-    """Versions below a folder, ascending; with ``marker`` only those that have such a file."""
+def numbered(spark: SparkSession, folder: str, marker: str = "", name: str = "v") -> list[int]:
+    """The numbers n of the folders ``<name>=n`` below a folder, ascending; with ``marker`` only of those that have such a file."""
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
     path = hadoop.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
         return []
-    found = [s.getPath() for s in fs.listStatus(path) if s.getPath().getName().startswith("v=")]
-    return sorted(int(p.getName()[2:]) for p in found if not marker or fs.exists(hadoop.Path(p, marker)))
+    found = [s.getPath() for s in fs.listStatus(path) if s.getPath().getName().startswith(f"{name}=")]
+    return sorted(int(p.getName()[len(name) + 1 :]) for p in found if not marker or fs.exists(hadoop.Path(p, marker)))
 
 
 def complete_versions(spark: SparkSession, folder: str, marker: str = "_SUCCESS") -> list[int]:
     """Versions whose write was completed, ascending."""
-    return _numbered(spark, folder, marker)
+    return numbered(spark, folder, marker)
 
 
 def next_version(spark: SparkSession, folder: str) -> str:
     """The folder for a new version; never one that a broken write has used."""
-    return f"{folder}/v={max(_numbered(spark, folder), default=0) + 1}"
+    return f"{folder}/v={max(numbered(spark, folder), default=0) + 1}"
 
 
 def publish(table: DataFrame, folder: str) -> DataFrame:

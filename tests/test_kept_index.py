@@ -7,10 +7,10 @@ from compare import spark_rows
 from quire.operators import index as I
 from quire.operators import search as S
 from quire.operators.suggest import suggest
-from quire.plans import mutation_jobs, search_jobs, shelf_jobs
+from quire.plans import change_jobs, mutation_jobs, note_jobs, search_jobs, shelf_jobs
 from quire.sources.notes import latest_notes
 from quire.sources.tables import SCHEMAS, read_table
-from quire.sources.versions import next_version, publish, published
+from quire.sources.versions import complete_versions, next_version, publish, published
 from quire.streaming.store import NoteStore
 
 BASE = "/srv/notes/shelves"
@@ -38,6 +38,46 @@ def test_readers_never_see_a_broken_version(spark, tmp_path):
     assert publish(spark.range(7), folder).count() == 7 and before.count() == 5
 
 
+def test_only_touched_buckets_are_written_anew(spark, tmp_path):
+    # made-up notes; a word per note keeps most buckets free of the changed ones
+    rows = lambda r: spark.createDataFrame([(f"{BASE}/s/{p}.md", "s", p, t) for p, t in r.items()], "path string, shelf string, title string, content string")
+    before = {f"n{i}": f"word{i} common" for i in range(20)}
+    after = before | {"n3": "word3 changed words", "new": "fresh"}
+    del after["n7"]
+    folder = f"{tmp_path}/index"
+    I.build_index(rows(before)).write(folder, 256)
+    old_reader, old = I.load_index(spark, folder), I.stored_versions(spark, folder)
+    delta = I.write_index_delta(rows(before), rows(after), f"{tmp_path}/delta")
+    found = I.update_index(spark, folder, delta)
+    same_index(found, I.build_index(rows(after)))
+    same(found.notes, rows(after))
+    same_index(old_reader, I.build_index(rows(before)))  # who has opened the index keeps what was there
+    new = I.stored_versions(spark, folder)
+    kept = {k for k in new if new[k] == old.get(k)}
+    words = {b for (part, b) in kept if part == "postings"}
+    assert len(words) >= 15 and len([k for k in kept if k[0] == "notes"]) >= 10
+    assert search_jobs.answer_on_index(spark, folder, "s", "fresh").first().content == "fresh"
+    assert search_jobs.answer_on_index(spark, folder, "s", "word7").isEmpty()
+    I.update_index(spark, folder, I.write_index_delta(rows(after), rows(after), f"{tmp_path}/none"))
+    assert I.stored_versions(spark, folder) == new
+
+
+def test_reconciling_updates_the_stored_index(spark, small_dir, tmp_path):
+    I.build_index(latest_notes(read_table(spark, small_dir, "indexed_notes"))).write(f"{tmp_path}/index")
+    notes = note_jobs.reconcile_notes_with_files(spark, small_dir, f"{tmp_path}/out", index_dir=f"{tmp_path}/index")
+    same_index(I.load_index(spark, f"{tmp_path}/index"), I.build_index(notes))
+
+
+def test_jobs_leave_older_notes_tables_readable(spark, tmp_path, small_dir):
+    note_jobs.load_notes_table(spark, small_dir, f"{tmp_path}")
+    before = published(spark, f"{tmp_path}/notes")
+    n = before.count()
+    change_jobs.remove_notes(spark, small_dir, f"{tmp_path}")
+    mutation_jobs.delete_notes(spark, small_dir, f"{tmp_path}")
+    mutation_jobs.create_notes(spark, small_dir, f"{tmp_path}")
+    assert complete_versions(spark, f"{tmp_path}/notes") == [1, 2, 3, 4] and before.count() == n
+
+
 def test_store_keeps_its_index_current(spark, tmp_path):
     # made-up notes; the third batch first folds the earlier ones into a new base
     store = NoteStore(spark, f"{tmp_path}/store", BASE, compact_every=2)
@@ -78,7 +118,12 @@ def test_index_follows_renamed_and_deleted_shelves(spark, tmp_path):
     notes = spark.createDataFrame([(f"{BASE}/{new}", new.split("/")[0], new[-4], f"text of {old}") for new, old in MOVED.items()], "path string, shelf string, title string, content string")
     fresh = I.build_index(notes)
     same(got, fresh.postings, POSTINGS)
-    same_index(I.apply_delta(I.load_index(spark, f"{tmp_path}/out/index"), I.load_index_delta(spark, f"{tmp_path}/out/delta")), fresh)
+    same_index(I.load_index(spark, f"{tmp_path}/out/index"), fresh)
+    I.build_index(latest_notes(read_table(spark, str(tmp_path), "indexed_notes"))).write(f"{tmp_path}/kept")
+    shelf_jobs.delete_shelf(spark, str(tmp_path), f"{tmp_path}/deleted", index_dir=f"{tmp_path}/kept")
+    left = published(spark, f"{tmp_path}/deleted/notes")
+    assert sorted(r.shelf for r in left.collect()) == ["a", "a", "kept", "x", "y"]
+    same_index(I.load_index(spark, f"{tmp_path}/kept"), I.build_index(left))
 
 
 def test_note_requests_meet_the_shelves_as_they_then_are(spark, tmp_path):
