@@ -82,9 +82,11 @@ class Index:
         while size < window:
             after = np.zeros(n, np.int64)
             after[: max(0, n - size)] = ranks[size][size:] + 1
-            ranks[2 * size] = np.unique(ranks[size] * (n + 2) + after, return_inverse=True)[1]
+            pair = ranks[size] * (n + 2) + after
+            order = np.argsort(pair)  # beyond a window's length, any order will do
             size *= 2
-        order = np.argsort(ranks[size], kind="stable")
+            ranks[size] = np.zeros(n, np.int64)
+            ranks[size][order[1:]] = np.cumsum(pair[order[1:]] != pair[order[:-1]])
         same = lambda length: self._bounds(ranks, order, length)
         self.short_first, self.short_end = same(window - 1)
         first, _ = same(window)
