@@ -20,37 +20,37 @@ from quire.llm.substrings import remove_later_copies
 from quire.llm.tables import stored, table
 
 
-def _as_documents(rows: DataFrame, docs: DataFrame) -> DataFrame:
-    return rows.select(*[F.col(f"`{c}`") for c in docs.columns])
+def _carried(docs: DataFrame, *used: str) -> DataFrame:
+    """The columns that a step works on, and the whole document beside them, so that it keeps columns that the step's results are named like."""
+    return docs.select("doc_id", *used, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents whose language is clear; the labelled ones teach it."""
+    """Keep the documents whose language is clear; the labelled ones teach it. Texts without letters have none and go."""
     model = train(docs)
-    found = identify(docs, model)
     # Without any label no language is known, and that is no fault of the documents
-    return _as_documents(found.where("not ambiguous") if model.languages else docs, docs)
+    return identify(_carried(docs, "text"), model).where("not ambiguous").select("document.*") if model.languages else docs
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates; repeated rows of it stay."""
     groups = near_duplicates(docs.select("doc_id", "text"), shingle=SHINGLE, radius=RADIUS)
     dropped = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return _as_documents(docs.join(dropped, "doc_id", "left_anti"), docs)
+    return docs.join(dropped, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def passages_once(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages out that an earlier document has; a document with nothing left goes."""
-    left = remove_later_copies(docs).where("n_removed = 0 or n_removed < n_words")
+    left = remove_later_copies(_carried(docs, "text")).where("n_removed = 0 or n_removed < n_words")
     text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
-    cut = left.withColumn("text", text)
-    return _as_documents(cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)), docs)
+    made = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}
+    return left.select(*[made.get(c, F.col(f"document.`{c}`")).alias(c) for c in docs.columns])
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item, also an edited one."""
     leaks = find_leaks(docs, table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return _as_documents(docs.join(leaks, "doc_id", "left_anti"), docs)
+    return docs.join(leaks, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,19 +18,19 @@ query finds nothing, and one that breaks these rules is reported as an error.
 Python reads each distinct query once. What it yields are phrases, and Spark
 finds the places of all requests' phrases together: every token of a phrase
 votes for the place where the phrase would begin, and places with all votes
-count. Which notes a query holds for is then decided per note from the parts
-that it has, so the number of stages depends neither on the requests nor on how
-deep they are nested.
+count. A query's tree becomes a list of steps, which Spark runs for each note
+that has some of the parts, so the number of stages depends neither on the
+requests nor on how deep they are nested.
 """
 
 from __future__ import annotations
 
 import re
+import sys
 import unicodedata
-from functools import lru_cache
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.text import tokens
@@ -48,7 +48,7 @@ _SPACE = r"[\x00-\x20\x7F]*"
 _SYMBOL = re.compile(_SPACE + r'("(?:[^"]|"")*"|[():,*^]|[A-Za-z0-9_\x80-\U0010FFFF]+)')
 
 PHRASE = "struct<text:string,prefix:boolean,initial:boolean>"
-PARSED = f"error string, parts array<struct<columns:array<string>,near:int,negated:boolean,phrases:array<{PHRASE}>>>"
+PARSED = f"error string, steps array<int>, parts array<struct<columns:array<string>,near:int,negated:boolean,phrases:array<{PHRASE}>>>"
 
 
 class Malformed(ValueError):
@@ -81,7 +81,13 @@ class Query:
 
     def __init__(self, query: str | None):
         self.left, self.parts = symbols(query or "")[::-1], []
-        self.tree = self.operation(0, COLUMNS, False) if self.left else None
+        limit = sys.getrecursionlimit()
+        sys.setrecursionlimit(limit + 6 * len(self.left))  # a parenthesis takes five calls
+        try:
+            self.tree = self.operation(0, COLUMNS, False) if self.left else None
+            self.steps = steps_of(self.tree) if self.left == [] else []
+        finally:
+            sys.setrecursionlimit(limit)
         if self.left:
             raise Malformed(f"no operator before {self.left[-1]!r}")
 
@@ -152,33 +158,42 @@ class Query:
         return text, self.next() == "*" and bool(self.take()), initial
 
 
-@lru_cache(10_000)
-def tree_of(query: str):
-    return Query(query).tree
+def steps_of(tree) -> list[int]:
+    """A tree as steps for :func:`holds`: a part's number looks for the part, -1, -2 and -3 join the last two results by OR, AND and NOT."""
+    if tree is None:
+        return []
+    if isinstance(tree, int):
+        return [tree]
+    operator, (first, *others) = tree
+    steps = steps_of(first)
+    for side in others:
+        steps += [*steps_of(side), -1 - OPERATORS.index(operator)]
+    return steps
 
 
-def true_for(tree, held: set[int]) -> bool:
-    """Whether a query's tree holds for a note that has these parts."""
-    if isinstance(tree, int):
-        return tree in held
-    operator, sides = tree
-    if operator == "NOT":
-        return true_for(sides[0], held) and not any(true_for(s, held) for s in sides[1:])
-    return (all if operator == "AND" else any)(true_for(s, held) for s in sides)
+def holds(steps: Column, held: Column) -> Column:
+    """Whether a query holds for a note that has the parts ``held``."""
+
+    def step(done: Column, at: Column) -> Column:
+        left, right = F.element_at(done, -2), F.element_at(done, -1)
+        joined = F.when(at == -1, left | right).when(at == -2, left & right).otherwise(left & ~right)
+        return F.when(at >= 0, F.concat(done, F.array(F.array_contains(held, at)))).otherwise(F.concat(F.slice(done, 1, F.size(done) - 2), F.array(joined)))
+
+    return F.element_at(F.aggregate(steps, F.array().cast("array<boolean>"), step), -1)
 
 
 def _parsed(query: str | None) -> dict:
     try:
-        return {"error": None, "parts": [{"columns": c, "near": k, "negated": n, "phrases": [dict(zip(("text", "prefix", "initial"), p, strict=True)) for p in ps]} for c, k, n, ps in Query(query).parts]}
+        read = Query(query)
     except Malformed as error:
-        return {"error": str(error), "parts": []}
-    except RecursionError:
-        return {"error": "too many parentheses", "parts": []}
+        return {"error": str(error), "steps": [], "parts": []}
+    phrases = lambda found: [dict(zip(("text", "prefix", "initial"), p, strict=True)) for p in found]
+    return {"error": None, "steps": read.steps, "parts": [{"columns": c, "near": k, "negated": n, "phrases": phrases(ps)} for c, k, n, ps in read.parts]}
 
 
 def parse(requests: DataFrame) -> DataFrame:
-    """A row per distinct (shelf, scope, query): ``key``, these columns, ``error`` and ``parts``."""
-    read = F.pandas_udf(lambda queries: pd.DataFrame([_parsed(q) for q in queries], columns=["error", "parts"]), PARSED)
+    """A row per distinct (shelf, scope, query): ``key``, these columns, ``error``, ``steps`` and ``parts``."""
+    read = F.pandas_udf(lambda queries: pd.DataFrame([_parsed(q) for q in queries], columns=["error", "steps", "parts"]), PARSED)
     return requests.select("key", "shelf", "scope", "query").dropDuplicates(["key"]).withColumn("told", read("query")).select("key", "shelf", "scope", "query", "told.*")
 
 
@@ -244,8 +259,7 @@ def advanced_search(requests: DataFrame, notes: DataFrame | SearchIndex) -> Data
     place = F.struct("start", (F.col("start") + F.size("words")).alias("end"), "number")
     together = found.where("near is not null").groupBy("key", "part", "path", "col", "phrases", "near").agg(F.array_sort(F.collect_list(place)).alias("places"))
     held = found.where("near is null").select("key", "part", "path").unionByName(together.where(close("places", "phrases", "near")).select("key", "part", "path"))
-    fits = F.pandas_udf(lambda queries, parts: pd.Series([true_for(tree_of(q), set(p)) for q, p in zip(queries, parts, strict=True)], dtype=bool), "boolean")
-    matched = held.groupBy("key", "path").agg(F.collect_set("part").alias("held")).join(queries.select("key", "query"), "key").where(fits("query", "held")).select("key", "path")
+    matched = held.groupBy("key", "path").agg(F.collect_set("part").alias("held")).join(queries.select("key", "steps"), "key").where(holds(F.col("steps"), F.col("held"))).select("key", "path")
 
     counts = found.where("not negated").groupBy("key", "shelf", "part", "number", "path").agg(F.count("*").alias("tf"))
     spread = counts.groupBy("key", "part", "number").agg(F.count("*").alias("holding"))

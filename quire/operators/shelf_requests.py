@@ -56,7 +56,11 @@ def components(req: DataFrame) -> DataFrame:
 
 
 def _apply_shelf_request(r, row: dict, names: dict, files: dict) -> None:
-    """Apply one request to a component's names (each with its original one) and file counts; fill ``row``."""
+    """Apply one request to a component's shelves and file counts; fill ``row``.
+
+    ``names``: per shelf, the folders that its files came from and whether the batch made the shelf. A folder
+    that was no shelf may hold files too; they belong to the shelf that takes its name.
+    """
     if r.op == "create":
         t = _valid(r.name)
         if t is None:
@@ -64,7 +68,7 @@ def _apply_shelf_request(r, row: dict, names: dict, files: dict) -> None:
         elif t in names:
             row["status"] = "already_exists"
         else:
-            names[t] = None
+            names[t] = (t,) * (t in files), True
             files.setdefault(t, 0)
             row.update(status="created", shelf=t)
     elif r.op == "open":
@@ -76,7 +80,7 @@ def _apply_shelf_request(r, row: dict, names: dict, files: dict) -> None:
         if r.name in names:
             row.update(status="ok", shelf=r.name)
         else:
-            names[r.name] = None
+            names[r.name] = (r.name,) * (r.name in files), True
             files.setdefault(r.name, 0)
             row.update(status="created", shelf=r.name)
     elif r.op == "rename":
@@ -88,9 +92,10 @@ def _apply_shelf_request(r, row: dict, names: dict, files: dict) -> None:
         elif t in names:
             row["status"] = "already_exists"
         else:
-            names[t] = names.pop(r.name)
+            origins, made = names.pop(r.name)
+            names[t] = origins + (t,) * (t in files), made
             moved = files.pop(r.name, 0)
-            files[t] = moved
+            files[t] = files.get(t, 0) + moved
             row.update(status="ok", shelf=t, moved_notes=moved)
     elif r.op == "delete":
         if r.name in names:
@@ -101,7 +106,7 @@ def _apply_shelf_request(r, row: dict, names: dict, files: dict) -> None:
 
 
 def _replay_component(shelves: pd.DataFrame, reqs: pd.DataFrame) -> list[dict]:
-    names: dict[str, str | None] = {n: n for n in shelves["name"]}
+    names: dict[str, tuple[tuple[str, ...], bool]] = {n: ((n,), False) for n in shelves["name"][shelves["listed"].astype(bool)]}
     before = list(names)
     files = dict(zip(shelves["name"], shelves["files"])) if not shelves.empty else {}
     out = []
@@ -109,9 +114,10 @@ def _replay_component(shelves: pd.DataFrame, reqs: pd.DataFrame) -> list[dict]:
         row = {"rtype": "result", "seq": r.seq, "op": r.op, "status": None, "shelf": None, "moved_notes": 0, "deleted_files": 0}
         _apply_shelf_request(r, row, names, files)
         out.append(row)
-    now = {origin: name for name, origin in names.items() if origin is not None}
-    out.extend({"rtype": "state", "origin": origin, "shelf": now.get(origin)} for origin in before)
-    out.extend({"rtype": "state", "shelf": name} for name, origin in names.items() if origin is None)
+    now = {origin: name for name, (origins, _) in names.items() for origin in origins}
+    gone = [name for name in shelves["name"] if name not in before and name not in files and name not in now]
+    out.extend({"rtype": "state", "origin": origin, "shelf": now.get(origin)} for origin in dict.fromkeys([*before, *now, *gone]))
+    out.extend({"rtype": "state", "shelf": name} for name, (_, made) in names.items() if made)
     return out
 
 
@@ -136,9 +142,9 @@ def apply_shelf_requests(shelf_dirs: DataFrame, requests: DataFrame, files: Data
         "name"
     ).agg(F.count("*").alias("files"))
     shelves = (
-        shelf_dirs.select("name")
-        .join(counts, "name", "left")
-        .withColumn("files", F.coalesce("files", F.lit(0)))
+        shelf_dirs.select("name", F.lit(True).alias("listed"))
+        .join(counts, "name", "full_outer")  # a folder with files may become a shelf
+        .select("name", F.coalesce("listed", F.lit(False)).alias("listed"), F.coalesce("files", F.lit(0)).alias("files"))
         .join(labels.select(F.col("key").alias("name"), F.col("label").alias("grp")), "name")
     )
     # many components per Python call: components hashed into buckets

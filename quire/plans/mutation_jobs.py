@@ -76,11 +76,15 @@ def apply_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def rename_notes(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                  base: str = DEFAULT_SHELVES_BASE) -> DataFrame:
-    """Rename notes on request to collision-free names, freeing the old ones."""
+    """Rename notes on request to collision-free names, freeing the old ones.
+
+    ``new_path`` is null for a missing note and the old path for one that stays,
+    also because its text can't be read.
+    """
     res, _ = _run(spark, data_dir, ("update",), "rename_notes", out_dir, base,
                   extra_filter=F.col("new_title").isNotNull())
     return res.select(
-        "seq", "old_path", F.when(F.col("status").isin("ok", "no_changes"), F.col("path")).alias("new_path")
+        "seq", "old_path", F.when(F.col("status") == "unreadable", F.col("old_path")).otherwise(F.col("path")).alias("new_path")
     )
 
 

@@ -215,6 +215,12 @@ def search_batch_indexed(spark: SparkSession, data_dir: str, out_dir: str | None
     return search_batch_on_index(spark, data_dir, folder)
 
 
+def pages_on_index(spark: SparkSession, index_dir: str, requests: DataFrame) -> DataFrame:
+    """Parsed requests answered from a stored index alone: query_id, place, path, title, rank."""
+    index = load_index(spark, index_dir)
+    return S.ranked_pages(requests, index).join(index.notes.select("path", "title"), "path").select("query_id", "place", "path", "title", "rank")
+
+
 def answer_on_index(spark: SparkSession, index_dir: str, shelf: str, query: str, scope: str | None = None,
                     limit: int = S.DEFAULT_LIMIT, offset: int = 0) -> DataFrame:
     """Answer one search from an index that ``build_search_index`` stored: place, path, title, content, rank.

@@ -5,13 +5,13 @@ A row per file: ``path``, ``modification_time``, ``length``, ``content``
 exactly, does not start with '.', and its bytes are valid UTF-8; the text is
 kept byte for byte (byte-order mark and CRLF included).
 
-:func:`read_listing` reads a real directory tree with Spark's ``binaryFile``
-source; the jobs read the same shape from a table.
+:func:`quire.sources.folder.read_folder` reads a real directory tree in this
+shape; the jobs read it from a table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.text import (
@@ -22,30 +22,11 @@ from quire.functions.text import (
     shelf_of_path,
     title_from_path,
 )
-from quire.sources.tables import NOTE_FILES
 
 # Where the note store keeps its shelves, one directory per shelf.
 DEFAULT_SHELVES_BASE = "/srv/notes/shelves"
 
 
-def read_listing(spark: SparkSession, root: str) -> DataFrame:
-    """Recursive listing of ``root`` with contents, in the listing schema.
-
-    Spark's file reader skips names starting with '.' or '_' and empty
-    files; callers needing those must supply the listing as a table.
-    """
-    df = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(root)
-        .select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
-    )
-    return df.select(
-        F.regexp_replace("path", r"^file:", "").alias("path"),
-        *[F.col(f.name).cast(f.dataType) for f in NOTE_FILES.fields if f.name != "path"],
-    )
-
-
 def classify_files(files: DataFrame, base: str = DEFAULT_SHELVES_BASE) -> DataFrame:
     """Listing rows with the store's view of each file.
 

@@ -46,6 +46,16 @@ def test_malformed(query):
         Query(query)
 
 
+def test_deep_queries(spark):
+    # made-up notes; the last query is nested more deeply than Python calls usually go
+    notes = spark.createDataFrame([("p1", "s", "", "a b"), ("p2", "s", "", "c"), ("p3", "s", "", "b")], NOTE)
+    deep = "(" * 400 + "a OR c" + ")" * 400
+    mixed = "(b NOT " * 150 + "c" + ")" * 150
+    got = answers(spark, notes, [(deep, None), (mixed, None), ("(b NOT a) OR c", None), ("b NOT (a OR c)", None)])
+    assert [{path for path, _ in found} for found in got] == [{"p1", "p2"}, set(), {"p2", "p3"}, {"p3"}]
+    assert malformed_queries(spark.createDataFrame([(1, "s", deep, None, None, None), (2, "s", "((a", None, None, None)], REQUEST)).count() == 1
+
+
 def answers(spark, notes, searches):
     req = spark.createDataFrame([(i, "s", q, scope, None, None) for i, (q, scope) in enumerate(searches)], REQUEST)
     out = [[] for _ in searches]

@@ -276,3 +276,15 @@ def test_change_events_carry_the_text(spark, small_dir, tmp_path):
     for e in events:
         assert e.kind == ("remove" if e.path not in after else "modify" if e.path in before else "create")
         assert e.content == after.get(e.path) and e.ts is not None and e.seq is not None
+
+
+def test_files_of_a_folder_that_becomes_a_shelf_move_with_it(spark):
+    dirs = spark.createDataFrame([("listed", f"{BASE}/listed", None)], "name string, root string, created_at timestamp")
+    files = spark.createDataFrame([(f"{BASE}/{p}",) for p in ("loose/1.md", "gone/2.md", "untouched/3.md", "listed/4.md", "target/5.md")], "path string")
+    asked = [("ensure", "loose", None), ("rename", "loose", "named"), ("ensure", "gone", None), ("delete", "gone", None), ("open", "untouched", None), ("rename", "listed", "target"), ("rename", "target", "last")]
+    req = spark.createDataFrame([(i, None, *r) for i, r in enumerate(asked)], "seq long, requested_at timestamp, op string, name string, new_name string")
+    rows = replay_shelves(dirs, req, files, BASE).collect()
+    assert {r.seq: (r.status, r.moved_notes) for r in rows if r.rtype == "result"} == {0: ("created", 0), 1: ("ok", 1), 2: ("created", 0), 3: ("ok", 0), 4: ("not_found", 0), 5: ("ok", 1), 6: ("ok", 2)}
+    moved = {r.origin: r.shelf for r in rows if r.rtype == "state" and r.origin and r.origin != r.shelf}
+    assert moved == {"loose": "named", "gone": None, "listed": "last", "target": "last"}
+    assert [r.shelf for r in rows if r.rtype == "state" and not r.origin] == ["named"]
