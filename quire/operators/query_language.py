@@ -30,7 +30,7 @@ import sys
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.text import tokens
@@ -159,7 +159,7 @@ class Query:
 
 
 def steps_of(tree) -> list[int]:
-    """A tree as steps for :func:`holds`: a part's number looks for the part, -1, -2 and -3 join the last two results by OR, AND and NOT."""
+    """A tree as steps for ``HOLDS``: a part's number looks for the part, -1, -2 and -3 join the last two results by OR, AND and NOT."""
     if tree is None:
         return []
     if isinstance(tree, int):
@@ -171,15 +171,15 @@ def steps_of(tree) -> list[int]:
     return steps
 
 
-def holds(steps: Column, held: Column) -> Column:
-    """Whether a query holds for a note that has the parts ``held``."""
-
-    def step(done: Column, at: Column) -> Column:
-        left, right = F.element_at(done, -2), F.element_at(done, -1)
-        joined = F.when(at == -1, left | right).when(at == -2, left & right).otherwise(left & ~right)
-        return F.when(at >= 0, F.concat(done, F.array(F.array_contains(held, at)))).otherwise(F.concat(F.slice(done, 1, F.size(done) - 2), F.array(joined)))
-
-    return F.element_at(F.aggregate(steps, F.array().cast("array<boolean>"), step), -1)
+#: Whether a query with these ``steps`` holds for a note that has the parts ``held``.
+HOLDS = """
+element_at(aggregate(steps, cast(array() AS array<boolean>), (done, at) -> CASE
+  WHEN at >= 0 THEN concat(done, array(array_contains(held, at)))
+  ELSE concat(slice(done, 1, size(done) - 2), array(CASE at
+    WHEN -1 THEN element_at(done, -2) OR element_at(done, -1)
+    WHEN -2 THEN element_at(done, -2) AND element_at(done, -1)
+    ELSE element_at(done, -2) AND NOT element_at(done, -1) END)) END), -1)
+"""
 
 
 def _parsed(query: str | None) -> dict:
@@ -191,9 +191,14 @@ def _parsed(query: str | None) -> dict:
     return {"error": None, "steps": read.steps, "parts": [{"columns": c, "near": k, "negated": n, "phrases": phrases(ps)} for c, k, n, ps in read.parts]}
 
 
+def parsed_queries(queries: pd.Series) -> pd.DataFrame:
+    """What ``PARSED`` names, for each query string."""
+    return pd.DataFrame([_parsed(q) for q in queries], columns=["error", "steps", "parts"])
+
+
 def parse(requests: DataFrame) -> DataFrame:
     """A row per distinct (shelf, scope, query): ``key``, these columns, ``error``, ``steps`` and ``parts``."""
-    read = F.pandas_udf(lambda queries: pd.DataFrame([_parsed(q) for q in queries], columns=["error", "steps", "parts"]), PARSED)
+    read = F.pandas_udf(parsed_queries, PARSED)
     return requests.select("key", "shelf", "scope", "query").dropDuplicates(["key"]).withColumn("told", read("query")).select("key", "shelf", "scope", "query", "told.*")
 
 
@@ -259,7 +264,7 @@ def advanced_search(requests: DataFrame, notes: DataFrame | SearchIndex) -> Data
     place = F.struct("start", (F.col("start") + F.size("words")).alias("end"), "number")
     together = found.where("near is not null").groupBy("key", "part", "path", "col", "phrases", "near").agg(F.array_sort(F.collect_list(place)).alias("places"))
     held = found.where("near is null").select("key", "part", "path").unionByName(together.where(close("places", "phrases", "near")).select("key", "part", "path"))
-    matched = held.groupBy("key", "path").agg(F.collect_set("part").alias("held")).join(queries.select("key", "steps"), "key").where(holds(F.col("steps"), F.col("held"))).select("key", "path")
+    matched = held.groupBy("key", "path").agg(F.collect_set("part").alias("held")).join(queries.select("key", "steps"), "key").where(HOLDS).select("key", "path")
 
     counts = found.where("not negated").groupBy("key", "shelf", "part", "number", "path").agg(F.count("*").alias("tf"))
     spread = counts.groupBy("key", "part", "number").agg(F.count("*").alias("holding"))

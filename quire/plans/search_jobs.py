@@ -16,12 +16,14 @@ from quire.operators import query_language
 from quire.operators import search as S
 from quire.operators.highlight import highlight_titles as mark_titles
 from quire.operators.highlight import content_snippets
+from quire.operators.sql_search import register_search
 from quire.operators.suggest import suggest as suggest_titles_op
 from quire.operators.index import build_index, load_index, term_bucket
 from quire.plans.index_jobs import build_search_index
 from quire.session import new_work_dir
-from quire.sources.notes import latest_notes
+from quire.sources.notes import clean_notes, latest_notes
 from quire.sources.tables import read_table
+from quire.sources.versions import publish
 
 
 def _notes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,6 +196,31 @@ def advanced_search_results(spark: SparkSession, data_dir: str, out_dir: str | N
     return pages.join(notes.select("path", "title"), "path").select(F.col("query_id").alias("search_id"), "place", "path", "title", "rank")
 
 
+CHANGES_BY_MONTH = f"""
+SELECT search_id, to_date(date_trunc('MONTH', updated_at)) AS month, count(*) AS notes,
+       min_by(n.path, struct(round(rank, {query_language.SAME_RANK_DECIMALS}), n.path)) AS best_path,
+       min_by(rank, struct(round(rank, {query_language.SAME_RANK_DECIMALS}), n.path)) AS best_rank
+FROM saved_searches s, LATERAL search_notes(s.shelf, s.query, s.scope) found JOIN notes n ON n.path = found.path
+GROUP BY search_id, month
+"""
+
+
+def search_in_sql(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """When the notes that each saved search finds were last changed, by month, from one SQL statement.
+
+    Malformed searches are written to ``errors``. Afterwards the session's other
+    statements can call ``search_notes`` too.
+    """
+    folder = out_dir or new_work_dir(spark, "search_in_sql")
+    notes = publish(clean_notes(read_table(spark, data_dir, "indexed_notes")), f"{folder}/notes")
+    build_index(notes).write(f"{folder}/index")
+    register_search(spark, load_index(spark, f"{folder}/index"))
+    notes.select("path", "updated_at").createOrReplaceTempView("notes")
+    read_table(spark, data_dir, "saved_searches").createOrReplaceTempView("saved_searches")
+    spark.sql("SELECT search_id, query, search_error(query) AS error FROM saved_searches").where("error IS NOT NULL").write.mode("overwrite").parquet(f"{folder}/errors")
+    return spark.sql(CHANGES_BY_MONTH)
+
+
 def search_batch_on_index(spark: SparkSession, data_dir: str, index_dir: str) -> DataFrame:
     """search_batch answered from a stored index instead of the notes' text.
 
