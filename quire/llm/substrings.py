@@ -42,7 +42,7 @@ GATHERED = 1 << 24
 #: Keys with more places than this are dealt window by window.
 CROWDED = 1 << 13
 #: Bytes of text for each shard, on average.
-SHARD_BYTES = 1 << 25
+SHARD_BYTES = 1 << 23
 
 
 def window_keys(words: np.ndarray, window: int) -> np.ndarray:
