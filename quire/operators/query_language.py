@@ -239,17 +239,14 @@ def near_enough(places: list, phrases: int, distance: int) -> bool:
     return False
 
 
-def advanced_search(requests: DataFrame, notes: DataFrame | SearchIndex) -> DataFrame:
-    """Ranked, paged answers: query_id, place, path, rank.
-
-    ``requests``: query_id, shelf, query, scope, result_limit, result_offset.
-    The rank sums BM25 over the query's phrases, but for those that must be
-    absent: a phrase counts as a term that occurs wherever it stands in the
-    columns allowed to it. Ranks that agree to 12 decimals are ties, ordered by path.
-    """
+def readable_queries(requests: DataFrame) -> DataFrame:
+    """The distinct well-formed queries of keyed requests, as ``parse`` gives them, read once."""
     checkpoint_root(requests.sparkSession)
-    requests = with_key(requests)
-    queries = parse(requests).where("error is null").checkpoint()
+    return parse(requests).where("error is null").checkpoint()
+
+
+def phrases_found(queries: DataFrame, notes: DataFrame | SearchIndex) -> DataFrame:
+    """Places of the queries' phrases in the columns allowed to them, a row per (key, part, number, path, col, start)."""
     phrases = (
         queries.select("key", "shelf", "scope", F.posexplode("parts").alias("part", "p"))
         .select("key", "shelf", "scope", "part", "p.near", "p.negated", "p.columns", F.size("p.phrases").alias("phrases"), F.posexplode("p.phrases").alias("number", "f"))
@@ -258,13 +255,30 @@ def advanced_search(requests: DataFrame, notes: DataFrame | SearchIndex) -> Data
     )
     places = phrase_places(phrases.dropDuplicates(["phrase"]), notes)
     allowed = F.array_contains("columns", F.col("col")) & (F.col("scope").isNull() | (F.col("scope") == F.col("col")))
-    found = phrases.join(places, "phrase").where(allowed).checkpoint()
+    return phrases.join(places, "phrase").where(allowed).checkpoint()
+
 
+def matching(queries: DataFrame, found: DataFrame) -> DataFrame:
+    """(key, path) of the notes for which each query holds, from ``phrases_found``."""
     close = F.pandas_udf(lambda places, phrases, near: pd.Series([near_enough(*x) for x in zip(places, phrases, near, strict=True)], dtype=bool), "boolean")
     place = F.struct("start", (F.col("start") + F.size("words")).alias("end"), "number")
     together = found.where("near is not null").groupBy("key", "part", "path", "col", "phrases", "near").agg(F.array_sort(F.collect_list(place)).alias("places"))
     held = found.where("near is null").select("key", "part", "path").unionByName(together.where(close("places", "phrases", "near")).select("key", "part", "path"))
-    matched = held.groupBy("key", "path").agg(F.collect_set("part").alias("held")).join(queries.select("key", "steps"), "key").where(HOLDS).select("key", "path")
+    return held.groupBy("key", "path").agg(F.collect_set("part").alias("held")).join(queries.select("key", "steps"), "key").where(HOLDS).select("key", "path")
+
+
+def advanced_search(requests: DataFrame, notes: DataFrame | SearchIndex) -> DataFrame:
+    """Ranked, paged answers: query_id, place, path, rank.
+
+    ``requests``: query_id, shelf, query, scope, result_limit, result_offset.
+    The rank sums BM25 over the query's phrases, but for those that must be
+    absent: a phrase counts as a term that occurs wherever it stands in the
+    columns allowed to it. Ranks that agree to 12 decimals are ties, ordered by path.
+    """
+    requests = with_key(requests)
+    queries = readable_queries(requests)
+    found = phrases_found(queries, notes)
+    matched = matching(queries, found)
 
     counts = found.where("not negated").groupBy("key", "shelf", "part", "number", "path").agg(F.count("*").alias("tf"))
     spread = counts.groupBy("key", "part", "number").agg(F.count("*").alias("holding"))
