@@ -8,8 +8,11 @@ first k (10 when not given).
 
 Plan shape: the literal lead of the prefix (text before its first wildcard)
 is an equi-join key: titles are cut to every lead length requested in their
-shelf, so a request only meets titles that share its lead, never every
-title of the shelf unless its lead is empty.
+shelf, so a request only meets titles that share its lead. A prefix that
+begins with a wildcard, or soon has one, is looked up by its letters instead:
+of the runs of three literal characters in it, the one that fewest titles of
+the shelf hold leads to the titles worth comparing. Only a prefix with neither
+('%ab') meets all titles of its shelf.
 """
 
 from __future__ import annotations
@@ -24,6 +27,8 @@ from quire.operators.search import top_k
 DEFAULT_SUGGESTIONS = 10
 # Escape character for LIKE patterns built from typed text (unlikely in input).
 LIKE_ESCAPE = "\u0001"
+# Characters in a run that titles are found by, and the shortest lead that does as well
+RUN = 3
 
 
 def ascii_fold(c: Column) -> Column:
@@ -31,6 +36,21 @@ def ascii_fold(c: Column) -> Column:
     return F.translate(c, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def runs_of(text: str) -> Column:
+    """All distinct runs of ``RUN`` characters of a text column."""
+    starts = F.when(F.length(text) >= RUN, F.sequence(F.lit(1), F.length(text) - (RUN - 1))).otherwise(F.array().cast("array<int>"))
+    return F.array_distinct(F.transform(starts, lambda at: F.substring(F.col(text), at, F.lit(RUN))))
+
+
+def titles_by_letters(asked: DataFrame, titles: DataFrame) -> DataFrame:
+    """Each prompt of ``asked`` (shelf, p, …) with the titles that hold its rarest run of literal characters."""
+    wanted = asked.select("prompt", "shelf", F.explode(runs_of("p")).alias("run")).where(~F.col("run").rlike("[%_]"))
+    holding = titles.select("shelf", "title", "ft", F.explode(runs_of("ft")).alias("run")).join(wanted.select("shelf", "run").distinct(), ["shelf", "run"], "left_semi")
+    spread = wanted.join(holding.groupBy("shelf", "run").agg(F.count("*").alias("titles")), ["shelf", "run"], "left")
+    rarest = spread.groupBy("prompt").agg(F.min_by("run", F.struct(F.coalesce("titles", F.lit(0)), "run")).alias("run"))
+    return asked.join(rarest, "prompt").join(holding, ["shelf", "run"]).drop("run")
+
+
 def suggest(notes: DataFrame, requests: DataFrame) -> DataFrame:
     """Per request (query_id, shelf, query = prefix, result_limit = k): query_id, title, place."""
     req = requests.select(
@@ -45,13 +65,15 @@ def suggest(notes: DataFrame, requests: DataFrame) -> DataFrame:
     titles = notes.where(F.col("title").isNotNull()).select("shelf", "title").distinct().withColumn(
         "ft", ascii_fold(F.col("title"))
     )
-    lengths = asked.select("shelf", "lead_len").distinct()
+    lettered = (F.col("lead_len") < RUN) & F.col("p").rlike(f"[^%_]{{{RUN}}}")
+    by_letters, by_lead = asked.where(lettered), asked.where(~lettered)
+    lengths = by_lead.select("shelf", "lead_len").distinct()
     cut = (
         titles.join(lengths, "shelf")
         .where(F.length("ft") >= F.col("lead_len"))
         .withColumn("lead", F.expr("substring(ft, 1, lead_len)"))
     )
-    cand = asked.join(cut, ["shelf", "lead_len", "lead"])
+    cand = by_lead.join(cut, ["shelf", "lead_len", "lead"]).unionByName(titles_by_letters(by_letters, titles))
     pattern = F.concat(F.regexp_replace("p", LIKE_ESCAPE, LIKE_ESCAPE + LIKE_ESCAPE), F.lit("%"))
     hit = cand.withColumn("pattern", pattern).where(F.expr(f"ft LIKE pattern ESCAPE '{LIKE_ESCAPE}'"))
     best = top_k(hit, "prompt", F.col("most"), [F.col("title")], salt_by="title").select("shelf", "p", "title", "place")

@@ -116,8 +116,9 @@ def first_search_id(spark: SparkSession, data_dir: str) -> int:
 
 def search_one(spark: SparkSession, data_dir: str, query_id: int) -> DataFrame:
     """One search request answered as the service returns it, text included."""
-    notes = _notes(spark, data_dir)
     req = _requests(spark, data_dir).where(F.col("query_id") == F.lit(query_id))
+    shelves = [r.shelf for r in req.select("shelf").take(1)]
+    notes = _notes(spark, data_dir).where(F.col("shelf").isin(shelves))
     pages = S.ranked_pages(req, notes)
     return pages.join(notes.select("path", "title", "content"), "path").select(
         "place", "path", "title", "content", "rank"

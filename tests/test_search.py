@@ -1,6 +1,7 @@
 """Search semantics on a small hand-made corpus (titles and contents below)."""
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -97,6 +98,20 @@ def test_paging_concatenates_and_counts_agree(spark, notes):
     assert base.sig is not None
 
 
+def test_suggest_by_letters(spark):
+    # made-up titles; the model compares every title with every prompt
+    titles = ["abc", "xabc", "Xabcd", "ab", "a_c", "zzabczz", "ABCabc", "éabc", "a%bcd", "", "x", "abd abc", "bcd", "bca bcd"]
+    prompts = ["%abc", "_abc", "%bcd", "a%bcd", "%ab", "%", "_", "%abc%bcd", "%nothere", "ab%abc", "%ABC", "é%c", "a", "%bca%b", "abc"]
+    notes = spark.createDataFrame([(shelf, f"{shelf}{i}", t) for shelf in "st" for i, t in enumerate(titles)], "shelf string, path string, title string")
+    asked = spark.createDataFrame([(i, "s", p, 100) for i, p in enumerate(prompts)], "query_id long, shelf string, query string, result_limit int")
+    got = {}
+    for r in suggest(notes, asked).orderBy("query_id", "place").collect():
+        got.setdefault(r.query_id, []).append(r.title)
+    for i, prompt in enumerate(prompts):
+        like = re.compile("".join({"%": ".*", "_": "."}.get(c, re.escape(c)) for c in prompt), re.IGNORECASE)
+        assert got.get(i, []) == sorted((t for t in titles if like.match(t)), key=str.encode), prompt
+
+
 def test_suggest(spark):
     titles = ["rust a", "Rust b", "Rust b", "RUSTY", "Trust", "100% x", "é", "É", "1000 y"]
     notes = spark.createDataFrame([(SHELF, f"p{i}", t) for i, t in enumerate(titles)], "shelf string, path string, title string")
