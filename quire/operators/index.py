@@ -311,20 +311,20 @@ def _bucket_values(spark, terms: list[str], buckets: int) -> list[int]:
 TEXT_COLUMNS = ("shelf", "title", "content")
 
 
-def touched_notes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The notes that differ between two snapshots, old (``b_``) and new (``a_``) values side by side.
+def side_by_side(before: DataFrame, after: DataFrame, *more: str) -> DataFrame:
+    """All notes of two snapshots, old (``b_``) and new (``a_``) values side by side, and whether they are ``touched``.
 
     A path is touched when it appears on one side only or its shelf, title
-    or content differs.
+    or content differs. ``more`` columns are taken from ``before``.
     """
     cols = TEXT_COLUMNS
-    b = before.select("path", *[F.col(c).alias(f"b_{c}") for c in cols], F.lit(True).alias("b_in"))
+    b = before.select("path", *[F.col(c).alias(f"b_{c}") for c in (*cols, *more)], F.lit(True).alias("b_in"))
     a = after.select("path", *[F.col(c).alias(f"a_{c}") for c in cols], F.lit(True).alias("a_in"))
     j = b.join(a, "path", "full_outer")
     same = F.col("b_in").isNotNull() & F.col("a_in").isNotNull()
     for c in cols:
         same = same & F.col(f"b_{c}").eqNullSafe(F.col(f"a_{c}"))
-    return j.where(~same)
+    return j.withColumn("touched", ~same)
 
 
 def old_and_new(touched: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -462,9 +462,14 @@ def write_index_delta(before: DataFrame, after: DataFrame, folder: str,
     """
     spark = before.sparkSession
     buckets = buckets or choose_buckets(before)
-    touched_notes(before, after).write.mode("overwrite").parquet(f"{folder}/touched_notes")
-    index_delta(*old_and_new(spark.read.parquet(f"{folder}/touched_notes"))).write(folder, buckets)
-    return load_index_delta(spark, folder)
+    side_by_side(before, after).where("touched").write.mode("overwrite").parquet(f"{folder}/touched_notes")
+    return write_delta_of(spark.read.parquet(f"{folder}/touched_notes"), folder, buckets)
+
+
+def write_delta_of(touched: DataFrame, folder: str, buckets: int) -> IndexDelta:
+    """Persist the index delta of touched notes, a stored table as :func:`side_by_side` gives it."""
+    index_delta(*old_and_new(touched)).write(folder, buckets)
+    return load_index_delta(touched.sparkSession, folder)
 
 
 def load_index_delta(spark, folder: str) -> IndexDelta:

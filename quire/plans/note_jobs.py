@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quire.functions import text as X
 from quire.operators import index as I
 from quire.operators.changes import snapshot_diff as diff_op
-from quire.operators.notes import ingest_new, reconcile, upsert_from_files
+from quire.operators.notes import compare_with_files, in_line, ingest_new, upsert_from_files
 from quire.session import new_work_dir
 from quire.sources.files import DEFAULT_SHELVES_BASE, classify_files, note_files_as_notes
 from quire.sources.notes import clean_notes, latest_notes
@@ -204,18 +204,19 @@ def reconcile_notes_with_files(
 ) -> DataFrame:
     """Start-up reconciliation: new notes added, changed refreshed, vanished dropped.
 
-    Writes the removals (indexed paths with no note file), the new notes
-    table, and the index delta of the touched paths only. With ``index_dir``,
+    Notes and files are compared once, in the table ``compared``. From it follow
+    the removals (indexed paths with no note file), the new notes table, and the
+    index delta of the touched paths only. With ``index_dir``,
     that stored index is updated by the delta.
     """
     out = out_dir or new_work_dir(spark, "reconcile")
     before = _notes(spark, data_dir)
     files = file_notes(spark, data_dir)
-    diff_op(before, files).where(F.col("kind") == "remove").select("path").write.mode("overwrite").parquet(
-        f"{out}/removed"
-    )
-    notes = _write_notes(spark, reconcile(before, files, _as_of(as_of)), "reconcile", out)
-    delta = I.write_index_delta(before, notes, f"{out}/index_delta")
+    compare_with_files(before, files).write.mode("overwrite").parquet(f"{out}/compared")
+    compared = spark.read.parquet(f"{out}/compared")
+    compared.where("change = 'remove'").select("path").write.mode("overwrite").parquet(f"{out}/removed")
+    notes = _write_notes(spark, in_line(compared, _as_of(as_of)), "reconcile", out)
+    delta = I.write_delta_of(compared.where("touched"), f"{out}/index_delta", I.choose_buckets(before))
     if index_dir:
         I.update_index(spark, index_dir, delta)
     return notes

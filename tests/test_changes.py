@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from compare import spark_rows
 from quire.operators import index as I
 from quire.operators.changes import acted_events, debounce, fold_outcomes
+from quire.operators.notes import compare_with_files, in_line
 from quire.plans import index_jobs, note_jobs
 from quire.sources.notes import latest_notes
 from quire.sources.tables import FILE_CHANGES, read_table
@@ -157,3 +158,20 @@ def test_fold_matches_handlers_applied_in_order(spark, request, which):
         state[b.path] = (present, content)
     got = {r.path: (r.present, r.content) for r in change_jobs.fold_changes(spark, data_dir).collect()}
     assert got == state
+
+
+def test_notes_meet_files_in_one_join(spark):
+    # made-up notes; the title of "t" in the index is not the one of its file
+    then, now = dt.datetime(2026, 1, 1), dt.datetime(2026, 2, 1)
+    old = {"same": ("same", "a"), "t": ("other", "a"), "edited": ("edited", "a"), "gone": ("gone", "a"), "null": ("null", None)}
+    new = {"same": ("same", "a"), "t": ("t", "a"), "edited": ("edited", "b"), "fresh": ("fresh", ""), "null": ("null", "")}
+    text = "path string, shelf string, title string, content string"
+    notes = spark.createDataFrame([(p, "s", *v, then, then) for p, v in old.items()], f"{text}, created_at timestamp, updated_at timestamp")
+    compared = compare_with_files(notes, spark.createDataFrame([(p, "s", *v) for p, v in new.items()], text))
+    assert compared._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
+    assert {r.path: (r.change, r.touched) for r in compared.collect()} == {
+        "same": ("none", False), "t": ("none", True), "edited": ("modify", True), "gone": ("remove", True), "fresh": ("create", True), "null": ("modify", True)
+    }
+    got = {r.path: (r.title, r.content, r.created_at, r.updated_at) for r in in_line(compared, F.lit(now)).collect()}
+    times = {"same": (then, then), "t": (then, then), "edited": (then, now), "fresh": (now, now), "null": (then, now)}
+    assert got == {p: (*v, *times[p]) for p, v in new.items()}
