@@ -34,8 +34,23 @@ WORD_END = "</w>"
 WORD_START = -1
 #: The rank of pairs that no rule merges.
 NEVER = 1 << 30
-#: How the file's rules cut printable ASCII text in lower case.
-ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
+
+
+def ascii_words(told: dict) -> re.Pattern:
+    """How a tokenizer file's rules cut printable ASCII text in lower case.
+
+    Raises ValueError for a file whose rules are of another kind than this module's.
+    """
+    steps = [n["type"] for n in (told["normalizer"] or {}).get("normalizers", [])]
+    cuts = (told["pre_tokenizer"] or {}).get("pretokenizers", [])
+    if steps != ["NFC", "Replace", "Lowercase"] or [c["type"] for c in cuts] != ["Split", "ByteLevel"] or told["model"].get("end_of_word_suffix") != WORD_END or told["decoder"]:
+        raise ValueError("the tokenizer file must lower-case text, cut it by a pattern, mark the ends of words and have no decoder")
+    split, by_bytes = cuts
+    pattern = split["pattern"].get("Regex", "")
+    found = re.compile(pattern.replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9")) if pattern and r"\p" not in re.sub(r"\[[^]]*]", "", pattern) else None
+    if not found or any(" " in w for w in found.findall(" a 1 . ' ")) or split["behavior"] != "Removed" or not split["invert"] or by_bytes["add_prefix_space"] or by_bytes["use_regex"]:
+        raise ValueError(f"words can't be cut by {pattern!r}: its matches must be the words, without blanks, and letters and digits stand in brackets")
+    return found
 
 
 class WordEncoder:
@@ -47,6 +62,7 @@ class WordEncoder:
 
     def __init__(self, definition: str):
         told = json.loads(definition)
+        self.ascii_words = ascii_words(told)
         self.ids: dict[str, int] = told["model"]["vocab"]
         self.ranks = {tuple(m if isinstance(m, list) else m.split(" ")): i for i, m in enumerate(told["model"]["merges"])}
         self.special = {t["content"]: t["id"] for t in told["added_tokens"]}
@@ -122,7 +138,7 @@ class WordEncoder:
     def words(self, chunk: str) -> list[str]:
         """The words that the file's rules make of a text, in the vocabulary's byte characters."""
         if chunk.isascii() and chunk.isprintable():
-            return ASCII_WORDS.findall(chunk.lower())
+            return self.ascii_words.findall(chunk.lower())
         return [w for w, _ in self.cut(self.normalize(chunk))]
 
     def learn(self, chunks: set[str]) -> None:
@@ -173,10 +189,13 @@ def encode_texts(texts: DataFrame, tokenizer_file: str, text: str = "text") -> D
     """``texts`` without the text column, with its token ids (binary, little-endian 32-bit) and decoded text.
 
     New columns: n_tokens, ids, decoded (earlier ones of these names go). Null
-    and empty texts have no tokens.
+    and empty texts have no tokens. A tokenizer file with rules of another kind
+    raises ValueError.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
-        sent = texts.sparkSession.sparkContext.broadcast({"definition": f.read()})  # a vocabulary file, whatever the input
+        definition = f.read()
+    ascii_words(json.loads(definition))  # a file that can't be used is refused here
+    sent = texts.sparkSession.sparkContext.broadcast({"definition": definition})  # a vocabulary file, whatever the input
     made = ["n_tokens", "ids", "decoded"]
     kept = [c for c in texts.columns if c.lower() not in made and c != text]
     rows = texts.select(F.col(f"`{text}`").alias("text"), *[F.col(f"`{c}`") for c in kept])
