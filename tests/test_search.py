@@ -204,3 +204,12 @@ def test_mark_tokens(spark, title, query, expected):
 
     df = spark.createDataFrame([(title, query)], "t string, q array<string>")
     assert df.select(mark_tokens(F.col("t"), F.col("q"))).first()[0] == expected
+
+
+def test_one_search_equals_its_part_of_the_batch(spark, small_dir):
+    from quire.plans import search_jobs
+
+    batch = search_jobs.search_batch(spark, small_dir).collect()
+    query = max(r.query_id for r in batch)
+    one = search_jobs.search_one(spark, small_dir, query).collect()
+    assert {(r.place, r.path, r.title) for r in one} == {(r.place, r.path, r.title) for r in batch if r.query_id == query}
