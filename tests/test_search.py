@@ -213,3 +213,26 @@ def test_one_search_equals_its_part_of_the_batch(spark, small_dir):
     query = max(r.query_id for r in batch)
     one = search_jobs.search_one(spark, small_dir, query).collect()
     assert {(r.place, r.path, r.title) for r in one} == {(r.place, r.path, r.title) for r in batch if r.query_id == query}
+
+
+def test_requests_meet_only_the_notes_with_their_rarest_word(spark):
+    rows = [(SHELF, f"n{i:02}", "t", f"common w{i}") for i in range(20)]
+    notes = spark.createDataFrame(rows, "shelf string, path string, title string, content string")
+    sigs = S.signatures(requests(spark, [f"common w{i}" for i in range(20)]))
+    nt = S.needed_postings(S.signature_terms(sigs), notes)
+    met = S.meetings(S.holding_rarest(sigs, nt), nt, "tf_title", "tf_content")
+    assert met.count() == 20  # not one row for each of the 20 notes with 'common'
+    assert S.match_all(sigs, notes).count() == 20
+
+
+def test_matches_name_all_requests_they_answer(spark, notes):
+    sigs = S.signatures(requests(spark, ["rust tutorial", "Rust tutorial", "cooking"]), asked=True)
+    for matches in (S.match_all(sigs, notes), S.relevance(sigs, notes)):
+        assert sorted((r.path, sorted(r.asked)) for r in matches.collect()) == [("d2", [0, 1]), ("d3", [2])]
+
+
+def test_deep_pages_of_one_request_leave_others_alone(spark, notes):
+    rows = [(0, SHELF, "rust", None, 1, 2), (1, SHELF, "rust", None, 1, None), (2, SHELF, "programming", None, None, None)]
+    df = spark.createDataFrame(rows, "query_id long, shelf string, query string, scope string, result_limit int, result_offset int")
+    pages = S.ranked_pages(S.with_signature(df.withColumn("qtokens", query_tokens("query"))), notes).collect()
+    assert sorted((r.query_id, r.place) for r in pages) == [(0, 3), (1, 1), (2, 1), (2, 2)]
