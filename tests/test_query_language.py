@@ -5,7 +5,7 @@ from math import log
 import pytest
 
 from quire.operators.index import build_index, load_index
-from quire.operators.query_language import Malformed, Query, advanced_search, malformed_queries
+from quire.operators.query_language import Malformed, Query, advanced_search, malformed_queries, phrases_found, readable_queries, with_key
 from quire.plans import search_jobs
 
 REQUEST = "query_id long, shelf string, query string, scope string, result_limit int, result_offset int"
@@ -107,3 +107,12 @@ def test_malformed_queries_are_reported(spark, small_dir, tmp_path):
     assert found.columns == ["search_id", "place", "path", "title", "rank"]
     wrong = {r.query_id for r in spark.read.parquet(f"{tmp_path}/errors").collect()}
     assert not wrong & {r.search_id for r in found.collect()}
+
+
+def test_places_found_stay_small_for_long_queries(spark):
+    # made-up notes and a query of 200 words
+    notes = spark.createDataFrame([("p", "s", "t", "a b a")], NOTE)
+    query = " OR ".join(["a", '"a b"', *(f"w{i}" for i in range(200))])
+    found = phrases_found(readable_queries(with_key(spark.createDataFrame([(1, "s", query, None, None, None)], REQUEST))), notes).collect()
+    assert sorted((r.number, r.part, r.col, r.start) for r in found) == [(0, 0, "content", 0), (0, 0, "content", 2), (0, 1, "content", 0)]
+    assert max(len(str(r)) for r in found) < 300
