@@ -236,3 +236,8 @@ def test_deep_pages_of_one_request_leave_others_alone(spark, notes):
     df = spark.createDataFrame(rows, "query_id long, shelf string, query string, scope string, result_limit int, result_offset int")
     pages = S.ranked_pages(S.with_signature(df.withColumn("qtokens", query_tokens("query"))), notes).collect()
     assert sorted((r.query_id, r.place) for r in pages) == [(0, 3), (1, 1), (2, 1), (2, 2)]
+
+
+def test_tasks_cut_matches_to_the_deepest_page_before_they_move(spark, notes):
+    pages = S.ranked_pages(requests(spark, ["rust", "programming"]), notes)
+    assert "WindowGroupLimit" in pages._jdf.queryExecution().executedPlan().toString()
