@@ -241,3 +241,17 @@ def test_deep_pages_of_one_request_leave_others_alone(spark, notes):
 def test_tasks_cut_matches_to_the_deepest_page_before_they_move(spark, notes):
     pages = S.ranked_pages(requests(spark, ["rust", "programming"]), notes)
     assert "WindowGroupLimit" in pages._jdf.queryExecution().executedPlan().toString()
+
+
+def test_blocks_of_notes_and_parts_of_requests_give_the_same_matches(spark, monkeypatch):
+    from quire.operators import blocks
+
+    rows = [(SHELF, f"n{i:02}", f"w{i % 3}", f"common w{i % 5} x w{i % 7}") for i in range(40)]
+    notes = spark.createDataFrame(rows, "shelf string, path string, title string, content string")
+    sigs = S.signatures(requests(spark, ["common", "w1 w2", "common w3", "w4 common", "x w6", "w"])).cache()
+    matchers = (S.match_all, S.match_any, S.match_phrase, S.match_near, S.match_first_not_others, S.match_prefix, S.relevance)
+    whole = [sorted(map(tuple, m(sigs, notes).collect())) for m in matchers]
+    monkeypatch.setattr(blocks, "TOKENS_PER_BLOCK", 50)
+    monkeypatch.setattr(blocks, "REQUESTS_PER_PART", 2)
+    assert [sorted(map(tuple, m(sigs, notes).collect())) for m in matchers] == whole
+    assert all(whole)
