@@ -38,6 +38,14 @@ def test_readers_never_see_a_broken_version(spark, tmp_path):
     assert publish(spark.range(7), folder).count() == 7 and before.count() == 5
 
 
+def test_postings_of_a_few_notes(spark):
+    notes = spark.createDataFrame([("p", "s", "b a b", "a c a"), ("q", "s", None, ""), ("r", None, "", "b")], "path string, shelf string, title string, content string")
+    assert spark_rows(I.postings(notes), POSTINGS) == spark_rows(spark.createDataFrame([
+        ("s", "p", "title", "a", 1, [1]), ("s", "p", "title", "b", 2, [0, 2]), ("s", "p", "content", "a", 2, [0, 2]),
+        ("s", "p", "content", "c", 1, [1]), (None, "r", "content", "b", 1, [0]),
+    ], "shelf string, path string, col string, term string, tf int, positions array<int>"), POSTINGS)
+
+
 def test_only_touched_buckets_are_written_anew(spark, tmp_path):
     # made-up notes; a word per note keeps most buckets free of the changed ones
     rows = lambda r: spark.createDataFrame([(f"{BASE}/s/{p}.md", "s", p, t) for p, t in r.items()], "path string, shelf string, title string, content string")

@@ -1,6 +1,6 @@
 """Plan shapes that matter at scale."""
 
-from quire.operators.index import build_index
+from quire.operators.index import build_index, postings
 from quire.plans import search_jobs
 from quire.sources.notes import latest_notes
 from quire.sources.tables import read_table
@@ -16,6 +16,10 @@ def test_postings_need_no_second_shuffle(spark, small_dir):
     assert p.count("Exchange") == 1  # only the per-path repeat resolution
 
 
+def test_postings_of_stored_notes_need_no_shuffle(spark, small_dir):
+    assert "Exchange" not in plan(postings(read_table(spark, small_dir, "indexed_notes")))
+
+
 def test_search_plans_have_no_cartesian_or_python(spark, small_dir):
     for job in (search_jobs.search_batch, search_jobs.search_phrase, search_jobs.search_near, search_jobs.suggest_titles):
         p = plan(job(spark, small_dir))
