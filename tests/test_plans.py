@@ -20,6 +20,10 @@ def test_postings_of_stored_notes_need_no_shuffle(spark, small_dir):
     assert "Exchange" not in plan(postings(read_table(spark, small_dir, "indexed_notes")))
 
 
+def test_searches_on_a_new_index_read_the_notes_once(spark, small_dir):
+    assert "indexed_notes" not in search_jobs.search_batch_indexed(spark, small_dir)._jdf.queryExecution().toString()
+
+
 def test_search_plans_have_no_cartesian_or_python(spark, small_dir):
     for job in (search_jobs.search_batch, search_jobs.search_phrase, search_jobs.search_near, search_jobs.suggest_titles):
         p = plan(job(spark, small_dir))
