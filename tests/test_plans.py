@@ -47,3 +47,8 @@ def test_bucket_report_covers_all_postings(spark, small_dir):
     postings = build_index(latest_notes(read_table(spark, small_dir, "indexed_notes"))).postings
     assert report.agg(F.sum("rows")).first()[0] == postings.count()
     assert report.where((F.col("largest_term_share") <= 0) | (F.col("largest_term_share") > 1)).count() == 0
+
+
+def test_query_language_moves_matches_not_places(spark, small_dir):
+    p = search_jobs.advanced_search(spark, small_dir)._jdf.queryExecution().toString()
+    assert "FlatMapGroupsInArrow" in p and "phrases_found" not in p and "Generate" not in p.split("FlatMapGroupsInArrow")[0]
